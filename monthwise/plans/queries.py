@@ -6,11 +6,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthwise.operators import panel, rows
+from monthwise.operators import metrics, panel, quality, rows
+from monthwise.operators.folds import stratified_folds
+from monthwise.operators.quantiles import split_candidates
 from monthwise.plans import features
-from monthwise.session import cut_lineage
-from monthwise.sources.tables import raw_tables
+from monthwise.plans import modeling as ml
+from monthwise.session import cut_lineage, work_path
+from monthwise.sources.ingest import ingest
+from monthwise.sources.schemas import APP_COLUMNS, LINE, PERIOD
+from monthwise.sources.sinks import load_model, save_model
+from monthwise.sources.tables import folder_manifest, raw_tables
 
 
 def _enriched(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
@@ -101,3 +108,201 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
         features.with_group_features(_enriched(spark, data_dir, materialize=True)).drop(*features.DROPPED_COLUMNS),
         features.DATE_CATEGORIES,
     )
+
+
+# --- data-quality reports --------------------------------------------------------------------------
+
+
+def key_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: rows, distinct rows, distinct keys and keys held by several rows."""
+    return quality.key_repeat_report(raw_tables(spark, data_dir))
+
+
+def label_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: spine keys, labelled keys, conflicting labels and labels without a subscriber row."""
+    t = raw_tables(spark, data_dir)
+    return quality.label_coverage_by_month(t["suscriptora"], t["target_mes"])
+
+
+def orphan_side_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per side table: rows that never reach the features for lack of a subscriber row."""
+    return quality.orphan_side_rows(raw_tables(spark, data_dir))
+
+
+def acquisition_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw acquisition-type value with row and line counts and whether the pivots count it."""
+    return quality.acquisition_type_values(raw_tables(spark, data_dir)["suscriptora"])
+
+
+def date_sanity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: subscriber rows with missing, future or placeholder start dates."""
+    return quality.date_sanity_by_month(raw_tables(spark, data_dir)["suscriptora"])
+
+
+def label_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive label rate per labelled month."""
+    return quality.label_rate_by_month(raw_tables(spark, data_dir)["target_mes"])
+
+
+def approx_distinct_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: rows, and approximate distinct lines and accounts."""
+    return quality.approx_distinct_lines_by_month(raw_tables(spark, data_dir)["suscriptora"])
+
+
+def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw tables with declared schemas, quarantine rows without usable keys, count both."""
+    _, report = ingest(spark, folder_manifest(data_dir), work_path(spark, "ingest", "quarantine"))
+    return report
+
+
+# --- validation on the raw labels ------------------------------------------------------------------
+
+
+def stratified_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct labelled rows of the training months dealt into 5 label-balanced folds (seed 199)."""
+    labels = ml.label_rows(raw_tables(spark, data_dir)["target_mes"])
+    return stratified_folds(labels, ml.LABEL, k=ml.FOLDS, seed=ml.FOLD_SEED).select(LINE, "periodo", "target", "fold")
+
+
+def _scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = raw_tables(spark, data_dir)
+    return ml.penalty_score(ml.label_rows(t["target_mes"]), t["adenda"])
+
+
+def roc_auc_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the line's addendum penalty against its label, per labelled month."""
+    return metrics.roc_auc(_scored_labels(spark, data_dir), "score", ml.LABEL, ["periodo"])
+
+
+def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same AUC from a ROC curve of at most 1000 thresholds."""
+    return metrics.binned_roc_auc(_scored_labels(spark, data_dir), "score", ml.LABEL, ["periodo"], thresholds=1000)
+
+
+def fold_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled out-of-fold AUC and mean and population spread of fold AUCs of the penalty score."""
+    scored = stratified_folds(_scored_labels(spark, data_dir), ml.LABEL, k=ml.FOLDS, seed=ml.FOLD_SEED)
+    return metrics.fold_summary(scored, "score", ml.LABEL, "fold")
+
+
+def feature_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate k/967 quantiles of every traffic measure: split candidates for 967-bin trees."""
+    cols = [*APP_COLUMNS, "trafico_total", "mins_flujo_1"]
+    return split_candidates(raw_tables(spark, data_dir)["trafico"], cols, bins=967)
+
+
+# --- encoders fitted on the training rows of the feature table ------------------------------------
+
+
+def category_missing_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with every missing category replaced by the label Missing."""
+    return ml.category_missing_fill(ml.feature_store(spark, data_dir))
+
+
+def rare_label_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column and value: training rows, share, and whether the label is kept."""
+    return ml.rare_label_table(ml.training_rows(ml.feature_store(spark, data_dir)))
+
+
+def label_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column and grouped value: training rows and mean label."""
+    return ml.label_mean_table(ml.training_rows(ml.feature_store(spark, data_dir)))
+
+
+def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column and grouped value: training row count."""
+    return ml.frequency_table(ml.training_rows(ml.feature_store(spark, data_dir)))
+
+
+def categorical_encoding_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoders fitted on the training months, saved, and applied to the month to score."""
+    table = ml.feature_store(spark, data_dir)
+    model, out = ml.encoding_chain(ml.training_rows(table), ml.month_rows(table, ml.SCORE_MONTH))
+    save_model(model, work_path(spark, "runs", ml.input_fingerprint(data_dir), "models", "encoders"))
+    return out
+
+
+def feature_matrix_null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric model input: training minimum, missing rows and the fill value below the minimum."""
+    return ml.null_fill_table(ml.training_rows(ml.feature_store(spark, data_dir)))
+
+
+# --- boosted trees ---------------------------------------------------------------------------------
+
+
+def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-fold stratified cross-validation of the encoders and boosted trees: pooled and fold AUCs."""
+    return ml.cv_metrics(ml.cross_validation_run(spark, data_dir)["oof"], "boosted_trees")
+
+
+def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training row scored by the fold model fitted without its fold."""
+    oof = ml.cross_validation_run(spark, data_dir)["oof"]
+    return oof.select(LINE, PERIOD, F.col("target").cast("int").alias("target"), "fold", "score")
+
+
+def cv_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month to score, scored by the mean probability of the five fold models; written as CSV."""
+    test = ml.cross_validation_run(spark, data_dir)["test"].select(LINE, F.col("score").alias("target"))
+    return ml.write_month_scores(spark, data_dir, test, "cv_ensemble", ml.SCORE_MONTH)
+
+
+def category_rate_learner_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validation of a learner predicting the other folds' label rate of the row's tariff plan."""
+    features = ml.feature_store(spark, data_dir)
+    rows = ml.folded_training_rows(features)
+    model = ml.CategoryRateClassifier(inputCol="plan_tarifa", labelCol=ml.LABEL, outputCol="score")
+    cv = ml.cross_validate(rows, lambda: model, "fold", ml.FOLDS, keep=[LINE, PERIOD, "plan_tarifa", ml.LABEL])
+    return cv.oof.select(LINE, PERIOD, "plan_tarifa", ml.LABEL, "fold", "score")
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both learners cross-validated on the same folds; each keeps its scores of the month to score."""
+    out = None
+    for name in ("boosted_trees", "category_rate"):
+        run = ml.cross_validation_run(spark, data_dir, name)
+        metrics_row = ml.cv_metrics(run["oof"], name)
+        out = metrics_row if out is None else out.unionByName(metrics_row)
+    return out
+
+
+def final_model_fit_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit encoders and boosted trees (final preset) on all labelled months, save, score the next month."""
+    model, _ = ml.final_model(spark, data_dir)
+    rows = ml.month_rows(ml.feature_store(spark, data_dir), ml.SCORE_MONTH)
+    return ml.write_month_scores(spark, data_dir, ml.score_rows(model, rows), "final", ml.SCORE_MONTH)
+
+
+def month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH) -> DataFrame:
+    """Score one month of the feature table with the saved model and write that month's score file."""
+    model, _ = ml.final_model(spark, data_dir)
+    rows = ml.month_rows(ml.feature_store(spark, data_dir), month)
+    return ml.write_month_scores(spark, data_dir, ml.score_rows(model, rows), "monthly", month)
+
+
+def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every feature row from the model in memory and from a saved copy loaded in a new session."""
+    model, _ = ml.final_model(spark, data_dir)
+    base = work_path(spark, "runs", ml.input_fingerprint(data_dir), "roundtrip")
+    rows = ml._with_row_id(ml.feature_store(spark, data_dir).drop(ml.LABEL))
+    rows.write.mode("overwrite").parquet(f"{base}/rows")
+    save_model(model, f"{base}/model")
+    other = spark.newSession()
+    reloaded = load_model(f"{base}/model")
+    after = reloaded.transform(other.read.parquet(f"{base}/rows")).select("_row", F.col("score").alias("score_after"))
+    after.write.mode("overwrite").parquet(f"{base}/after")
+    before = model.transform(rows).select("_row", LINE, PERIOD, F.col("score").alias("score_before"))
+    return before.join(spark.read.parquet(f"{base}/after"), on="_row").drop("_row")
+
+
+def out_of_time_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the earlier labelled months and measure AUC on the last labelled month."""
+    return ml.out_of_time(spark, data_dir)
+
+
+def boosted_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees of the final boosted-tree model: index, weight, node count and depth."""
+    model, _ = ml.final_model(spark, data_dir)
+    return spark.createDataFrame(
+        ml.tree_summary(model), "tree int, weight double, nodes int, depth int"
+    ).withColumn("preset", F.lit(ml.FINAL_PRESET.name))
