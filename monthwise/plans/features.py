@@ -23,6 +23,7 @@ from monthwise.operators.panel import (
     with_lags,
 )
 from monthwise.operators.rows import with_iso_dates
+from monthwise.session import cut_lineage
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD
 
 ACQUISITION_TYPES = ["tipo1", "tipo2"]
@@ -158,13 +159,18 @@ def month_on_month_deltas(enriched: DataFrame) -> DataFrame:
     return with_group_features(enriched).select(LINE, PERIOD, ACCOUNT, "vchpenalidad", *DELTAS)
 
 
-def feature_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True) -> DataFrame:
     """The feature table: one row per enriched subscriber row with every derived feature.
 
-    Start dates and the month end are dropped (tenures replace them) and the remaining dates become
-    ISO text, so they are read as categories when training and when scoring alike.
+    The enriched rows feed three branches (the rows themselves, line and account aggregates), so by
+    default they are checkpointed once rather than recomputed per branch. Start dates and the month
+    end are dropped (tenures replace them) and the remaining dates become ISO text, so they are read
+    as categories when training and when scoring alike.
     """
-    out = with_group_features(enriched_rows(tables)).drop(*DROPPED_COLUMNS)
+    enriched = enriched_rows(tables)
+    if materialize:
+        enriched = cut_lineage(enriched)
+    out = with_group_features(enriched).drop(*DROPPED_COLUMNS)
     return with_iso_dates(out, DATE_CATEGORIES)
 
 

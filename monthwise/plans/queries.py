@@ -104,10 +104,7 @@ def account_size_change_prev_label_rate(spark: SparkSession, data_dir: str) -> D
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table: enriched rows with every roll-up, lag, pivot and delta."""
-    return features.with_iso_dates(
-        features.with_group_features(_enriched(spark, data_dir, materialize=True)).drop(*features.DROPPED_COLUMNS),
-        features.DATE_CATEGORIES,
-    )
+    return features.feature_table(raw_tables(spark, data_dir), materialize=True)
 
 
 # --- data-quality reports --------------------------------------------------------------------------

@@ -38,5 +38,10 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder so later stages and retries start from it."""
+    """Materialise ``df`` in the checkpoint folder so later stages and retries start from it.
+
+    The checkpoint keeps the rows' partitioning, so joins and aggregates on the same keys downstream
+    need no further shuffle.
+    """
+    workspace_dir(df.sparkSession)
     return df.checkpoint(eager=True)
