@@ -73,21 +73,27 @@ def enriched_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     No join removes duplicates: a subscriber row yields the product of its match counts in each
     table, and at least one row. Missing matches give NULL, never 0. All columns of the joined
-    tables pass through, so extra columns reach the feature table.
+    tables pass through, so extra columns reach the feature table. ``tables`` may hold the raw
+    tables or the kept rows of the ingest (months already named ``numperiodo``).
 
     The account-keyed bundle join runs first, so the line-keyed joins leave the result partitioned
     by (line, month); line aggregates over it then need no further shuffle of the rows.
     """
     keys = [LINE, PERIOD]
-    bundles = align_period(tables["convergente"])
-    spine = left_join_spread_nulls(tenure_features(tables["suscriptora"]), bundles, ACCOUNT, [PERIOD], spread_by=LINE)
-    labels = align_period(tables["target_mes"])
-    profile = align_period(profile_token_summary(tables["perfil_digital"]))
-    roaming = align_period(roaming_month_summary(tables["roaming"]))
-    handsets = handset_features(align_period(tables["terminales"]))
-    traffic = traffic_features(tables["trafico"])
+    t = {name: align_period(df) for name, df in tables.items()}
+    spine = left_join_spread_nulls(
+        tenure_features(t["suscriptora"]), t["convergente"], ACCOUNT, [PERIOD], spread_by=LINE
+    )
+    sides = (
+        t["target_mes"],
+        t["adenda"],
+        profile_token_summary(t["perfil_digital"], keys=(LINE, PERIOD)),
+        roaming_month_summary(t["roaming"], keys=(LINE, PERIOD)),
+        handset_features(t["terminales"]),
+        traffic_features(t["trafico"]),
+    )
     out = spine
-    for side in (labels, tables["adenda"], profile, roaming, handsets, traffic):
+    for side in sides:
         out = out.join(side, on=keys, how="left")
     return out
 

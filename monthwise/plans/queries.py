@@ -255,11 +255,14 @@ def category_rate_learner_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both learners cross-validated on the same folds; each keeps its scores of the month to score."""
-    out = None
+    out, tagged = None, None
     for name in ("boosted_trees", "category_rate"):
         run = ml.cross_validation_run(spark, data_dir, name)
         metrics_row = ml.cv_metrics(run["oof"], name)
+        scores = run["test"].select(F.lit(name).alias("model"), LINE, F.col("score").alias("target"))
         out = metrics_row if out is None else out.unionByName(metrics_row)
+        tagged = scores if tagged is None else tagged.unionByName(scores)
+    tagged.write.mode("overwrite").parquet(work_path(spark, "runs", ml.input_fingerprint(data_dir), "comparison_scores"))
     return out
 
 
