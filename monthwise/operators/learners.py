@@ -169,6 +169,24 @@ class CategoryRateModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return keyed.withColumn(self.getOutputCol(), score.cast("double")).drop("_category")
 
 
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+def training_partitions(rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
+    """Partitions for a tree fit: one per ``rows_per_partition`` rows.
+
+    Each tree level aggregates one histogram (features x bins x nodes) per partition, so partitions
+    beyond what the data needs only add shuffle volume; large inputs still get many partitions.
+    """
+    return max(1, -(-rows // rows_per_partition))
+
+
+def sized_for_training(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` coalesced (no shuffle) to the partition count its row count calls for."""
+    n = training_partitions(df.count() if rows is None else rows)
+    return df.coalesce(n) if n < df.rdd.getNumPartitions() else df
+
+
 @dataclass
 class CrossValidation:
     """Out-of-fold scores (every training row once), fold models, and extra rows scored by each fold model."""
@@ -194,8 +212,11 @@ def cross_validate(
     the columns carried next to each score. Pass ``fitted`` to rescore with models fitted before.
     """
 
+    total = rows.count()
+
     def fit(i: int):
-        return make_estimator().fit(rows.where(F.col(fold_col) != i))
+        train = rows.where(F.col(fold_col) != i)
+        return make_estimator().fit(sized_for_training(train, total - total // k))
 
     if fitted is None:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

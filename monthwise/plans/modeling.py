@@ -27,6 +27,7 @@ from monthwise.operators.learners import (
     boosted_pipeline,
     cross_validate,
     ensemble_mean,
+    sized_for_training,
 )
 from monthwise.operators.metrics import fold_summary, roc_auc
 from monthwise.plans import features as feat
@@ -228,7 +229,7 @@ def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINA
     if not path_exists(spark, f"{path}/metadata"):
         features = feature_store(spark, data_dir)
         train = cut_lineage(training_rows(features))
-        model = _boosted(features, preset)().fit(train)
+        model = _boosted(features, preset)().fit(sized_for_training(train))
         save_model(model, path)
     return load_model(path), path
 
@@ -253,7 +254,7 @@ def out_of_time(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINA
         features = feature_store(spark, data_dir)
         train = cut_lineage(training_rows(features, TRAIN_MONTHS[:-1]))
         test = training_rows(features, TRAIN_MONTHS[-1:])
-        model = _boosted(features, preset)().fit(train)
+        model = _boosted(features, preset)().fit(sized_for_training(train))
         scored = model.transform(test.withColumnRenamed(LABEL, "_y")).select(F.col("_y").alias(LABEL), "score")
         auc = roc_auc(scored, "score", LABEL).select("auc")
         counts = F.lit(1)
