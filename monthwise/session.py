@@ -12,9 +12,11 @@ def workspace_dir(spark: SparkSession) -> str:
     """Folder for lineage cuts, saved models and stream checkpoints.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``. When the setting is
-    absent and the master is local (tests, a laptop), a fresh temporary folder is registered as the
-    checkpoint directory instead. On a cluster without the setting this raises, because a
-    machine-local folder would not survive the loss of an executor.
+    absent and the master is local (tests, a laptop), one folder below the system temporary folder
+    serves every local session, so a model fitted by one process is loaded by the next; stored
+    artifacts are keyed by their inputs and the library code, never by the process. On a cluster
+    without the setting this raises, because a machine-local folder would not survive the loss of
+    an executor.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -27,8 +29,8 @@ def workspace_dir(spark: SparkSession) -> str:
         return current.rstrip("/") + "/monthwise"
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="monthwise-")
-    sc.setCheckpointDir(folder)
+    folder = os.path.join(tempfile.gettempdir(), "monthwise-local")
+    sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
     return os.path.join(folder, "monthwise")
 
 
