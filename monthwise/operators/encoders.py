@@ -219,7 +219,7 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, _HasMaxLevels, De
         for r in rows:
             table[r["column_name"]][r["grouped_value"]] = r["count"]
         outputs = self.getOutputCols() if self.isSet(self.outputCols) else self.getInputCols()
-        return LookupModel(inputCols=self.getInputCols(), outputCols=outputs, lookup=table, default=0)
+        return LookupModel(inputCols=self.getInputCols(), outputCols=outputs, lookup=table, default=0, valueType="long")
 
 
 class LookupModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -228,11 +228,12 @@ class LookupModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, Def
     lookup = Param(Params._dummy(), "lookup", "column -> {category: value}", TypeConverters.identity)
     default = Param(Params._dummy(), "default", "value for a category missing from the table", TypeConverters.identity)
     unseenAs = Param(Params._dummy(), "unseenAs", "category whose value an unseen category takes", TypeConverters.identity)
+    valueType = Param(Params._dummy(), "valueType", "SQL type of the encoded column", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, lookup=None, default=None, unseenAs=None):
+    def __init__(self, *, inputCols=None, outputCols=None, lookup=None, default=None, unseenAs=None, valueType="double"):
         super().__init__()
-        self._setDefault(lookup={}, default=None, unseenAs=None)
+        self._setDefault(lookup={}, default=None, unseenAs=None, valueType="double")
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -244,7 +245,7 @@ class LookupModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, Def
             fallback = default
             if unseen is not None and unseen in table:
                 fallback = table[unseen]
-            out[dst] = _lookup_column(src, table, fallback)
+            out[dst] = _lookup_column(src, table, fallback).cast(self.getOrDefault(self.valueType))
         return dataset.withColumns(out)
 
 
