@@ -159,6 +159,24 @@ def month_on_month_deltas(enriched: DataFrame) -> DataFrame:
     return with_group_features(enriched).select(LINE, PERIOD, ACCOUNT, "vchpenalidad", *DELTAS)
 
 
+FEATURE_ORDER = [
+    LINE, PERIOD, ACCOUNT, "target",
+    "tipo_adq", "departamento", "plan_tarifa", "cargo_fijo", "dias_activo_cliente", "dias_activo_contrato",
+    "nro_servicios", "tipo_convergencia", "vchpenalidad", "fec_fin_adenda", "nro_grupos", "scorecat",
+    "roaming_count_m1", "gigas_total_m1", "minutos_total_m1", "lanzamiento", "marca", "modelo", "dias_lanzamento",
+    *[f"trafico_app_{i}" for i in range(1, 10)], "trafico_total", "mins_flujo_1",
+    "trafico_app_total", "mins_flujo_total", "trafico_app_tasa", "trafico_app_8_tasa", "nro_traficos_ceros",
+    "telefone_ultimo_evento_30d", "vchpenalidad_30d", "telefone_ultimo_evento_60d",
+    *ACCOUNT_CURRENT, *ACCOUNT_PREVIOUS, *PIVOT_CURRENT_COLUMNS, *PIVOT_PREVIOUS_COLUMNS, *DELTAS,
+]
+
+
+def ordered(df: DataFrame) -> DataFrame:
+    """Known feature columns in a fixed order, then any pass-through columns in arrival order."""
+    known = [c for c in FEATURE_ORDER if c in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])
+
+
 def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True) -> DataFrame:
     """The feature table: one row per enriched subscriber row with every derived feature.
 
@@ -171,7 +189,7 @@ def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True) ->
     if materialize:
         enriched = cut_lineage(enriched)
     out = with_group_features(enriched).drop(*DROPPED_COLUMNS)
-    return with_iso_dates(out, DATE_CATEGORIES)
+    return ordered(with_iso_dates(out, DATE_CATEGORIES))
 
 
 def subscriber_enrichment(tables: Mapping[str, DataFrame]) -> DataFrame:
