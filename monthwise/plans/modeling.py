@@ -76,9 +76,14 @@ def _store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_path(spark, "runs", input_fingerprint(data_dir), *parts)
 
 
+def feature_store_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored feature table of ``data_dir`` (Parquet, partitioned by month)."""
+    return _store(spark, data_dir, "features")
+
+
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of ``data_dir``, built and written once, then read from Parquet."""
-    path = _store(spark, data_dir, "features")
+    path = feature_store_path(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         table = feat.feature_table(raw_tables(spark, data_dir))
         write_features(table, path, mode="overwrite")

@@ -143,7 +143,7 @@ def streaming_month_scoring(spark: SparkSession, data_dir: str, month: int = ml.
     """Feature rows of a month scored as they arrive with the saved model; scores appended."""
     model, _ = ml.final_model(spark, data_dir)
     features = ml.feature_store(spark, data_dir)
-    source = features.inputFiles()[0].split(f"/{PERIOD}=")[0]
+    source = ml.feature_store_path(spark, data_dir)
     schema = features.drop(PERIOD).schema
     out, checkpoint = _paths(spark, data_dir, f"month_scoring_{month}")
     rows = spark.readStream.schema(schema).parquet(f"{source}/{PERIOD}={month}")
