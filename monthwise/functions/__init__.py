@@ -9,6 +9,7 @@ from monthwise.functions.columns import (
     ratio,
     row_sum,
     shift_period,
+    split_tokens,
     token_count,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "ratio",
     "row_sum",
     "shift_period",
+    "split_tokens",
     "token_count",
 ]

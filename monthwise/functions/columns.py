@@ -6,6 +6,7 @@ under ANSI mode: division by zero and impossible months give NULL instead of an
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -35,6 +36,11 @@ def count_equal(cols: Sequence[ColumnOrName], value=0) -> Column:
     return reduce(add, [F.when(_col(c) == F.lit(value), F.lit(1)).otherwise(F.lit(0)) for c in cols])
 
 
+def split_tokens(text: ColumnOrName, sep: str = "|") -> Column:
+    """Array of the tokens of ``text`` split on the literal ``sep``; empty and repeated tokens kept."""
+    return F.split(_col(text), re.escape(sep), -1)
+
+
 def token_count(text: ColumnOrName, sep: str = "|") -> Column:
     """Number of tokens when ``text`` is split on the literal ``sep``.
 

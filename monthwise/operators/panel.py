@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions import month_index, token_count
+from monthwise.functions import month_index, split_tokens, token_count
 from monthwise.operators.rows import handset_features, tenure_features, traffic_features
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD
 
@@ -45,6 +45,11 @@ def profile_token_summary(
     )
 
 
+def explode_tokens(df: DataFrame, list_col: str, token_col: str = "token", sep: str = "|") -> DataFrame:
+    """One row per token of ``list_col``; rows whose list is NULL disappear."""
+    return df.withColumn(token_col, F.explode(split_tokens(list_col, sep)))
+
+
 def roaming_month_summary(roaming: DataFrame, keys: Sequence[str] = (LINE, "periodo")) -> DataFrame:
     """Per line and booked month: records with data, gigabytes and minutes (every delivered row counts)."""
     return roaming.groupBy(*keys).agg(
