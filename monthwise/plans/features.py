@@ -121,26 +121,32 @@ def _internal(df: DataFrame) -> list[str]:
 
 
 def account_month_rollup(enriched: DataFrame) -> DataFrame:
+    """Per account and month: line count, sums and extremes over the enriched rows."""
     return account_monthly(enriched).select(ACCOUNT, PERIOD, *ACCOUNT_CURRENT)
 
 
 def account_prev_month_rollup(enriched: DataFrame) -> DataFrame:
+    """Per account and month: label rate, line count and sums of the previous calendar month."""
     return account_monthly(enriched).select(ACCOUNT, PERIOD, *ACCOUNT_PREVIOUS)
 
 
 def acquisition_type_pivot(enriched: DataFrame) -> DataFrame:
+    """Per account and month: line counts and traffic sums for the exact types tipo1 and tipo2."""
     return account_monthly(enriched).select(ACCOUNT, PERIOD, *PIVOT_CURRENT_COLUMNS)
 
 
 def acquisition_type_pivot_prev_month(enriched: DataFrame) -> DataFrame:
+    """Per account and month: the previous month's label rate, count and sums by type."""
     return account_monthly(enriched).select(ACCOUNT, PERIOD, *PIVOT_PREVIOUS_COLUMNS)
 
 
 def line_prev_month_label_penalty(enriched: DataFrame) -> DataFrame:
+    """Per line and month: mean label and penalty total of the previous calendar month."""
     return line_monthly(enriched).select(LINE, PERIOD, "telefone_ultimo_evento_30d", "vchpenalidad_30d")
 
 
 def line_two_month_label(enriched: DataFrame) -> DataFrame:
+    """Per line and month: mean label exactly two calendar months earlier."""
     return line_monthly(enriched).select(LINE, PERIOD, "telefone_ultimo_evento_60d")
 
 
@@ -156,6 +162,7 @@ def with_group_features(enriched: DataFrame) -> DataFrame:
 
 
 def month_on_month_deltas(enriched: DataFrame) -> DataFrame:
+    """Per enriched row: account and own changes since the previous calendar month."""
     return with_group_features(enriched).select(LINE, PERIOD, ACCOUNT, "vchpenalidad", *DELTAS)
 
 
@@ -193,6 +200,7 @@ def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True) ->
 
 
 def subscriber_enrichment(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The enriched rows reduced to the columns the roll-ups read."""
     return enriched_rows(tables).select(*ENRICHMENT_COLUMNS)
 
 

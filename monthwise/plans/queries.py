@@ -148,7 +148,8 @@ def approx_distinct_lines_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw tables with declared schemas, quarantine rows without usable keys, count both."""
-    _, report = ingest(spark, folder_manifest(data_dir), work_path(spark, "ingest", "quarantine"))
+    base = work_path(spark, "runs", ml.input_fingerprint(data_dir), "ingest")
+    _, report = ingest(spark, folder_manifest(data_dir), f"{base}/quarantine", kept_dir=f"{base}/kept")
     return report
 
 
