@@ -8,6 +8,9 @@ checkpoint without losing or double-counting rows.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +22,6 @@ from monthwise.session import work_path
 from monthwise.sources.schemas import LINE, PERIOD, TABLE_SCHEMAS
 from monthwise.streaming.keyed_log import batch_writer, latest_per_key
 
-# Roaming copies are re-deliveries of a record; a copy is expected within this much event time of
-# the original. Records older than the watermark by more than this are still counted in their
-# booked month, since the tolerance also covers records that happened before the booked month.
-LATE_TOLERANCE = "120 days"
 
 
 def table_pattern(data_dir: str, table: str) -> str:
@@ -40,8 +39,14 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
+def source_key(data_dir: str) -> str:
+    """Identity of a stream's source folder. Unlike batch fingerprints it ignores the files present,
+    so a later run over the same folder continues from the same checkpoint."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+
+
 def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", ml.input_fingerprint(data_dir), job)
+    base = work_path(spark, "streams", source_key(data_dir), job)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -75,11 +80,22 @@ ROAMING_SCHEMA = StructType.fromJson({
 })
 
 
-def streaming_roaming_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running roaming totals per line and booked month; a re-delivered record id counts once."""
+def streaming_roaming_month_summary(
+    spark: SparkSession, data_dir: str, late_tolerance: str | None = None
+) -> DataFrame:
+    """Running roaming totals per line and booked month; a re-delivered record id counts once.
+
+    By default every record id seen is kept in the state store, so no record is ever dropped however
+    late it arrives (use the RocksDB state store provider at scale). With ``late_tolerance`` (an
+    event-time delay such as "45 days") the id state is bounded instead, at the price of dropping
+    records that arrive later than that behind the newest event.
+    """
     out, checkpoint = _paths(spark, data_dir, "roaming_month_summary")
     records = _stream(spark, data_dir, "roaming")
-    unique = records.withWatermark("fec_evento", LATE_TOLERANCE).dropDuplicatesWithinWatermark(["id_registro"])
+    if late_tolerance:
+        unique = records.withWatermark("fec_evento", late_tolerance).dropDuplicatesWithinWatermark(["id_registro"])
+    else:
+        unique = records.dropDuplicates(["id_registro"])
     totals = unique.groupBy(LINE, "periodo").agg(
         F.count("gigas").alias("roaming_count_m1"),
         F.sum("gigas").alias("gigas_total_m1"),
@@ -145,7 +161,8 @@ def streaming_month_scoring(spark: SparkSession, data_dir: str, month: int = ml.
     features = ml.feature_store(spark, data_dir)
     source = ml.feature_store_path(spark, data_dir)
     schema = features.drop(PERIOD).schema
-    out, checkpoint = _paths(spark, data_dir, f"month_scoring_{month}")
+    base = work_path(spark, "streams", ml.input_fingerprint(data_dir), f"month_scoring_{month}")
+    out, checkpoint = f"{base}/table", f"{base}/checkpoint"
     rows = spark.readStream.schema(schema).parquet(f"{source}/{PERIOD}={month}")
     scores = model.transform(rows.drop(ml.LABEL)).select(LINE, F.col("score").alias("target"))
     query = (
