@@ -33,7 +33,8 @@ from monthwise.operators.metrics import fold_summary, roc_auc
 from monthwise.plans import features as feat
 from monthwise.session import cut_lineage, work_path
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD, RAW_TABLES
-from monthwise.sources.sinks import load_model, path_exists, save_model, write_features, write_scores
+from monthwise.sources.sinks import load_model, save_model, write_features, write_scores
+from monthwise.sources.store import reuse_or_write, write_new
 from monthwise.sources.tables import raw_tables
 
 LABEL = "target"
@@ -77,17 +78,18 @@ def _store(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def feature_store_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored feature table of ``data_dir`` (Parquet, partitioned by month)."""
-    return _store(spark, data_dir, "features")
+    """Folder of the stored feature table of ``data_dir`` (Parquet, partitioned by month), written
+    on first use."""
+
+    def build(attempt: str) -> None:
+        write_features(feat.feature_table(raw_tables(spark, data_dir)), f"{attempt}/table")
+
+    return reuse_or_write(spark, _store(spark, data_dir, "features"), build) + "/table"
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of ``data_dir``, built and written once, then read from Parquet."""
-    path = feature_store_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        table = feat.feature_table(raw_tables(spark, data_dir))
-        write_features(table, path, mode="overwrite")
-    return spark.read.parquet(path)
+    return spark.read.parquet(feature_store_path(spark, data_dir))
 
 
 def model_columns(features: DataFrame) -> tuple[list[str], list[str]]:
@@ -205,8 +207,9 @@ def cross_validation_run(spark: SparkSession, data_dir: str, learner: str = "boo
     Stored per input and learner: fold models, out-of-fold scores (one per training row) and the
     fold-mean scores of the month to score. Returns {"oof": ..., "test": ...}.
     """
-    base = _store(spark, data_dir, "cv", learner if learner == "category_rate" else f"{learner}-{CV_PRESET.max_iter}")
-    if not path_exists(spark, f"{base}/test/_SUCCESS"):
+    key = _store(spark, data_dir, "cv", learner if learner == "category_rate" else f"{learner}-{CV_PRESET.max_iter}")
+
+    def build(base: str) -> None:
         features = feature_store(spark, data_dir)
         rows = folded_training_rows(features)
         test = _with_row_id(month_rows(features, SCORE_MONTH).drop(LABEL))
@@ -215,10 +218,11 @@ def cross_validation_run(spark: SparkSession, data_dir: str, learner: str = "boo
             keep=["_row", LINE, PERIOD], parallelism=FOLDS,
         )
         for i, model in enumerate(cv.models):
-            model.write().overwrite().save(f"{base}/models/fold={i}")
-        oof = cv.oof.join(rows.select("_row", LABEL), on="_row")
-        oof.write.mode("overwrite").parquet(f"{base}/oof")
-        ensemble_mean(cv.extra_scores, "_row", [LINE]).write.mode("overwrite").parquet(f"{base}/test")
+            save_model(model, f"{base}/models/fold={i}")
+        cv.oof.join(rows.select("_row", LABEL), on="_row").write.parquet(f"{base}/oof")
+        ensemble_mean(cv.extra_scores, "_row", [LINE]).write.parquet(f"{base}/test")
+
+    base = reuse_or_write(spark, key, build)
     return {"oof": spark.read.parquet(f"{base}/oof"), "test": spark.read.parquet(f"{base}/test")}
 
 
@@ -230,12 +234,14 @@ def cv_metrics(oof: DataFrame, model_name: str) -> DataFrame:
 
 def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET):
     """The encoder chain and classifier fitted on all labelled months; saved once, then loaded."""
-    path = _store(spark, data_dir, "models", f"{preset.name}-{preset.max_iter}")
-    if not path_exists(spark, f"{path}/metadata"):
+    key = _store(spark, data_dir, "models", f"{preset.name}-{preset.max_iter}")
+
+    def build(attempt: str) -> None:
         features = feature_store(spark, data_dir)
         train = cut_lineage(training_rows(features))
-        model = _boosted(features, preset)().fit(sized_for_training(train))
-        save_model(model, path)
+        save_model(_boosted(features, preset)().fit(sized_for_training(train)), f"{attempt}/model")
+
+    path = reuse_or_write(spark, key, build) + "/model"
     return load_model(path), path
 
 
@@ -246,16 +252,21 @@ def score_rows(model, rows: DataFrame) -> DataFrame:
 
 
 def write_month_scores(spark: SparkSession, data_dir: str, scores: DataFrame, name: str, month: int) -> DataFrame:
-    """Write one month's scores as CSV (overwriting) and return them as written."""
-    path = _store(spark, data_dir, "scores", name, f"{PERIOD}={month}")
-    write_scores(scores, path)
+    """Write one month's scores as CSV and return them as written.
+
+    Each run writes a new attempt below ``scores/<name>/numperiodo=<month>``; the newest complete
+    attempt is the month's current score file, so a rerun replaces it without deleting files.
+    """
+    key = _store(spark, data_dir, "scores", name, f"{PERIOD}={month}")
+    path = write_new(spark, key, lambda attempt: write_scores(scores, f"{attempt}/scores")) + "/scores"
     return spark.read.option("header", "true").schema("nro_telefono_hash string, target double").csv(path)
 
 
 def out_of_time(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Fit on the earlier labelled months, measure AUC on the last labelled month."""
-    base = _store(spark, data_dir, "oot", f"{preset.name}-{preset.max_iter}")
-    if not path_exists(spark, f"{base}/_SUCCESS"):
+    key = _store(spark, data_dir, "oot", f"{preset.name}-{preset.max_iter}")
+
+    def build(base: str) -> None:
         features = feature_store(spark, data_dir)
         train = cut_lineage(training_rows(features, TRAIN_MONTHS[:-1]))
         test = training_rows(features, TRAIN_MONTHS[-1:])
@@ -269,8 +280,9 @@ def out_of_time(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINA
             .join(auc.withColumn("_k", F.lit(1)), "_k")
             .drop("_k")
         )
-        summary.write.mode("overwrite").parquet(base)
-    return spark.read.parquet(base)
+        summary.write.parquet(f"{base}/summary")
+
+    return spark.read.parquet(reuse_or_write(spark, key, build) + "/summary")
 
 
 def tree_summary(model) -> list[tuple]:

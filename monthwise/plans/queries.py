@@ -17,6 +17,7 @@ from monthwise.session import cut_lineage, work_path
 from monthwise.sources.ingest import ingest
 from monthwise.sources.schemas import APP_COLUMNS, LINE, PERIOD
 from monthwise.sources.sinks import load_model, save_model
+from monthwise.sources.store import write_new
 from monthwise.sources.tables import folder_manifest, raw_tables
 
 
@@ -148,9 +149,14 @@ def approx_distinct_lines_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw tables with declared schemas, quarantine rows without usable keys, count both."""
-    base = work_path(spark, "runs", ml.input_fingerprint(data_dir), "ingest")
-    _, report = ingest(spark, folder_manifest(data_dir), f"{base}/quarantine", kept_dir=f"{base}/kept")
-    return report
+    key = work_path(spark, "runs", ml.input_fingerprint(data_dir), "ingest")
+
+    def run(base: str) -> None:
+        _, report = ingest(spark, folder_manifest(data_dir), f"{base}/quarantine", kept_dir=f"{base}/kept")
+        report.write.parquet(f"{base}/report")
+
+    base = reuse_or_write(spark, key, run)
+    return spark.read.parquet(f"{base}/report")
 
 
 # --- validation on the raw labels ------------------------------------------------------------------
@@ -216,7 +222,8 @@ def categorical_encoding_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoders fitted on the training months, saved, and applied to the month to score."""
     table = ml.feature_store(spark, data_dir)
     model, out = ml.encoding_chain(ml.training_rows(table), ml.month_rows(table, ml.SCORE_MONTH))
-    save_model(model, work_path(spark, "runs", ml.input_fingerprint(data_dir), "models", "encoders"))
+    key = work_path(spark, "runs", ml.input_fingerprint(data_dir), "models", "encoders")
+    write_new(spark, key, lambda attempt: save_model(model, f"{attempt}/model"))
     return out
 
 
@@ -263,7 +270,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         scores = run["test"].select(F.lit(name).alias("model"), LINE, F.col("score").alias("target"))
         out = metrics_row if out is None else out.unionByName(metrics_row)
         tagged = scores if tagged is None else tagged.unionByName(scores)
-    tagged.write.mode("overwrite").parquet(work_path(spark, "runs", ml.input_fingerprint(data_dir), "comparison_scores"))
+    key = work_path(spark, "runs", ml.input_fingerprint(data_dir), "comparison_scores")
+    write_new(spark, key, lambda attempt: tagged.write.parquet(f"{attempt}/scores"))
     return out
 
 
@@ -284,14 +292,17 @@ def month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONT
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every feature row from the model in memory and from a saved copy loaded in a new session."""
     model, _ = ml.final_model(spark, data_dir)
-    base = work_path(spark, "runs", ml.input_fingerprint(data_dir), "roundtrip")
     rows = ml._with_row_id(ml.feature_store(spark, data_dir).drop(ml.LABEL))
-    rows.write.mode("overwrite").parquet(f"{base}/rows")
-    save_model(model, f"{base}/model")
-    other = spark.newSession()
-    reloaded = load_model(f"{base}/model")
-    after = reloaded.transform(other.read.parquet(f"{base}/rows")).select("_row", F.col("score").alias("score_after"))
-    after.write.mode("overwrite").parquet(f"{base}/after")
+
+    def roundtrip(base: str) -> None:
+        rows.write.parquet(f"{base}/rows")
+        save_model(model, f"{base}/model")
+        other = spark.newSession()
+        reloaded = load_model(f"{base}/model")
+        after = reloaded.transform(other.read.parquet(f"{base}/rows"))
+        after.select("_row", F.col("score").alias("score_after")).write.parquet(f"{base}/after")
+
+    base = write_new(spark, work_path(spark, "runs", ml.input_fingerprint(data_dir), "roundtrip"), roundtrip)
     before = model.transform(rows).select("_row", LINE, PERIOD, F.col("score").alias("score_before"))
     return before.join(spark.read.parquet(f"{base}/after"), on="_row").drop("_row")
 

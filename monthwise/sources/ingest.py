@@ -33,8 +33,9 @@ def ingest(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Read every table of the manifest, write unusable rows aside, and count what was kept.
 
-    Quarantined rows are appended to ``quarantine_dir/<table>`` with a ``table_name`` column. Kept rows
+    Quarantined rows are written to ``quarantine_dir/<table>`` with a ``table_name`` column. Kept rows
     are returned lazily for the feature build, or written to ``kept_dir/<table>`` when it is given.
+    Both folders must not exist yet.
     Returns (kept tables, report with rows_read, rows_kept and rows_quarantined per table).
     """
     tables = load_tables(spark, manifest)
@@ -42,10 +43,10 @@ def ingest(
     for name, df in tables.items():
         flagged = split_rows(name, df)
         bad = flagged.where(~F.col("_usable")).drop("_usable").withColumn("table_name", F.lit(name))
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{name}")
+        bad.write.parquet(f"{quarantine_dir.rstrip('/')}/{name}")
         good = flagged.where(F.col("_usable")).drop("_usable")
         if kept_dir:
-            good.write.mode("overwrite").parquet(f"{kept_dir.rstrip('/')}/{name}")
+            good.write.parquet(f"{kept_dir.rstrip('/')}/{name}")
             good = spark.read.parquet(f"{kept_dir.rstrip('/')}/{name}")
         kept[name] = good
         reports.append(

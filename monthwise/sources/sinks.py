@@ -34,13 +34,17 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet", schema=N
     return reader.load(path)
 
 
-def write_scores(scores: DataFrame, path: str, id_col: str = LINE, score_col: str = "target") -> None:
-    """Write ``id,score`` as CSV with a header, overwriting."""
-    scores.select(id_col, score_col).write.mode("overwrite").option("header", "true").csv(path)
+def write_scores(
+    scores: DataFrame, path: str, id_col: str = LINE, score_col: str = "target", mode: str = "errorifexists"
+) -> None:
+    """Write ``id,score`` as CSV with a header. An existing path is an error unless ``mode`` says
+    otherwise; the named jobs write each run to a new attempt folder instead of replacing files."""
+    scores.select(id_col, score_col).write.mode(mode).option("header", "true").csv(path)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model, path: str) -> None:
+    """Save a fitted model or pipeline; the path must not exist yet."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

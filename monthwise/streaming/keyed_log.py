@@ -1,10 +1,11 @@
 """A keyed table kept as an append-only log of micro-batches, read as the latest row per key.
 
-Without a transactional table format there is no MERGE. Each micro-batch is written to its own
-``batch_id=<n>`` partition with overwrite, so replaying a batch after a failure rewrites the same
-files instead of adding rows; readers take, per key, the row of the highest batch. This is exactly
-once on restart as long as the rows a batch emits are full current values for their keys (as the
-update output of a streaming aggregation, or a de-duplicated upsert batch, are).
+Without a transactional table format there is no MERGE. Each micro-batch is appended to its own
+``batch_id=<n>`` partition and readers take, per key, the row of the highest batch. A batch replayed
+after a failure appends the same rows again under the same batch id, which the reader collapses, so
+the table is exactly once on restart as long as the rows a batch emits are full current values for
+their keys (as the update output of a streaming aggregation, or a de-duplicated upsert batch, are).
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each micro-batch to its own partition of ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
     return write
 
