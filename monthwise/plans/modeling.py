@@ -8,6 +8,7 @@ and the parameters, so scoring jobs load what training saved instead of refittin
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -48,8 +49,10 @@ CATEGORICAL = [
 ]
 
 
+@functools.lru_cache(maxsize=1)
 def _code_digest() -> str:
-    """Digest of the library's source, so artifacts fitted by other code are never reused."""
+    """Digest of the library's source as first imported by this process, so artifacts fitted by
+    other code are never reused (edits on disk during a run do not change it)."""
     root = os.path.dirname(monthwise.__file__)
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
