@@ -8,7 +8,6 @@ and the parameters, so scoring jobs load what training saved instead of refittin
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import os
@@ -49,10 +48,8 @@ CATEGORICAL = [
 ]
 
 
-@functools.lru_cache(maxsize=1)
-def _code_digest() -> str:
-    """Digest of the library's source as first imported by this process, so artifacts fitted by
-    other code are never reused (edits on disk during a run do not change it)."""
+def _source_digest() -> str:
+    """Digest of the library's source files."""
     root = os.path.dirname(monthwise.__file__)
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
@@ -63,6 +60,15 @@ def _code_digest() -> str:
     return digest.hexdigest()
 
 
+# Taken when the library is imported, so it describes the code this process runs even if files on
+# disk change meanwhile; artifacts fitted by other code are never reused.
+_CODE_DIGEST = _source_digest()
+
+
+def _code_digest() -> str:
+    return _CODE_DIGEST
+
+
 def input_fingerprint(data_dir: str, *extra) -> str:
     """Hash of the input files (path, size, modification time), the library source and ``extra``."""
     parts = [monthwise.__version__, _code_digest(), *map(str, extra)]
