@@ -70,9 +70,10 @@ def days_since(date: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def month_index(period: ColumnOrName) -> Column:
-    """Months since year 0 of a ``yyyyMM`` period, so consecutive calendar months differ by 1."""
+    """Months since year 0 of a ``yyyyMM`` period, so consecutive calendar months differ by 1;
+    NULL for an impossible month, which then is nobody's neighbour."""
     year, month = _year_month(period)
-    return year * 12 + month - 1
+    return F.when((month >= 1) & (month <= 12), year * 12 + month - 1)
 
 
 def shift_period(period: ColumnOrName, months: int) -> Column:

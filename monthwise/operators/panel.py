@@ -148,13 +148,14 @@ def with_lags(
     {output name: source column}. A missing month gives NULL, even for counts. All lags share one
     window specification, so Spark evaluates them in a single pass over the aggregate.
     """
-    order = Window.partitionBy(key).orderBy(month_index(period))
+    index = month_index(period)
+    order = Window.partitionBy(key).orderBy(index)
     added = {}
     for months, columns in lags.items():
         if months < 1:
             raise ValueError("a lag must look back at least one month")
         frame = order.rangeBetween(-months, -months)
-        added.update({out: F.max(src).over(frame) for out, src in columns.items()})
+        added.update({out: F.when(index.isNotNull(), F.max(src).over(frame)) for out, src in columns.items()})
     return monthly.withColumns(added)
 
 

@@ -33,3 +33,11 @@ def test_period_end_and_impossible_month(spark):
 def test_ratio_zero_and_null_denominator(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (3.0, 2.0)], "a double, b double")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [None, None, 1.5]
+
+
+def test_impossible_month_gets_no_lag(spark):
+    from monthwise.operators.panel import with_lags
+
+    df = spark.createDataFrame([("a", 202112, 1.0), ("a", 202113, 2.0), ("a", 202201, 3.0)], "k string, numperiodo int, x double")
+    out = {r["numperiodo"]: r["prev"] for r in with_lags(df, "k", {1: {"prev": "x"}}).collect()}
+    assert out == {202112: None, 202113: None, 202201: 1.0}
