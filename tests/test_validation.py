@@ -103,3 +103,11 @@ def test_split_candidates_rank_error(spark):
         assert r["threshold"] in set(present)
         below = sum(1 for v in present if v <= r["threshold"])
         assert below >= r["k"] * n / 967 - 0.005 * n
+
+
+def test_ensemble_mean_of_fold_scores(spark):
+    from monthwise.operators.learners import ensemble_mean
+
+    df = spark.createDataFrame([(7, "L1", 0.2), (7, "L1", 0.4), (7, "L1", 0.9), (8, "L2", 0.3)], "_row long, line string, score double")
+    got = {r["_row"]: r["score"] for r in ensemble_mean(df, "_row", ["line"]).collect()}
+    assert got[7] == pytest.approx(0.5) and got[8] == pytest.approx(0.3)
