@@ -15,6 +15,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _keep_spaces(writer):
+    """Spark's CSV writer trims values by default, which would merge padded categories ('tipo2 ')."""
+    return writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+
+
 def write_features(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error", single_file: bool = False) -> None:
     """Write the feature table. Parquet is partitioned by month so a month filter prunes files;
     CSV gets a header. ``single_file`` funnels the last stage into one task: only for small exports."""
@@ -23,7 +28,7 @@ def write_features(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "
     if fmt == "parquet":
         writer.partitionBy(PERIOD).parquet(path)
     else:
-        writer.option("header", "true").format(fmt).save(path)
+        _keep_spaces(writer.option("header", "true")).format(fmt).save(path)
 
 
 def read_features(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
@@ -39,7 +44,7 @@ def write_scores(
 ) -> None:
     """Write ``id,score`` as CSV with a header. An existing path is an error unless ``mode`` says
     otherwise; the named jobs write each run to a new attempt folder instead of replacing files."""
-    scores.select(id_col, score_col).write.mode(mode).option("header", "true").csv(path)
+    _keep_spaces(scores.select(id_col, score_col).write.mode(mode).option("header", "true")).csv(path)
 
 
 def save_model(model, path: str) -> None:

@@ -29,8 +29,8 @@ def newest_complete(spark: SparkSession, key: str) -> str | None:
     found = fs.globStatus(pattern)
     if not found:
         return None
-    parents = sorted(str(status.getPath().getParent().toString()) for status in found)
-    return parents[-1]
+    names = sorted(str(status.getPath().getParent().getName()) for status in found)
+    return f"{key.rstrip('/')}/{names[-1]}"
 
 
 def new_attempt(key: str) -> str:
