@@ -9,6 +9,9 @@ the held-out fold and any extra rows, and fits the folds concurrently from drive
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -56,6 +59,11 @@ class BoostedPreset:
     # of the time per tree on small data.
     checkpoint_interval: int = 50
 
+    def key(self) -> str:
+        """Name plus a digest of every parameter, so models fitted with other settings never mix."""
+        params = json.dumps(dataclasses.asdict(self), sort_keys=True)
+        return f"{self.name}-{hashlib.sha1(params.encode()).hexdigest()[:10]}"
+
     def classifier(self, features_col: str = "features", label_col: str = "label") -> GBTClassifier:
         return GBTClassifier(
             featuresCol=features_col, labelCol=label_col, maxIter=self.max_iter, stepSize=self.step_size,

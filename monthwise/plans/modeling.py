@@ -9,7 +9,6 @@ and the parameters, so scoring jobs load what training saved instead of refittin
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from collections.abc import Sequence
 
@@ -216,7 +215,7 @@ def cross_validation_run(spark: SparkSession, data_dir: str, learner: str = "boo
     Stored per input and learner: fold models, out-of-fold scores (one per training row) and the
     fold-mean scores of the month to score. Returns {"oof": ..., "test": ...}.
     """
-    key = _store(spark, data_dir, "cv", learner if learner == "category_rate" else f"{learner}-{CV_PRESET.max_iter}")
+    key = _store(spark, data_dir, "cv", learner if learner == "category_rate" else CV_PRESET.key())
 
     def build(base: str) -> None:
         features = feature_store(spark, data_dir)
@@ -243,7 +242,7 @@ def cv_metrics(oof: DataFrame, model_name: str) -> DataFrame:
 
 def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET):
     """The encoder chain and classifier fitted on all labelled months; saved once, then loaded."""
-    key = _store(spark, data_dir, "models", f"{preset.name}-{preset.max_iter}")
+    key = _store(spark, data_dir, "models", preset.key())
 
     def build(attempt: str) -> None:
         features = feature_store(spark, data_dir)
@@ -273,7 +272,7 @@ def write_month_scores(spark: SparkSession, data_dir: str, scores: DataFrame, na
 
 def out_of_time(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Fit on the earlier labelled months, measure AUC on the last labelled month."""
-    key = _store(spark, data_dir, "oot", f"{preset.name}-{preset.max_iter}")
+    key = _store(spark, data_dir, "oot", preset.key())
 
     def build(base: str) -> None:
         features = feature_store(spark, data_dir)
@@ -303,5 +302,3 @@ def tree_summary(model) -> list[tuple]:
     return [(i, float(weights[i]), t.numNodes, t.depth) for i, t in enumerate(gbt.trees)]
 
 
-def config_json(preset: BoostedPreset) -> str:
-    return json.dumps(preset.__dict__, sort_keys=True)

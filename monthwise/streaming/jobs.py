@@ -157,11 +157,13 @@ def streaming_spine_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH) -> DataFrame:
     """Feature rows of a month scored as they arrive with the saved model; scores appended."""
-    model, _ = ml.final_model(spark, data_dir)
+    model, model_path = ml.final_model(spark, data_dir)
     features = ml.feature_store(spark, data_dir)
     source = ml.feature_store_path(spark, data_dir)
     schema = features.drop(PERIOD).schema
-    base = work_path(spark, "streams", ml.input_fingerprint(data_dir), f"month_scoring_{month}")
+    # One output stream per model artifact: scores of another model never mix into this table.
+    model_id = hashlib.sha1(model_path.encode()).hexdigest()[:16]
+    base = work_path(spark, "streams", ml.input_fingerprint(data_dir), f"month_scoring_{month}", model_id)
     out, checkpoint = f"{base}/table", f"{base}/checkpoint"
     rows = spark.readStream.schema(schema).parquet(f"{source}/{PERIOD}={month}")
     scores = model.transform(rows.drop(ml.LABEL)).select(LINE, F.col("score").alias("target"))
