@@ -20,8 +20,8 @@ def traffic_features(
 ) -> DataFrame:
     """Add app total, total minutes, shares of total traffic and the number of idle apps.
 
-    ``minutes_cols`` lists the minute columns to add up; the default counts ``mins_flujo_1`` twice,
-    which is how the original feature definition computes total minutes.
+    ``minutes_cols`` lists the minute columns to add up; the telecom preset defines total minutes as
+    ``mins_flujo_1`` counted twice, so that is the default.
     """
     return trafico.withColumns(
         {
