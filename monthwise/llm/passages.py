@@ -29,7 +29,7 @@ ENOUGH = 2
 SIMILARITY = 0.8
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-WINDOW_SCHEMA = "key bigint, doc_id bigint, size int, at int"
+WINDOW_SCHEMA = "key bigint, doc_id bigint, spot bigint"
 
 
 class WordHashes(dict):
@@ -114,9 +114,9 @@ def _windows(width: int, hashes: int):
                 mixed[ends] = 0
                 at = compact_windows(mixed, width)[:, 1]
                 doc = np.searchsorted(starts, at, side="right") - 1
+                spot = np.array(sizes, np.int64)[doc] << 32 | (at - starts[doc])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((mixed[at] * MIX + np.uint64(j)).view(np.int64)), pa.array(ids[doc]), pa.array(np.array(sizes, np.int32)[doc]), pa.array((at - starts[doc]).astype(np.int32))],
-                    ["key", "doc_id", "size", "at"],
+                    [pa.array((mixed[at] * MIX + np.uint64(j)).view(np.int64)), pa.array(ids[doc]), pa.array(spot)], ["key", "doc_id", "spot"]
                 )
 
     return run
@@ -176,21 +176,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA)
-    shared = (
-        windows.groupBy("key").agg(F.min(F.struct("size", "doc_id", "at")).alias("source"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        .where("a <> b").select("key", "source")
-    )
+    size, at = F.shiftright("spot", 32), F.col("spot").bitwiseAND(F.lit((1 << 32) - 1))
+    sources = windows.groupBy("key").agg(F.min(F.struct(size.alias("size"), "doc_id", at.alias("at"))).alias("source"))
     pairs = (
-        windows.join(shared, "key").where("doc_id <> source.doc_id")
+        windows.join(sources, "key").where("doc_id <> source.doc_id")
         .groupBy("doc_id", F.col("source.doc_id").alias("source"))
-        .agg(F.collect_set(F.col("at") - F.col("source.at")).alias("shifts"), F.count(F.lit(1)).alias("n"))
+        .agg(F.collect_set(at - F.col("source.at")).alias("shifts"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= ENOUGH).drop("n")
     )
-    return (
-        pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text")), "source")
-        .mapInArrow(_compared(width, similarity), "doc_id bigint, first_word bigint, last_word bigint, source_doc_id bigint, source_first_word bigint, source_last_word bigint")
-        .distinct()
+    # The shorter text of each pair travels to the longer one; both joins read the same shuffled texts.
+    with_source = pairs.join(texts.alias("s"), F.col("source") == F.col("s.doc_id")).select(
+        pairs["doc_id"], "source", "shifts", F.col("s.text").alias("source_text")
     )
+    return with_source.join(texts, "doc_id").mapInArrow(
+        _compared(width, similarity),
+        "doc_id bigint, first_word bigint, last_word bigint, source_doc_id bigint, source_first_word bigint, source_last_word bigint",
+    ).distinct()
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
