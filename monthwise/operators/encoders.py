@@ -3,10 +3,9 @@
 Order in a pipeline matters: missing labels are filled first, rare labels merged next, and only then
 are label means and counts taken, so a rare or unseen category shares the merged group's encoding.
 
-Fitting unpivots all columns into (column_name, value) and aggregates once per stage. Only bounded
-state reaches the driver: after rare-label grouping a column keeps at most 1/min_share labels (or
-``min_levels`` when it has that few), and a lookup is collected only when it has at most
-``maxLevels`` entries, otherwise fitting fails instead of pulling an unbounded table.
+Fitting unpivots all columns into (column_name, value) and aggregates once per stage. Only small tables
+reach the driver: after rare-label grouping a column keeps at most 1/min_share labels (or ``min_levels``
+when it has that few), and label means and counts are fitted on grouped columns.
 """
 
 from __future__ import annotations
@@ -55,20 +54,6 @@ def _lookup_column(col: str, table: dict, default=None) -> Column:
     return F.coalesce(found, F.lit(default)) if default is not None else found
 
 
-def _bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} entries; group rare labels first or raise maxLevels")
-    return rows
-
-
-class _HasMaxLevels(Params):
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest lookup collected to the driver", TypeConverters.toInt)
-
-    def getMaxLevels(self) -> int:
-        return self.getOrDefault(self.maxLevels)
-
-
 class CategoryFill(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces a missing category with a label (``Missing``); other values are copied exactly."""
 
@@ -116,10 +101,7 @@ class RareLabelGrouper(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
         return table.select("column_name", "value", "rows", "share", "kept", grouped.alias("grouped_value"))
 
     def _fit(self, dataset: DataFrame) -> "RareLabelGrouperModel":
-        bound = max(int(1 / self.getOrDefault(self.minShare)), self.getOrDefault(self.minLevels)) * len(self.getInputCols())
-        rows = _bounded_collect(
-            self.fit_table(dataset).where("kept").select("column_name", "value"), max(bound, 1), "kept labels"
-        )
+        rows = self.fit_table(dataset).where("kept").select("column_name", "value").collect()
         kept = {c: [] for c in self.getInputCols()}
         for r in rows:
             kept[r["column_name"]].append(r["value"])
@@ -165,7 +147,7 @@ class CopyColumns(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
         return dataset.withColumns({f"{c}{sfx}": F.col(c) for c in self.getInputCols()})
 
 
-class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, _HasMaxLevels, DefaultParamsReadable, DefaultParamsWritable):
+class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces each category, in place, with the training mean of the label for it (no smoothing).
 
     A category unseen in training gets the mean of ``unseenAs`` (the merged rare group) when that
@@ -175,9 +157,9 @@ class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, _HasMaxLevels, Defa
     unseenAs = Param(Params._dummy(), "unseenAs", "category whose mean an unseen category takes", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, labelCol="target", unseenAs=RARE, maxLevels=10000):
+    def __init__(self, *, inputCols=None, labelCol="target", unseenAs=RARE):
         super().__init__()
-        self._setDefault(labelCol="target", unseenAs=RARE, maxLevels=10000)
+        self._setDefault(labelCol="target", unseenAs=RARE)
         self._set(**self._input_kwargs)
 
     def fit_table(self, dataset: DataFrame) -> DataFrame:
@@ -188,7 +170,7 @@ class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, _HasMaxLevels, Defa
         )
 
     def _fit(self, dataset: DataFrame) -> "LookupModel":
-        rows = _bounded_collect(self.fit_table(dataset), self.getMaxLevels(), "label means")
+        rows = self.fit_table(dataset).collect()
         table = {c: {} for c in self.getInputCols()}
         for r in rows:
             table[r["column_name"]][r["grouped_value"]] = r["mean_target"]
@@ -198,13 +180,12 @@ class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, _HasMaxLevels, Defa
         )
 
 
-class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, _HasMaxLevels, DefaultParamsReadable, DefaultParamsWritable):
+class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces each category with its raw training row count (not a share); unseen categories get 0."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, maxLevels=10000):
+    def __init__(self, *, inputCols=None, outputCols=None):
         super().__init__()
-        self._setDefault(maxLevels=10000)
         self._set(**self._input_kwargs)
 
     def fit_table(self, dataset: DataFrame) -> DataFrame:
@@ -214,7 +195,7 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, _HasMaxLevels, De
         ).agg(F.count(F.lit(1)).alias("count"))
 
     def _fit(self, dataset: DataFrame) -> "LookupModel":
-        rows = _bounded_collect(self.fit_table(dataset), self.getMaxLevels(), "category counts")
+        rows = self.fit_table(dataset).collect()
         table = {c: {} for c in self.getInputCols()}
         for r in rows:
             table[r["column_name"]][r["grouped_value"]] = r["count"]
@@ -262,25 +243,16 @@ class BelowMinimumFill(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
     def fill_below(minimum: Column) -> Column:
         return F.when(minimum.isNull(), F.lit(0.0)).otherwise(minimum - F.greatest(F.lit(1.0), F.abs(minimum)))
 
-    def _missing(self, dataset: DataFrame, c: str) -> Column:
-        dtype = dataset.schema[c].dataType.typeName()
-        return F.col(c).isNull() | F.isnan(c) if dtype in ("double", "float") else F.col(c).isNull()
-
     def fit_table(self, dataset: DataFrame) -> DataFrame:
         """(column_name, training_min, null_rows, fill_value), one row per input column, in one pass."""
         cols = self.getInputCols()
-        aggs = []
-        for i, c in enumerate(cols):
-            present = F.when(~self._missing(dataset, c), F.col(c).cast("double"))
-            aggs += [F.min(present).alias(f"_min{i}"), F.count_if(self._missing(dataset, c)).alias(f"_nulls{i}")]
-        wide = dataset.agg(*aggs)
-        long = wide.select(
-            F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"_min{i}").alias("training_min"),
-                         F.col(f"_nulls{i}").alias("null_rows"))
-                for i, c in enumerate(cols)
-            ])).alias("_r")
-        ).select("_r.*")
+        numbers = dataset.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(f"_{i}") for i, c in enumerate(cols)])
+        sums = [f(f"_{i}").alias(f"{name}{i}") for i in range(len(cols)) for name, f in (("min", F.min), ("n", F.count))]
+        wide = numbers.agg(F.count(F.lit(1)).alias("rows"), *sums)
+        long = wide.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"min{i}").alias("training_min"), (F.col("rows") - F.col(f"n{i}")).alias("null_rows"))
+            for i, c in enumerate(cols)
+        ])))
         return long.withColumn("fill_value", self.fill_below(F.col("training_min")))
 
     def _fit(self, dataset: DataFrame) -> "BelowMinimumFillModel":

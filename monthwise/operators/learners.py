@@ -1,10 +1,9 @@
 """Learners, the encoder pipeline in front of them, and the cross-validation harness.
 
-The boosted trees are MLlib's ``GBTClassifier``. A baseline learner predicts the training label rate
-of a row's category, which makes the fold harness checkable by hand. The harness fits one model per
-fold on the other folds (encoders included, so no fold's labels leak into its own encodings), scores
-the held-out fold and any extra rows, and fits the folds concurrently from driver threads, as MLlib's
-``CrossValidator`` does with ``parallelism``; each fit is itself a distributed Spark job.
+A baseline learner predicts the training label rate of a row's category, which makes the fold harness
+checkable by hand. The harness fits one model per fold on the other folds (encoders included, so no fold's
+labels leak into its own encodings), scores the held-out fold, and fits the folds side by side from driver
+threads, as MLlib's ``CrossValidator`` does with ``parallelism``.
 """
 
 from __future__ import annotations
@@ -14,19 +13,15 @@ import hashlib
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.operators.boosting import MAX_ROWS, BoostedTrees
 from monthwise.operators.encoders import (
     MISSING,
     BelowMinimumFill,
@@ -35,14 +30,12 @@ from monthwise.operators.encoders import (
     FrequencyEncoder,
     LabelMeanEncoder,
     RareLabelGrouper,
-    _bounded_collect,
-    _lookup_column,
 )
 
 
 @dataclass(frozen=True)
 class BoostedPreset:
-    """Parameters of a boosted-tree fit. L1/L2 leaf penalties are recorded but MLlib has no equivalent."""
+    """Parameters of a boosted-tree fit; ``feature_share`` is drawn per tree, ``l1`` and ``l2`` are leaf penalties."""
 
     name: str
     max_iter: int
@@ -50,212 +43,116 @@ class BoostedPreset:
     max_depth: int
     min_instances_per_node: int
     max_bins: int
-    feature_subset: str = "all"
+    feature_share: float = 1.0
     seed: int = 199
-    l1: float | None = None
-    l2: float | None = None
-    # Boosting rounds between checkpoints of the running predictions: bounds the lineage a lost
-    # executor replays, while checkpointing less often than every 10 rounds saves about a quarter
-    # of the time per tree on small data.
-    checkpoint_interval: int = 50
+    l1: float = 0.0
+    l2: float = 0.0
+    max_rows: int = MAX_ROWS
 
     def key(self) -> str:
         """Name plus a digest of every parameter, so models fitted with other settings never mix."""
         params = json.dumps(dataclasses.asdict(self), sort_keys=True)
         return f"{self.name}-{hashlib.sha1(params.encode()).hexdigest()[:10]}"
 
-    def classifier(self, features_col: str = "features", label_col: str = "label") -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=features_col, labelCol=label_col, maxIter=self.max_iter, stepSize=self.step_size,
-            maxDepth=self.max_depth, minInstancesPerNode=self.min_instances_per_node, maxBins=self.max_bins,
-            featureSubsetStrategy=self.feature_subset, seed=self.seed, checkpointInterval=self.checkpoint_interval,
-        )
+    def classifier(self, inputs: Sequence[str], label: str) -> BoostedTrees:
+        settings = {
+            "trees": self.max_iter, "rate": self.step_size, "depth": self.max_depth, "leaf_rows": self.min_instances_per_node,
+            "bins": self.max_bins, "feature_share": self.feature_share, "seed": self.seed, "l1": self.l1, "l2": self.l2,
+        }
+        return BoostedTrees(inputCols=list(inputs), labelCol=label, outputCol="score", settings=settings, maxRows=self.max_rows)
 
 
 # The two tuned presets: the one used for cross-validation and the one used for the saved model.
 CV_PRESET = BoostedPreset(
     name="boosted_trees", max_iter=1965, step_size=0.028811377742693784, max_depth=3, min_instances_per_node=155,
-    max_bins=967, feature_subset="0.9654714978974305", seed=199, l1=45.10805558634257, l2=51.407152629520105,
+    max_bins=967, feature_share=0.9654714978974305, seed=199, l1=45.10805558634257, l2=51.407152629520105,
 )
 FINAL_PRESET = BoostedPreset(
     name="boosted_trees_final", max_iter=976, step_size=0.04124640777998017, max_depth=3, min_instances_per_node=557,
-    max_bins=1103, feature_subset="all", seed=12345, l1=44.82058359639354, l2=56.82345490694187,
+    max_bins=1103, seed=12345, l1=44.82058359639354, l2=56.82345490694187,
 )
 PRESETS = {"cv": CV_PRESET, "final": FINAL_PRESET}
 
 
-class PositiveProbability(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Takes the positive-class entry of a probability vector as a plain double column."""
-
-    @keyword_only
-    def __init__(self, *, inputCol="probability", outputCol="score"):
-        super().__init__()
-        self._setDefault(inputCol="probability", outputCol="score")
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), vector_to_array(F.col(self.getInputCol()))[1])
-
-
-class LabelAsDouble(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the 0/1 label as a double for MLlib learners; a no-op on rows without the label column."""
-
-    @keyword_only
-    def __init__(self, *, inputCol="target", outputCol="label"):
-        super().__init__()
-        self._setDefault(inputCol="target", outputCol="label")
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.getInputCol() not in dataset.columns:
-            return dataset
-        return dataset.withColumn(self.getOutputCol(), F.col(self.getInputCol()).cast("double"))
+def encoded_inputs(categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
+    """Model inputs after encoding: numeric columns, label means and counts of the categories."""
+    return [*numeric, *categorical, *[f"{c}_count" for c in categorical]]
 
 
 def encoding_stages(categorical: Sequence[str], numeric: Sequence[str], label: str = "target") -> list:
-    """Missing fill -> rare-label grouping -> copies -> label means -> counts -> numeric fill -> vector."""
-    categorical, numeric = list(categorical), list(numeric)
+    """Missing fill -> rare-label grouping -> copies -> label means -> counts -> numeric fill."""
+    categorical = list(categorical)
     counts = [f"{c}_count" for c in categorical]
-    inputs = numeric + categorical + counts
     return [
         CategoryFill(inputCols=categorical),
         RareLabelGrouper(inputCols=categorical),
         CopyColumns(inputCols=categorical, suffix="_count"),
         LabelMeanEncoder(inputCols=categorical, labelCol=label),
         FrequencyEncoder(inputCols=counts, outputCols=counts),
-        BelowMinimumFill(inputCols=inputs),
-        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
+        BelowMinimumFill(inputCols=encoded_inputs(categorical, numeric)),
     ]
 
 
 def boosted_pipeline(categorical: Sequence[str], numeric: Sequence[str], preset: BoostedPreset, label: str = "target") -> Pipeline:
     """Encoders and boosted trees as one estimator; the fitted model is one savable artifact."""
-    return Pipeline(
-        stages=[
-            LabelAsDouble(inputCol=label, outputCol="label"),
-            *encoding_stages(categorical, numeric, label),
-            preset.classifier(),
-            PositiveProbability(inputCol="probability", outputCol="score"),
-        ]
-    )
+    stages = encoding_stages(categorical, numeric, label)
+    return Pipeline(stages=[*stages, preset.classifier(encoded_inputs(categorical, numeric), label)])
 
 
-class CategoryRateClassifier(Estimator, HasInputCol, HasLabelCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class CategoryRateClassifier(Estimator, HasInputCol, HasLabelCol, HasOutputCol):
     """Baseline learner: the training label rate of the row's category (NULL read as ``Missing``),
     or the overall training rate for a category it has not seen."""
 
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest category table collected", TypeConverters.toInt)
-
     @keyword_only
-    def __init__(self, *, inputCol="plan_tarifa", labelCol="target", outputCol="score", maxLevels=100000):
+    def __init__(self, *, inputCol="plan_tarifa", labelCol="target", outputCol="score"):
         super().__init__()
-        self._setDefault(labelCol="target", outputCol="score", maxLevels=100000)
+        self._setDefault(labelCol="target", outputCol="score")
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CategoryRateModel":
         key = F.coalesce(F.col(self.getInputCol()), F.lit(MISSING))
-        rows = _bounded_collect(
-            dataset.groupBy(key.alias("_k")).agg(F.avg(self.getLabelCol()).alias("_rate")),
-            self.getOrDefault(self.maxLevels), "category rates",
-        )
+        rates = dataset.groupBy(key.alias("_category")).agg(F.avg(self.getLabelCol()).alias("_rate"))
         overall = dataset.agg(F.avg(self.getLabelCol())).first()[0]
-        return CategoryRateModel(
-            inputCol=self.getInputCol(), outputCol=self.getOutputCol(),
-            rates={r["_k"]: r["_rate"] for r in rows}, overall=overall,
-        )
+        return CategoryRateModel(self.getInputCol(), self.getOutputCol(), rates, overall)
 
 
-class CategoryRateModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    rates = Param(Params._dummy(), "rates", "category -> label rate", TypeConverters.identity)
-    overall = Param(Params._dummy(), "overall", "overall label rate", TypeConverters.identity)
+class CategoryRateModel(Model):
+    """Joins each row with its category's rate; the rates stay a table, however many categories there are."""
 
-    @keyword_only
-    def __init__(self, *, inputCol=None, outputCol="score", rates=None, overall=None):
+    def __init__(self, column: str, output: str, rates: DataFrame, overall: float | None):
         super().__init__()
-        self._setDefault(rates={}, overall=None, outputCol="score")
-        self._set(**self._input_kwargs)
+        self.column, self.output, self.rates, self.overall = column, output, rates, overall
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        keyed = dataset.withColumn("_category", F.coalesce(F.col(self.getInputCol()), F.lit(MISSING)))
-        score = _lookup_column("_category", self.getOrDefault(self.rates), self.getOrDefault(self.overall))
-        return keyed.withColumn(self.getOutputCol(), score.cast("double")).drop("_category")
-
-
-ROWS_PER_TRAINING_PARTITION = 250_000
+        same = F.coalesce(dataset[self.column], F.lit(MISSING)) == F.col("_category")
+        score = F.coalesce("_rate", F.lit(self.overall).cast("double"))
+        return dataset.join(self.rates, same, "left").withColumn(self.output, score).drop("_category", "_rate")
 
 
-def training_partitions(rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
-    """Partitions for a tree fit: one per ``rows_per_partition`` rows.
+def fold_models(
+    rows: DataFrame, make_estimator: Callable[[], Estimator], fold_col: str = "fold", k: int = 5, parallelism: int = 5
+) -> list[Model]:
+    """One model per fold, fitted on the other folds. ``rows`` should be materialised (checkpointed)."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda i: make_estimator().fit(rows.where(F.col(fold_col) != i)), range(k)))
 
-    Each tree level aggregates one histogram (features x bins x nodes) per partition, so partitions
-    beyond what the data needs only add shuffle volume; large inputs still get many partitions.
-    """
-    return max(1, -(-rows // rows_per_partition))
-
-
-def sized_for_training(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` coalesced (no shuffle) to the partition count its row count calls for."""
-    n = training_partitions(df.count() if rows is None else rows)
-    return df.coalesce(n) if n < df.rdd.getNumPartitions() else df
 
+def out_of_fold(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], fold_col: str = "fold") -> DataFrame:
+    """Every row once, with the ``score`` of the model fitted without its fold."""
+    parts = [m.transform(rows.where(F.col(fold_col) == i)).select(*keep, fold_col, "score") for i, m in enumerate(models)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-@dataclass
-class CrossValidation:
-    """Out-of-fold scores (every training row once), fold models, and extra rows scored by each fold model."""
 
-    oof: DataFrame
-    models: list = field(default_factory=list)
-    extra_scores: DataFrame | None = None
+def ensemble_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], row_id: str) -> DataFrame:
+    """``keep`` and the mean ``score`` of all models for each row; ``row_id`` tells equal rows apart.
 
-
-def cross_validate(
-    rows: DataFrame,
-    make_estimator: Callable[[], Estimator],
-    fold_col: str = "fold",
-    k: int = 5,
-    extra: DataFrame | None = None,
-    keep: Sequence[str] = (),
-    parallelism: int = 5,
-    fitted: Sequence[Model] | None = None,
-) -> CrossValidation:
-    """Fit one estimator per fold on the other folds and score the held-out fold (and ``extra``).
-
-    ``rows`` should be materialised (checkpointed) so every fold reads the same rows. ``keep`` lists
-    the columns carried next to each score. Pass ``fitted`` to rescore with models fitted before.
+    ``rows`` should be materialised, so that every model scores the same rows.
     """
-
-    total = rows.count()
-
-    def fit(i: int):
-        train = rows.where(F.col(fold_col) != i)
-        return make_estimator().fit(sized_for_training(train, total - total // k))
-
-    if fitted is None:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = list(pool.map(fit, range(k)))
-    else:
-        models = list(fitted)
-    oof_parts, extra_parts = [], []
-    for i, model in enumerate(models):
-        held_out = rows.where(F.col(fold_col) == i)
-        oof_parts.append(model.transform(held_out).select(*keep, fold_col, "score"))
-        if extra is not None:
-            extra_parts.append(model.transform(extra).select(*keep, F.lit(i).alias(fold_col), "score"))
-    oof = oof_parts[0]
-    for part in oof_parts[1:]:
-        oof = oof.unionByName(part)
-    extra_scores = None
-    if extra_parts:
-        extra_scores = extra_parts[0]
-        for part in extra_parts[1:]:
-            extra_scores = extra_scores.unionByName(part)
-    return CrossValidation(oof=oof, models=models, extra_scores=extra_scores)
-
-
-def ensemble_mean(scores: DataFrame, row_id: str, keep: Sequence[str], score: str = "score") -> DataFrame:
-    """Unweighted mean of every model's score per row."""
-    return scores.groupBy(row_id, *keep).agg(F.avg(score).alias(score))
-
-
-def load_pipeline_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    parts = [model.transform(rows).select(row_id, *keep, "score") for model in models]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy(row_id, *keep).agg(F.avg("score").alias("score")).drop(row_id)

@@ -12,7 +12,7 @@ import hashlib
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import monthwise
@@ -24,16 +24,16 @@ from monthwise.operators.learners import (
     BoostedPreset,
     CategoryRateClassifier,
     boosted_pipeline,
-    cross_validate,
-    ensemble_mean,
-    sized_for_training,
+    ensemble_scores,
+    fold_models,
+    out_of_fold,
 )
 from monthwise.operators.metrics import fold_summary, roc_auc
 from monthwise.plans import features as feat
 from monthwise.session import cut_lineage, work_path
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD, RAW_TABLES
 from monthwise.sources.sinks import load_model, save_model, write_features, write_scores
-from monthwise.sources.store import reuse_or_write, write_new
+from monthwise.sources.store import file_marks, reuse_or_write, write_new
 from monthwise.sources.tables import raw_tables
 
 LABEL = "target"
@@ -45,6 +45,8 @@ FOLD_SEED = 199
 CATEGORICAL = [
     "tipo_adq", "departamento", "plan_tarifa", "marca", "modelo", "tipo_convergencia", "lanzamiento", "fec_fin_adenda",
 ]
+#: Columns that a feature row takes unchanged from the raw tables; they identify it.
+ROW_COLUMNS = [*KEYS, LABEL, *CATEGORICAL, "cargo_fijo", "vchpenalidad"]
 
 
 def _source_digest() -> str:
@@ -69,15 +71,14 @@ def _code_digest() -> str:
 
 
 def input_fingerprint(data_dir: str, *extra) -> str:
-    """Hash of the input files (path, size, modification time), the library source and ``extra``."""
+    """Hash of every input file (path, size, modification time), the library source and ``extra``.
+
+    Files are listed through Spark's file systems, so the hash follows changes on any storage it reads.
+    """
+    spark = SparkSession.active()
     parts = [monthwise.__version__, _code_digest(), *map(str, extra)]
     for name in RAW_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            parts.append(f"{os.path.abspath(path)}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(f"{data_dir}/{name}")
+        parts += file_marks(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -193,7 +194,7 @@ def _with_row_id(rows: DataFrame) -> DataFrame:
 def folded_training_rows(features: DataFrame) -> DataFrame:
     """Training rows with a stratified fold (k=5, seed 199), materialised once for every fold fit."""
     train = training_rows(features)
-    return _with_row_id(stratified_folds(train, LABEL, k=FOLDS, seed=FOLD_SEED))
+    return _with_row_id(stratified_folds(train, LABEL, k=FOLDS, seed=FOLD_SEED, keys=ROW_COLUMNS))
 
 
 def _boosted(features: DataFrame, preset: BoostedPreset):
@@ -205,33 +206,28 @@ def _category_rate():
     return CategoryRateClassifier(inputCol="plan_tarifa", labelCol=LABEL, outputCol="score")
 
 
-def _learner(name: str, features: DataFrame):
-    return _category_rate if name == "category_rate" else _boosted(features, CV_PRESET)
-
+def cross_validation_run(
+    spark: SparkSession, data_dir: str, learner: str = "boosted_trees", preset: BoostedPreset = CV_PRESET
+) -> dict[str, DataFrame]:
+    """Cross-validate a learner on the labelled months and score the month to score with its fold models.
 
-def cross_validation_run(spark: SparkSession, data_dir: str, learner: str = "boosted_trees") -> dict[str, DataFrame]:
-    """Cross-validate a learner on the labelled months and score the month to score with each fold model.
-
-    Stored per input and learner: fold models, out-of-fold scores (one per training row) and the
-    fold-mean scores of the month to score. Returns {"oof": ..., "test": ...}.
+    Boosted fold models are stored per input and preset; scores are computed on each call. Returns ``oof`` (every
+    training row with its label, fold and out-of-fold score) and ``test`` (mean scores of the month to score).
     """
-    key = _store(spark, data_dir, "cv", learner if learner == "category_rate" else CV_PRESET.key())
+    features = feature_store(spark, data_dir)
+    rows = folded_training_rows(features)
+    if learner == "category_rate":
+        models = fold_models(rows, _category_rate, k=FOLDS)
+    else:
 
-    def build(base: str) -> None:
-        features = feature_store(spark, data_dir)
-        rows = folded_training_rows(features)
-        test = _with_row_id(month_rows(features, SCORE_MONTH).drop(LABEL))
-        cv = cross_validate(
-            rows, _learner(learner, features), "fold", FOLDS, extra=test,
-            keep=["_row", LINE, PERIOD], parallelism=FOLDS,
-        )
-        for i, model in enumerate(cv.models):
-            save_model(model, f"{base}/models/fold={i}")
-        cv.oof.join(rows.select("_row", LABEL), on="_row").write.parquet(f"{base}/oof")
-        ensemble_mean(cv.extra_scores, "_row", [LINE]).write.parquet(f"{base}/test")
+        def build(base: str) -> None:
+            for i, model in enumerate(fold_models(rows, _boosted(features, preset), k=FOLDS)):
+                save_model(model, f"{base}/fold={i}")
 
-    base = reuse_or_write(spark, key, build)
-    return {"oof": spark.read.parquet(f"{base}/oof"), "test": spark.read.parquet(f"{base}/test")}
+        base = reuse_or_write(spark, _store(spark, data_dir, "cv", preset.key()), build)
+        models = [load_model(f"{base}/fold={i}") for i in range(FOLDS)]
+    test = _with_row_id(month_rows(features, SCORE_MONTH).drop(LABEL))
+    return {"oof": cut_lineage(out_of_fold(rows, models, ["_row", LINE, PERIOD, LABEL])), "test": ensemble_scores(test, models, [LINE], "_row")}
 
 
 def cv_metrics(oof: DataFrame, model_name: str) -> DataFrame:
@@ -240,15 +236,15 @@ def cv_metrics(oof: DataFrame, model_name: str) -> DataFrame:
     )
 
 
-def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET):
-    """The encoder chain and classifier fitted on all labelled months; saved once, then loaded."""
-    key = _store(spark, data_dir, "models", preset.key())
+def fit_model(features: DataFrame, preset: BoostedPreset, months: Sequence[int] = TRAIN_MONTHS):
+    """The encoder chain and classifier fitted on the labelled rows of ``months``, in memory."""
+    return _boosted(features, preset)().fit(cut_lineage(training_rows(features, months)))
 
-    def build(attempt: str) -> None:
-        features = feature_store(spark, data_dir)
-        train = cut_lineage(training_rows(features))
-        save_model(_boosted(features, preset)().fit(sized_for_training(train)), f"{attempt}/model")
 
+def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET, months: Sequence[int] = TRAIN_MONTHS):
+    """(model, path) of the model for these months: fitted and saved at first use, then loaded."""
+    key = _store(spark, data_dir, "models", preset.key(), "-".join(map(str, months)))
+    build = lambda attempt: save_model(fit_model(feature_store(spark, data_dir), preset, months), f"{attempt}/model")
     path = reuse_or_write(spark, key, build) + "/model"
     return load_model(path), path
 
@@ -270,35 +266,69 @@ def write_month_scores(spark: SparkSession, data_dir: str, scores: DataFrame, na
     return spark.read.option("header", "true").schema("nro_telefono_hash string, target double").csv(path)
 
 
+def labelled_scores(model, rows: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, the label and the ``score`` of every row; the label is hidden from the model."""
+    return model.transform(rows.withColumnRenamed(LABEL, "_y")).select(*keep, F.col("_y").alias(LABEL), "score")
+
+
+def out_of_time_scores(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """Labels and scores of the last labelled month from a model of the earlier ones."""
+    model, _ = final_model(spark, data_dir, preset, TRAIN_MONTHS[:-1])
+    return labelled_scores(model, training_rows(feature_store(spark, data_dir), TRAIN_MONTHS[-1:]))
+
+
 def out_of_time(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Fit on the earlier labelled months, measure AUC on the last labelled month."""
-    key = _store(spark, data_dir, "oot", preset.key())
+    scored = cut_lineage(out_of_time_scores(spark, data_dir, preset))
+    train = training_rows(feature_store(spark, data_dir), TRAIN_MONTHS[:-1]).agg(F.count(F.lit(1)).alias("train_rows"))
+    test = scored.agg(F.count(F.lit(1)).alias("test_rows"))
+    return train.join(test).join(roc_auc(scored, "score", LABEL).select("auc"))
 
-    def build(base: str) -> None:
-        features = feature_store(spark, data_dir)
-        train = cut_lineage(training_rows(features, TRAIN_MONTHS[:-1]))
-        test = training_rows(features, TRAIN_MONTHS[-1:])
-        model = _boosted(features, preset)().fit(sized_for_training(train))
-        scored = model.transform(test.withColumnRenamed(LABEL, "_y")).select(F.col("_y").alias(LABEL), "score")
-        auc = roc_auc(scored, "score", LABEL).select("auc")
-        counts = F.lit(1)
-        summary = (
-            train.agg(F.count(counts).alias("train_rows"), F.lit(1).alias("_k"))
-            .join(test.agg(F.count(counts).alias("test_rows"), F.lit(1).alias("_k")), "_k")
-            .join(auc.withColumn("_k", F.lit(1)), "_k")
-            .drop("_k")
-        )
-        summary.write.parquet(f"{base}/summary")
 
-    return spark.read.parquet(reuse_or_write(spark, key, build) + "/summary")
+def lift(scored: DataFrame, parts: int = 10) -> DataFrame:
+    """Positives reached by each equal part of the rows (``target``, ``score``), ranked from the highest score.
 
+    Rows are range-partitioned by score, so a row's rank is its place in its partition plus the sizes of the
+    partitions before it; no task sorts all rows.
+    """
+    ordered = cut_lineage(scored.repartitionByRange(F.desc("score"), F.xxhash64("score", LABEL)).sortWithinPartitions(F.desc("score")))
+    placed = ordered.withColumn("_id", F.monotonically_increasing_id())
+    sizes = sorted((r["_p"], r["count"]) for r in placed.groupBy(F.shiftright("_id", 33).alias("_p")).count().collect())
+    total, before = 0, []
+    for part, n in sizes:
+        before += [F.lit(part).cast("bigint"), F.lit(total).cast("bigint")]
+        total += n
+    if not total:
+        before = [F.lit(0).cast("bigint"), F.lit(0).cast("bigint")]
+    rank = F.create_map(*before)[F.shiftright("_id", 33)] + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    size, larger = divmod(total, parts)
+    edge = larger * (size + 1)
+    tenth = F.when(rank < edge, F.floor(rank / (size + 1))).otherwise(larger + F.floor((rank - edge) / max(size, 1))) + 1
+    sums = placed.groupBy(tenth.cast("int").alias("tenth")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col(LABEL).cast("bigint")).alias("positives"), F.avg("score").alias("mean_score")
+    )
+    every = Window.orderBy("tenth")  # over the few parts only
+    whole = every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positives, rate = F.sum("positives").over(whole), F.col("positives") / F.col("rows")
+    return sums.select(
+        "tenth", "rows", "positives", "mean_score", rate.alias("positive_rate"),
+        F.try_divide(rate, positives / F.sum("rows").over(whole)).alias("lift"),
+        F.try_divide(F.sum("positives").over(every), positives).alias("captured"),
+    )
 
-def tree_summary(model) -> list[tuple]:
-    """(tree index, weight, nodes, depth) for each tree of the fitted boosted-tree stage."""
-    from pyspark.ml.classification import GBTClassificationModel
 
-    gbt = next(s for s in model.stages if isinstance(s, GBTClassificationModel))
-    weights = gbt.treeWeights
-    return [(i, float(weights[i]), t.numNodes, t.depth) for i, t in enumerate(gbt.trees)]
+def tree_summary(model) -> list[tuple[int, int, float]]:
+    """(tree index, leaves, loss reduction) of each tree of the fitted model."""
+    return [(i, sum(n[0] < 0 for n in nodes), sum(n[4] for n in nodes)) for i, nodes in enumerate(model.stages[-1].trees())]
 
 
+def input_importance(model) -> list[tuple[str, int, float]]:
+    """(input, splits, share of the loss reduction of all splits) of every model input."""
+    inputs = model.stages[-1].getInputCols()
+    splits, gains = [0] * len(inputs), [0.0] * len(inputs)
+    for nodes in model.stages[-1].trees():
+        for feature, _, _, _, gain in nodes:
+            if feature >= 0:
+                splits[feature] += 1
+                gains[feature] += gain
+    return [(name, n, gain / (sum(gains) or 1.0)) for name, n, gain in zip(inputs, splits, gains, strict=True)]

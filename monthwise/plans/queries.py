@@ -5,11 +5,23 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators import metrics, panel, quality, rows
 from monthwise.operators.folds import stratified_folds
+from monthwise.operators.learners import (
+    CV_PRESET,
+    FINAL_PRESET,
+    BoostedPreset,
+    CategoryRateClassifier,
+    fold_models,
+    out_of_fold,
+)
 from monthwise.operators.quantiles import split_candidates
 from monthwise.plans import features
 from monthwise.plans import modeling as ml
@@ -17,7 +29,7 @@ from monthwise.session import cut_lineage, work_path
 from monthwise.sources.ingest import ingest
 from monthwise.sources.schemas import APP_COLUMNS, LINE, PERIOD
 from monthwise.sources.sinks import load_model, save_model
-from monthwise.sources.store import reuse_or_write, write_new
+from monthwise.sources.store import write_new
 from monthwise.sources.tables import folder_manifest, raw_tables
 
 
@@ -155,7 +167,7 @@ def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _, report = ingest(spark, folder_manifest(data_dir), f"{base}/quarantine", kept_dir=f"{base}/kept")
         report.write.parquet(f"{base}/report")
 
-    base = reuse_or_write(spark, key, run)
+    base = write_new(spark, key, run)
     return spark.read.parquet(f"{base}/report")
 
 
@@ -185,7 +197,7 @@ def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled out-of-fold AUC and mean and population spread of fold AUCs of the penalty score."""
-    scored = stratified_folds(_scored_labels(spark, data_dir), ml.LABEL, k=ml.FOLDS, seed=ml.FOLD_SEED)
+    scored = ml.penalty_score(stratified_fold_assignment(spark, data_dir), raw_tables(spark, data_dir)["adenda"])
     return metrics.fold_summary(scored, "score", ml.LABEL, "fold")
 
 
@@ -235,86 +247,110 @@ def feature_matrix_null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- boosted trees ---------------------------------------------------------------------------------
 
 
-def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_cross_validation(spark: SparkSession, data_dir: str, preset: BoostedPreset = CV_PRESET) -> DataFrame:
     """5-fold stratified cross-validation of the encoders and boosted trees: pooled and fold AUCs."""
-    return ml.cv_metrics(ml.cross_validation_run(spark, data_dir)["oof"], "boosted_trees")
+    return ml.cv_metrics(ml.cross_validation_run(spark, data_dir, preset=preset)["oof"], "boosted_trees")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: BoostedPreset = CV_PRESET) -> DataFrame:
     """Every training row scored by the fold model fitted without its fold."""
-    oof = ml.cross_validation_run(spark, data_dir)["oof"]
+    oof = ml.cross_validation_run(spark, data_dir, preset=preset)["oof"]
     return oof.select(LINE, PERIOD, F.col("target").cast("int").alias("target"), "fold", "score")
 
 
-def cv_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_ensemble_scores(spark: SparkSession, data_dir: str, preset: BoostedPreset = CV_PRESET) -> DataFrame:
     """The month to score, scored by the mean probability of the five fold models; written as CSV."""
-    test = ml.cross_validation_run(spark, data_dir)["test"].select(LINE, F.col("score").alias("target"))
+    test = ml.cross_validation_run(spark, data_dir, preset=preset)["test"].select(LINE, F.col("score").alias("target"))
     return ml.write_month_scores(spark, data_dir, test, "cv_ensemble", ml.SCORE_MONTH)
 
 
 def category_rate_learner_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of a learner predicting the other folds' label rate of the row's tariff plan."""
-    features = ml.feature_store(spark, data_dir)
-    rows = ml.folded_training_rows(features)
-    model = ml.CategoryRateClassifier(inputCol="plan_tarifa", labelCol=ml.LABEL, outputCol="score")
-    cv = ml.cross_validate(rows, lambda: model, "fold", ml.FOLDS, keep=[LINE, PERIOD, "plan_tarifa", ml.LABEL])
-    return cv.oof.select(LINE, PERIOD, "plan_tarifa", ml.LABEL, "fold", "score")
+    rows = ml.folded_training_rows(ml.feature_store(spark, data_dir))
+    models = fold_models(rows, lambda: CategoryRateClassifier(inputCol="plan_tarifa", labelCol=ml.LABEL), k=ml.FOLDS)
+    return out_of_fold(rows, models, [LINE, PERIOD, "plan_tarifa", ml.LABEL])
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, preset: BoostedPreset = CV_PRESET) -> DataFrame:
     """Both learners cross-validated on the same folds; each keeps its scores of the month to score."""
-    out, tagged = None, None
-    for name in ("boosted_trees", "category_rate"):
-        run = ml.cross_validation_run(spark, data_dir, name)
-        metrics_row = ml.cv_metrics(run["oof"], name)
-        scores = run["test"].select(F.lit(name).alias("model"), LINE, F.col("score").alias("target"))
-        out = metrics_row if out is None else out.unionByName(metrics_row)
-        tagged = scores if tagged is None else tagged.unionByName(scores)
+    runs = {name: ml.cross_validation_run(spark, data_dir, name, preset) for name in ("boosted_trees", "category_rate")}
+    tagged = [run["test"].select(F.lit(name).alias("model"), LINE, F.col("score").alias("target")) for name, run in runs.items()]
     key = work_path(spark, "runs", ml.input_fingerprint(data_dir), "comparison_scores")
-    write_new(spark, key, lambda attempt: tagged.write.parquet(f"{attempt}/scores"))
-    return out
+    write_new(spark, key, lambda attempt: tagged[0].unionByName(tagged[1]).write.parquet(f"{attempt}/scores"))
+    rows = [ml.cv_metrics(run["oof"], name) for name, run in runs.items()]
+    return rows[0].unionByName(rows[1])
 
 
-def final_model_fit_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_fit_and_save(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Fit encoders and boosted trees (final preset) on all labelled months, save, score the next month."""
-    model, _ = ml.final_model(spark, data_dir)
+    model, _ = ml.final_model(spark, data_dir, preset)
     rows = ml.month_rows(ml.feature_store(spark, data_dir), ml.SCORE_MONTH)
     return ml.write_month_scores(spark, data_dir, ml.score_rows(model, rows), "final", ml.SCORE_MONTH)
 
 
-def month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH) -> DataFrame:
+def month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Score one month of the feature table with the saved model and write that month's score file."""
-    model, _ = ml.final_model(spark, data_dir)
+    model, _ = ml.final_model(spark, data_dir, preset)
     rows = ml.month_rows(ml.feature_store(spark, data_dir), month)
     return ml.write_month_scores(spark, data_dir, ml.score_rows(model, rows), "monthly", month)
 
 
-def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every feature row from the model in memory and from a saved copy loaded in a new session."""
-    model, _ = ml.final_model(spark, data_dir)
-    rows = ml._with_row_id(ml.feature_store(spark, data_dir).drop(ml.LABEL))
+def month_scoring_any_month(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """Every labelled month scored with the saved model, labels alongside; one score file per month."""
+    model, _ = ml.final_model(spark, data_dir, preset)
+    features, out = ml.feature_store(spark, data_dir), None
+    for month in ml.TRAIN_MONTHS:
+        scored = cut_lineage(ml.labelled_scores(model, ml.month_rows(features, month), LINE, PERIOD))
+        ml.write_month_scores(spark, data_dir, scored.select(LINE, F.col("score").alias("target")), "labelled", month)
+        out = scored if out is None else out.unionByName(scored)
+    return out.select(LINE, PERIOD, F.col(ml.LABEL).cast("int").alias(ml.LABEL), "score")
+
+
+def training_run_for_months(
+    spark: SparkSession, data_dir: str, months: Sequence[int] = (202201, 202202, 202203), month: int = ml.SCORE_MONTH,
+    model_path: str | None = None, preset: BoostedPreset = FINAL_PRESET,
+) -> DataFrame:
+    """Train on chosen months, save the model at ``model_path`` (a new path) and score a chosen month as CSV.
+
+    Without a path the model goes below the working folder.
+    """
+    features = ml.feature_store(spark, data_dir)
+    path = model_path or work_path(spark, "models", uuid.uuid4().hex)
+    save_model(ml.fit_model(features, preset, months), path)
+    scores = ml.score_rows(load_model(path), ml.month_rows(features, month))
+    return ml.write_month_scores(spark, data_dir, scores, f"trained-{'-'.join(map(str, months))}", month)
 
-    def roundtrip(base: str) -> None:
-        rows.write.parquet(f"{base}/rows")
-        save_model(model, f"{base}/model")
-        other = spark.newSession()
-        reloaded = load_model(f"{base}/model")
-        after = reloaded.transform(other.read.parquet(f"{base}/rows"))
-        after.select("_row", F.col("score").alias("score_after")).write.parquet(f"{base}/after")
 
-    base = write_new(spark, work_path(spark, "runs", ml.input_fingerprint(data_dir), "roundtrip"), roundtrip)
-    before = model.transform(rows).select("_row", LINE, PERIOD, F.col("score").alias("score_before"))
-    return before.join(spark.read.parquet(f"{base}/after"), on="_row").drop("_row")
+def model_save_load_roundtrip(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """Scores of every feature row from the fitted model in memory and from a saved copy loaded in a new session."""
+    features = ml.feature_store(spark, data_dir)
+    model = ml.fit_model(features, preset)
+    path = work_path(spark, "models", uuid.uuid4().hex)
+    save_model(model, path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
+    was = model.transform(features.drop(ml.LABEL).select("*", F.struct(*[c for c in features.columns if c != ml.LABEL]).alias("_was")))
+    again = loaded.transform(was.select("_was.*", F.col("score").alias("score_before")))
+    return again.select(LINE, PERIOD, "score_before", F.col("score").alias("score_after"))
 
 
-def out_of_time_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_time_auc(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
     """Train on the earlier labelled months and measure AUC on the last labelled month."""
-    return ml.out_of_time(spark, data_dir)
+    return ml.out_of_time(spark, data_dir, preset)
+
+
+def out_of_time_lift(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """Positives reached by each tenth of the last labelled month's rows, ranked by out-of-time score."""
+    return ml.lift(ml.out_of_time_scores(spark, data_dir, preset))
+
+
+def model_input_importance(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """Splits on each model input and its share of the loss reduction, from the saved model."""
+    model, _ = ml.final_model(spark, data_dir, preset)
+    return spark.createDataFrame(ml.input_importance(model), "input_name string, splits bigint, importance double")
 
 
-def boosted_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trees of the final boosted-tree model: index, weight, node count and depth."""
-    model, _ = ml.final_model(spark, data_dir)
-    return spark.createDataFrame(
-        ml.tree_summary(model), "tree int, weight double, nodes int, depth int"
-    ).withColumn("preset", F.lit(ml.FINAL_PRESET.name))
+def boosted_tree_fit(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINAL_PRESET) -> DataFrame:
+    """The trees fitted with a preset on all labelled months: index, leaves and loss reduction."""
+    model, _ = ml.final_model(spark, data_dir, preset)
+    rows = [(preset.name, *tree) for tree in ml.tree_summary(model)]
+    return spark.createDataFrame(rows, "preset string, tree int, leaves int, loss_reduction double")

@@ -23,6 +23,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def file_marks(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every file at or below ``path``; only the path if nothing is there."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return [path]
+    files, marks = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        marks.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(marks)
+
+
 def newest_complete(spark: SparkSession, key: str) -> str | None:
     """The newest attempt folder under ``key`` whose completion marker exists, if any."""
     fs, pattern = _fs(spark, f"{key.rstrip('/')}/attempt-*/{MARKER}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthwise.functions import token_count
+from monthwise.operators.learners import FINAL_PRESET, BoostedPreset
 from monthwise.operators.rows import traffic_row_features
 from monthwise.plans import modeling as ml
 from monthwise.session import work_path
@@ -80,22 +81,15 @@ ROAMING_SCHEMA = StructType.fromJson({
 })
 
 
-def streaming_roaming_month_summary(
-    spark: SparkSession, data_dir: str, late_tolerance: str | None = None
-) -> DataFrame:
+def streaming_roaming_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running roaming totals per line and booked month; a re-delivered record id counts once.
 
-    By default every record id seen is kept in the state store, so no record is ever dropped however
-    late it arrives (use the RocksDB state store provider at scale). With ``late_tolerance`` (an
-    event-time delay such as "45 days") the id state is bounded instead, at the price of dropping
-    records that arrive later than that behind the newest event.
+    Every record id seen is kept in the state store, so no record is ever dropped however late it arrives;
+    use the RocksDB state store provider at scale.
     """
     out, checkpoint = _paths(spark, data_dir, "roaming_month_summary")
     records = _stream(spark, data_dir, "roaming")
-    if late_tolerance:
-        unique = records.withWatermark("fec_evento", late_tolerance).dropDuplicatesWithinWatermark(["id_registro"])
-    else:
-        unique = records.dropDuplicates(["id_registro"])
+    unique = records.dropDuplicates(["id_registro"])
     totals = unique.groupBy(LINE, "periodo").agg(
         F.count("gigas").alias("roaming_count_m1"),
         F.sum("gigas").alias("gigas_total_m1"),
@@ -155,9 +149,11 @@ def streaming_spine_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(spark, out, keys, schema)
 
 
-def streaming_month_scoring(spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH) -> DataFrame:
+def streaming_month_scoring(
+    spark: SparkSession, data_dir: str, month: int = ml.SCORE_MONTH, preset: BoostedPreset = FINAL_PRESET
+) -> DataFrame:
     """Feature rows of a month scored as they arrive with the saved model; scores appended."""
-    model, model_path = ml.final_model(spark, data_dir)
+    model, model_path = ml.final_model(spark, data_dir, preset)
     features = ml.feature_store(spark, data_dir)
     source = ml.feature_store_path(spark, data_dir)
     schema = features.drop(PERIOD).schema

@@ -3,11 +3,13 @@
 import dataclasses
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from monthwise.operators.learners import CV_PRESET, CategoryRateClassifier, boosted_pipeline, cross_validate
+from monthwise.operators import boosting
+from monthwise.operators.learners import CV_PRESET, CategoryRateClassifier, boosted_pipeline, fold_models, out_of_fold
 from monthwise.plans import modeling as ml
 
 SMALL = dataclasses.replace(CV_PRESET, max_iter=8, min_instances_per_node=20, max_bins=64)
@@ -20,18 +22,15 @@ def folded(spark, sf001):
 
 def test_out_of_fold_scores_cover_every_row_once(spark, folded):
     categorical, numeric = ml.model_columns(folded.drop("fold", "_row"))
-    cv = cross_validate(
-        folded, lambda: boosted_pipeline(categorical, numeric, SMALL), "fold", 5, keep=["_row"], parallelism=5
-    )
-    oof = cv.oof.collect()
+    models = fold_models(folded, lambda: boosted_pipeline(categorical, numeric, SMALL))
+    oof = out_of_fold(folded, models, ["_row"]).collect()
     assert len(oof) == folded.count() == len({r["_row"] for r in oof})
     assert all(0.0 <= r["score"] <= 1.0 for r in oof)
 
 
 def test_category_rate_learner_is_exact(spark, folded):
     model = CategoryRateClassifier(inputCol="plan_tarifa", labelCol="target", outputCol="score")
-    cv = cross_validate(folded, lambda: model, "fold", 5, keep=["_row", "plan_tarifa", "target"])
-    got = {r["_row"]: r for r in cv.oof.collect()}
+    got = {r["_row"]: r for r in out_of_fold(folded, fold_models(folded, lambda: model), ["_row"]).collect()}
     rows = folded.select("_row", "fold", "plan_tarifa", "target").collect()
     sums, counts = defaultdict(float), defaultdict(int)
     for r in rows:
@@ -68,3 +67,27 @@ def test_unseen_categories_score_without_error(spark, folded):
     odd = folded.limit(5).drop("target").withColumn("plan_tarifa", F.lit("NEVER SEEN")).withColumn("modelo", F.lit(None))
     scores = [r["score"] for r in model.transform(odd).select("score").collect()]
     assert len(scores) == 5 and all(0.0 <= s <= 1.0 for s in scores)
+
+
+def test_trees_match_a_plain_search_for_the_best_split():
+    rng = np.random.default_rng(3)
+    rows = np.round(rng.normal(size=(200, 4)), 1)
+    labels = (rows[:, 1] + rng.normal(size=200) * 0.3 > 0.2).astype(int)
+    settings = {"trees": 1, "rate": 1.0, "depth": 1, "leaf_rows": 20, "bins": 500, "feature_share": 1.0, "l1": 2.0, "l2": 3.0, "seed": 1}
+    slope, curve = labels.mean() - labels, np.full(200, labels.mean() * (1 - labels.mean()))
+    worth = lambda side: max(abs(slope[side].sum()) - 2, 0) ** 2 / (curve[side].sum() + 3)
+    best = max(
+        (worth(rows[:, f] <= at) + worth(rows[:, f] > at), f)
+        for f in range(4) for at in np.unique(rows[:, f]) if 20 <= (rows[:, f] <= at).sum() <= 180
+    )
+    tree = boosting.train(rows, labels, settings)["trees"][0]
+    assert tree[0][0] == best[1] and tree[0][4] == pytest.approx(best[0] - worth(slice(None)))
+    shuffled = rng.permutation(200)
+    assert boosting.train(rows[shuffled], labels[shuffled], settings)["trees"][0] == tree
+
+
+def test_large_training_sets_are_sampled_within_labels(spark):
+    rows = spark.range(3000).selectExpr("id * 1.0 AS x", "IF(id % 4 = 0, 1, 0) AS target")
+    settings = {"trees": 2, "rate": 0.1, "depth": 1, "leaf_rows": 5, "bins": 50, "feature_share": 1.0, "l1": 0.0, "l2": 0.0, "seed": 1}
+    model = boosting.BoostedTrees(inputCols=["x"], settings=settings, maxRows=400).fit(rows)
+    assert model.training_rows() == 400

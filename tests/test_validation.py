@@ -69,7 +69,7 @@ def test_stratified_folds_balanced_and_stable(spark):
 def test_stratified_folds_many_buckets(spark):
     rng = random.Random(1)
     rows = [(i, int(rng.random() < 0.3)) for i in range(2000)]
-    out = stratified_folds(spark.createDataFrame(rows, "id int, label int"), "label", buckets=64)
+    out = stratified_folds(spark.createDataFrame(rows, "id int, label int"), "label", bucket_bits=6)
     counts = out.groupBy("label", "fold").count().collect()
     for y in (0, 1):
         sizes = [r["count"] for r in counts if r["label"] == y]
@@ -105,9 +105,47 @@ def test_split_candidates_rank_error(spark):
         assert below >= r["k"] * n / 967 - 0.005 * n
 
 
-def test_ensemble_mean_of_fold_scores(spark):
-    from monthwise.operators.learners import ensemble_mean
+def test_ensemble_is_the_mean_of_all_models(spark):
+    from pyspark.ml import Transformer
 
-    df = spark.createDataFrame([(7, "L1", 0.2), (7, "L1", 0.4), (7, "L1", 0.9), (8, "L2", 0.3)], "_row long, line string, score double")
-    got = {r["_row"]: r["score"] for r in ensemble_mean(df, "_row", ["line"]).collect()}
-    assert got[7] == pytest.approx(0.5) and got[8] == pytest.approx(0.3)
+    from monthwise.operators.learners import ensemble_scores
+
+    class Scaled(Transformer):
+        """Scores ``x`` times a factor and spoils ``x``, as encoders do with their inputs."""
+
+        def __init__(self, factor):
+            super().__init__()
+            self.factor = factor
+
+        def _transform(self, dataset):
+            return dataset.withColumn("score", dataset["x"] * self.factor).withColumn("x", dataset["x"] * 0)
+
+    df = spark.createDataFrame([(1, "L1", 0.2), (2, "L1", 0.2), (3, "L2", 0.4)], "id int, line string, x double")
+    got = ensemble_scores(df, [Scaled(1.0), Scaled(2.0), Scaled(3.0)], ["line"], "id").collect()
+    assert sorted((r["line"], round(r["score"], 9)) for r in got) == [("L1", 0.4), ("L1", 0.4), ("L2", 0.8)]
+
+
+def test_folds_do_not_follow_partitioning_or_buckets(spark, sf0001):
+    from monthwise.plans import features, modeling
+    from monthwise.sources.tables import raw_tables
+
+    def folds(tables, **more):
+        train = modeling.training_rows(features.feature_table(tables))
+        rows = stratified_folds(train, "target", seed=199, keys=modeling.ROW_COLUMNS, **more)
+        return sorted(map(str, rows.select("nro_telefono_hash", "numperiodo", "modelo", "vchpenalidad", "fold").collect()))
+
+    tables = raw_tables(spark, sf0001)
+    expected = folds(tables)
+    assert folds({name: t.repartition(5) for name, t in tables.items()}) == expected
+    assert folds(tables, bucket_bits=3) == expected
+
+
+def test_fold_summary_uses_the_assigned_folds(spark, sf0001):
+    from monthwise.operators import metrics
+    from monthwise.plans import modeling, queries
+    from monthwise.sources.tables import raw_tables
+
+    assigned = queries.stratified_fold_assignment(spark, sf0001)
+    scored = modeling.penalty_score(assigned, raw_tables(spark, sf0001)["adenda"])
+    expected = metrics.fold_summary(scored, "score", "target", "fold").first()
+    assert queries.fold_validation_summary(spark, sf0001).first() == expected
