@@ -110,7 +110,8 @@ def training_rows(docs: DataFrame) -> DataFrame:
     notices use. Each template gives ``VARIANTS`` paragraphs, in which about one word in eight is missing.
     """
     spark = docs.sparkSession
-    picked = docs.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "text").limit(SAMPLE)
+    chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct()
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     plain = cut_lineage(
         paragraphs(picked).where(~F.col("line").rlike(NOTICE)).select(F.lit(NONE).alias("class"), "words", F.xxhash64("doc_id", "paragraph").alias("id"))
     )
