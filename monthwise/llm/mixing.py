@@ -19,10 +19,12 @@ TEMPERATURE = 0.9
 TOLERANCE = 1e-3
 ROUNDS = 40
 SWEEPS = 5
+#: Up to this many cells are sent to every task; more are joined by a shuffle.
+BROADCAST_CELLS = 10_000
 #: What tells the topics of web prose apart, first match first; everything else is "prose".
 TOPICS = {
     "licensing": r"(?i)\b(licen[cs]ed?|copyright)\b",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|(?i)\b(phone|tel|call)\b",
+    "contact": r"[\w.+-]@[\w-]+\.\w|(?i)\b(phone|tel|call)\b",
     "listing": r"\S \| \S+ \| ",
 }
 
@@ -35,7 +37,7 @@ def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
 def _described(row: str = "") -> list[Column]:
     """Expressions for id, cell and token count of a document whose columns start with ``row``."""
     text = F.coalesce(f"{row}text", F.lit(""))
-    words = F.regexp_count(text, F.lit("[^ \\t-\\r]+")).cast("bigint")
+    words = F.size(F.array_remove(F.split(text, "[ \\t-\\r]+"), "")).cast("bigint")
     return [
         F.col(f"{row}doc_id").cast("bigint").alias("doc_id"), F.col(f"{row}source").cast("string").alias("source"),
         F.col(f"{row}lang").cast("string").alias("lang"), topic_of(text).alias("topic"), F.greatest(words, F.lit(1)).alias("tokens"),
@@ -104,11 +106,11 @@ def rates(rows: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     )
 
 
-def _same_cell() -> Column:
-    first, *rest = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
-    for one in rest:
-        first = first & one
-    return first
+def _with_rates(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with the probability of their cell; few cells are broadcast, so that texts need no shuffle."""
+    cells = cut_lineage(cells)
+    same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
+    return rows.join(F.broadcast(cells) if cells.count() <= BROADCAST_CELLS else cells, same)
 
 
 def _drawn(seed: int) -> Column:
@@ -125,7 +127,7 @@ def mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     texts count as one token.
     """
     rows = cut_lineage(described(docs))
-    return rows.join(rates(rows, targets), _same_cell()).select(
+    return _with_rates(rows, rates(rows, targets)).select(
         "doc_id", *DIMENSIONS, "tokens", "probability", _drawn(seed).alias("sampled")
     )
 
@@ -134,4 +136,4 @@ def sample(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     """The sampled rows of ``docs`` with all their columns, whatever these are called."""
     cells = rates(cut_lineage(described(docs)), targets)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("d")).select("d", *_described("d."))
-    return rows.join(cells, _same_cell()).where(_drawn(seed)).select(*[F.col(f"d.`{c}`") for c in docs.columns])
+    return _with_rates(rows, cells).where(_drawn(seed)).select(*[F.col(f"d.`{c}`") for c in docs.columns])
