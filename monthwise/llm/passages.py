@@ -2,8 +2,11 @@
 
 Under one hash function, all stretches of a text whose smallest shingle hash is the same shingle form a
 compact window: the node of that shingle in the Cartesian tree of the hashes. A text has about two windows
-per minimum length, however many stretches they stand for. Documents that share a passage have windows with
-the same smallest hash under most functions; such pairs are compared shingle by shingle.
+per minimum length, however many stretches they stand for. A window's key joins its smallest hash with what
+lies half a minimum length away, on whichever sides belong to the window; one of them is in every shared passage,
+and phrases that are merely common rarely agree on both. Under the first function the key covers everything up to that
+place, so that equal texts meet even where a shorter, edited version exists; under the others it takes the hash at
+that place alone, which tolerates edits. Documents with an equal key are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from monthwise.session import cut_lineage
 SHINGLE = 5
 MIN_WORDS = 50
 HASHES = 4
-ENOUGH = 2
 SIMILARITY = 0.8
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -112,12 +114,15 @@ def _windows(width: int, hashes: int):
                 mixed = (joined ^ np.uint64(0x51ED27 * (j + 1))) * (MIX ^ np.uint64(0x10F4A << j))
                 mixed = (mixed ^ (mixed >> np.uint64(32))) | np.uint64(1)
                 mixed[ends] = 0
-                at = compact_windows(mixed, width)[:, 1]
-                doc = np.searchsorted(starts, at, side="right") - 1
-                spot = np.array(sizes, np.int64)[doc] << 32 | (at - starts[doc])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((mixed[at] * MIX + np.uint64(j)).view(np.int64)), pa.array(ids[doc]), pa.array(spot)], ["key", "doc_id", "spot"]
-                )
+                left, place, right = compact_windows(mixed, width).T
+                upto = np.cumsum(mixed)
+                for step in (width // 2, -(width // 2)):
+                    at = place[(place + step >= left) & (place + step <= right)]
+                    doc = np.searchsorted(starts, at, side="right") - 1
+                    spot = np.array(sizes, np.int64)[doc] << 32 | (at - starts[doc])
+                    between = mixed[at + step] if j else upto[at + step] - upto[at]
+                    key = (mixed[at] * MIX + np.uint64(j)) ^ between
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[doc]), pa.array(spot)], ["key", "doc_id", "spot"])
 
     return run
 
@@ -167,11 +172,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are parted by ASCII white space and
     compared without the case of ASCII letters. Returns one row per passage and source: ``doc_id``, ``first_word``,
-    ``last_word`` (from 0, both included), ``source_doc_id``, ``source_first_word`` and ``source_last_word``. The source is
-    the shortest document with the passage, then the one with the smallest id, so one copy of every
-    passage is never named in ``doc_id``. Rows without an id or a text, short texts and passages that only
-    repeat within one document give no rows. Every document of a large group is compared with its source
-    only, never with all others.
+    ``last_word`` (from 0, both included), ``source_doc_id``, ``source_first_word`` and ``source_last_word``. A source is
+    shorter than the document, or as long with a smaller id, so one copy of every passage is never named in
+    ``doc_id``; a passage can have several sources. Rows without an id or a text, short texts and passages that only
+    repeat within one document give no rows. A document of a large group is compared with the
+    sources of its keys only, never with all others.
     """
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -181,8 +186,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     pairs = (
         windows.join(sources, "key").where("doc_id <> source.doc_id")
         .groupBy("doc_id", F.col("source.doc_id").alias("source"))
-        .agg(F.collect_set(at - F.col("source.at")).alias("shifts"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= ENOUGH).drop("n")
+        .agg(F.collect_set(at - F.col("source.at")).alias("shifts"))
     )
     # The shorter text of each pair travels to the longer one; both joins read the same shuffled texts.
     with_source = pairs.join(texts.alias("s"), F.col("source") == F.col("s.doc_id")).select(

@@ -26,6 +26,7 @@ def test_shared_passages_are_found_and_cut(spark):
     texts += [f"{prose(24, 33)} {' '.join(other)} {prose(25, 44)}", f"{changed} {prose(26, 66)}", f"{prose(27, 60)} {' '.join(shared.split()[:40])}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {(r.doc_id, r.source_doc_id): (r.first_word, r.last_word) for r in p.repeated_passages(docs).collect()}
+    assert found.pop((8, 10), (70, 129)) == (70, 129)  # 10 holds the passage too and may be named as a second source
     assert found == {(8, 9): (70, 129), (10, 9): (90, 149), (11, 12): (33, 87)} or found == {(8, 9): (70, 129), (10, 9): (90, 149), (12, 11): (0, 54)}
     left = {r.doc_id: r.text for r in p.without_repeats(docs).collect()}
     assert left[8] == f"{prose(20, 70)} {prose(21, 80)}" and left[10] == f"{prose(23, 90)}\n"
@@ -38,6 +39,18 @@ def test_copies_leave_one(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 99]
 
 
+def test_edited_shorter_version_does_not_hide_equal_texts(spark):
+    rows = []
+    for group in range(0, 60, 3):
+        words = prose(100 + group, 61).split()
+        edited = [f"edit{i}" if i in (20, 40) else word for i, word in enumerate(words[:-1])]
+        rows += [(group, " ".join(edited)), (group + 1, " ".join(words)), (group + 2, " ".join(words))]
+    covered = {doc: set() for doc, _ in rows}
+    for r in p.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect():
+        covered[r.doc_id].update(range(r.first_word, r.last_word + 1))
+    assert [doc for doc, _ in rows if doc % 3 == 2 and len(covered[doc]) < 61] == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert p.repeated_passages(docs).count() == 0
