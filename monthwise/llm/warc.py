@@ -25,6 +25,7 @@ from monthwise.llm.batches import slices
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = 0xFD2FB528
 DICTIONARY_BYTES = 64 << 10
+SEGMENT = 1024
 SAMPLE_BYTES = 4 << 20
 ARCHIVE_BYTES = 256 << 20
 CHUNK = 1 << 20
@@ -54,7 +55,7 @@ def record(name: str, url: str | None, payload: bytes, refers_to: str | None) ->
 def dictionary(samples: list[bytes]) -> bytes:
     """Dictionary trained on the samples; empty when they are too few or too small to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) > 7 else b""
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT, d=8).as_bytes() if len(samples) > 7 else b""
     except zstandard.ZstdError:
         return b""
 
