@@ -180,7 +180,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     """
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA)
+    # Dealt by key once: the choice of sources and the join with them read the same shuffle.
+    windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA).where("key IS NOT NULL AND doc_id IS NOT NULL").repartition("key")
     size, at = F.shiftright("spot", 32), F.col("spot").bitwiseAND(F.lit((1 << 32) - 1))
     sources = windows.groupBy("key").agg(F.min(F.struct(size.alias("size"), "doc_id", at.alias("at"))).alias("source"))
     pairs = (
