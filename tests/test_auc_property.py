@@ -29,4 +29,5 @@ def test_exact_auc_matches_pairs(spark, rows):
 def test_command_line_lists_every_job():
     jobs = named_jobs()
     assert {"feature_table_build", "model_cross_validation", "streaming_spine_upsert"} <= set(jobs)
-    assert len(jobs) == 50
+    assert {"training_run_for_months", "month_scoring_any_month", "out_of_time_lift", "model_input_importance"} <= set(jobs)
+    assert len(jobs) == 54

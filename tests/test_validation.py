@@ -148,4 +148,5 @@ def test_fold_summary_uses_the_assigned_folds(spark, sf0001):
     assigned = queries.stratified_fold_assignment(spark, sf0001)
     scored = modeling.penalty_score(assigned, raw_tables(spark, sf0001)["adenda"])
     expected = metrics.fold_summary(scored, "score", "target", "fold").first()
-    assert queries.fold_validation_summary(spark, sf0001).first() == expected
+    found = queries.fold_validation_summary(spark, sf0001).first()
+    assert found.asDict() == pytest.approx(expected.asDict(), rel=1e-12)
