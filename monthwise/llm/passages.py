@@ -1,12 +1,11 @@
-"""Near-duplicate passages found through compact windows of min-hashes.
-
-Under one hash function, all stretches of a text whose smallest shingle hash is the same shingle form a
-compact window: the node of that shingle in the Cartesian tree of the hashes. A text has about two windows
-per minimum length, however many stretches they stand for. A window's key joins its smallest hash with what
-lies half a minimum length away, on whichever sides belong to the window; one of them is in every shared passage,
-and phrases that are merely common rarely agree on both. Under the first function the key covers everything up to that
-place, so that equal texts meet even where a shorter, edited version exists; under the others it takes the hash at
-that place alone, which tolerates edits. Documents with an equal key are compared shingle by shingle.
+"""Near-duplicate passages found through min-hashes of windows.
+
+Two kinds of keys bring documents together. For equal passages, all stretches of a text whose smallest shingle hash is
+the same shingle form a compact window: the node of that shingle in the Cartesian tree of the hashes. A key covers
+everything from there to half a minimum length away. For edited passages, a key holds the smallest hashes of a
+stretch under two functions, wherever in it they lie, so that replaced, inserted and deleted words leave most keys alone.
+
+A key's documents are compared with the shortest of them. Documents are aligned on all the shingles that they share.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,8 +29,9 @@ MIN_WORDS = 50
 HASHES = 4
 SIMILARITY = 0.8
 CACHED_WORDS = 500_000
+NONE = np.iinfo(np.int64).min
 MIX = np.uint64(0x9E3779B97F4A7C15)
-WINDOW_SCHEMA = "key bigint, doc_id bigint, spot bigint"
+WINDOW_SCHEMA = "key bigint, third bigint, fourth bigint, doc_id bigint, size int"
 
 
 class WordHashes(dict):
@@ -98,6 +98,42 @@ def compact_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return rows[rows[:, 2] - rows[:, 0] + 1 >= width]
 
 
+def _mixed(hashes: np.ndarray, ends: np.ndarray, j: int) -> np.ndarray:
+    """The hashes under function ``j``, with zeros at the ends of texts."""
+    mixed = (hashes ^ np.uint64(0x51ED27 * (j + 1))) * (MIX ^ np.uint64(0x10F4A << j))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) | np.uint64(1)
+    mixed[ends] = 0
+    return mixed
+
+
+def equal_keys(mixed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that equal stretches of ``width`` hashes share, and their places."""
+    left, place, right = compact_windows(mixed, width).T
+    upto = np.cumsum(mixed)
+    keys, places = [], []
+    for step in (width // 2, -(width // 2)):
+        at = place[(place + step >= left) & (place + step <= right)]
+        keys.append((mixed[at] * MIX) ^ (upto[at + step] - upto[at]))
+        places.append(at)
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def similar_keys(mixed: list[np.ndarray], least: list[np.ndarray], width: int) -> tuple[np.ndarray, ...]:
+    """Keys that most similar stretches of ``width`` hashes share, their places, and two more hashes of each.
+
+    ``mixed`` holds the hashes under the two functions of the key, ``least`` the smallest of every stretch under these and
+    two more. The further hashes are those of the stretch around the middle of the key's two shingles.
+    """
+    first, second = least[0], least[1]
+    starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+    ends = np.r_[starts[1:], len(first)] - 1
+    inside = first[starts] > 0
+    starts, ends = starts[inside], ends[inside]
+    middle = sum(np.lib.stride_tricks.sliding_window_view(x, width)[starts].argmin(axis=1) for x in mixed) // 2
+    at = np.clip(starts + middle - width // 2, starts, ends)
+    return first[at] * MIX ^ second[at], at, least[2][at], least[3][at]
+
+
 def _windows(width: int, hashes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -108,59 +144,94 @@ def _windows(width: int, hashes: int):
                 pieces += [found, np.zeros(1, np.uint64)]
                 sizes.append(len(found) + 1)
             joined, starts = np.concatenate(pieces), np.cumsum([0, *sizes])
-            ends = starts[1:] - 1
-            ids = part.column("doc_id").to_numpy()
-            for j in range(hashes):
-                mixed = (joined ^ np.uint64(0x51ED27 * (j + 1))) * (MIX ^ np.uint64(0x10F4A << j))
-                mixed = (mixed ^ (mixed >> np.uint64(32))) | np.uint64(1)
-                mixed[ends] = 0
-                left, place, right = compact_windows(mixed, width).T
-                upto = np.cumsum(mixed)
-                for step in (width // 2, -(width // 2)):
-                    at = place[(place + step >= left) & (place + step <= right)]
-                    doc = np.searchsorted(starts, at, side="right") - 1
-                    spot = np.array(sizes, np.int64)[doc] << 32 | (at - starts[doc])
-                    between = mixed[at + step] if j else upto[at + step] - upto[at]
-                    key = (mixed[at] * MIX + np.uint64(j)) ^ between
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[doc]), pa.array(spot)], ["key", "doc_id", "spot"])
+            if len(joined) < width:
+                continue
+            ids, lengths = part.column("doc_id").to_numpy(), np.array(sizes, np.int32)
+            key, at = equal_keys(_mixed(joined, starts[1:] - 1, 0), width)
+            found = [(key, at, np.zeros_like(key), np.zeros_like(key))]
+            mixed = [_mixed(joined, starts[1:] - 1, j) for j in range(1, max(4, 2 * hashes - 2) + 1)] if hashes > 1 else []
+            least = [_sliding(x, width, np.minimum, np.iinfo(np.uint64).max) for x in mixed]
+            for j in range(0, 2 * hashes - 2, 2):
+                key, *rest = similar_keys(mixed[j : j + 2], [least[(j + i) % len(least)] for i in range(4)], width)
+                found.append((key + np.uint64(j + 1), *rest))
+            for key, at, third, fourth in found:
+                doc = np.searchsorted(starts, at, side="right") - 1
+                columns = [*(pa.array(x.view(np.int64)) for x in (key, third, fourth)), pa.array(ids[doc]), pa.array(lengths[doc])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "third", "fourth", "doc_id", "size"])
 
     return run
 
 
-def matched_spans(a: np.ndarray, b: np.ndarray, shifts: list[int], width: int, similarity: float) -> list[tuple[int, int, int, int]]:
-    """Stretches of shingles in ``a`` that are nearly equal to ``b`` when moved by one of ``shifts``.
+def _aligned(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """For every shingle of ``a``, how far it lies behind its equal in ``b``; the lowest integer where it has none.
 
-    Returns (start, end, start in b, end in b), ends included. Stretches have at least ``width`` shingles; as
-    many of them agree as a Jaccard similarity of ``similarity`` between two stretches of that length needs.
+    Where several places of ``b`` fit, the shift under which most shingles agree wins. Nothing is aligned when fewer
+    than ``least`` shingles are shared.
     """
-    shift_of = np.full(len(a), np.iinfo(np.int64).min)
-    for shift in shifts:
+    shift_of = np.full(len(a), NONE)
+    if not len(a) or not len(b):
+        return shift_of
+    order = np.argsort(b, kind="stable")
+    first = order[np.searchsorted(b, a, sorter=order).clip(max=len(b) - 1)]
+    shared = np.flatnonzero(b[first] == a)
+    if len(shared) < least:
+        return shift_of
+    shifts = shared - first[shared]
+    by_shift = np.argsort(shifts, kind="stable")
+    values, starts, counts = np.unique(shifts[by_shift], return_index=True, return_counts=True)
+    explained, found = np.zeros(len(a), bool), []
+    for i in np.argsort(-counts, kind="stable").tolist():
+        if explained[shared[by_shift[starts[i] : starts[i] + counts[i]]]].all():
+            continue
+        shift = int(values[i])
         low, high = max(0, shift), min(len(a), len(b) + shift)
         same = np.flatnonzero(a[low:high] == b[low - shift : high - shift]) + low
+        explained[same] = True
+        found.append((len(same), shift, same))
+    for _, shift, same in sorted(found, key=lambda x: x[0]):
         shift_of[same] = shift
-    same = np.flatnonzero(shift_of != np.iinfo(np.int64).min)
+    return shift_of
+
+
+def matched_spans(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """Stretches of shingles in ``a`` that are nearly equal to a stretch of ``b``.
+
+    Returns (start, end, start in b, end in b), ends included. Stretches have at least ``width`` shingles; as
+    many of them agree as a Jaccard similarity of ``similarity`` between two stretches of that length needs.
+    """
+    share = 2 * similarity / (1 + similarity)
+    shift_of = _aligned(a, b, share * width)
+    same = np.flatnonzero(shift_of != NONE)
     if not len(same):
         return []
-    share = 2 * similarity / (1 + similarity)
-    cuts = np.flatnonzero(np.diff(same) > 1)
-    runs = list(zip(same[np.r_[0, cuts + 1]].tolist(), same[np.r_[cuts, len(same) - 1]].tolist(), strict=True))
-    merged: list[list[int]] = []
-    for start, end in runs:
-        merged.append([start, end, end - start + 1])
-        while len(merged) > 1 and merged[-2][2] + merged[-1][2] >= share * (merged[-1][1] - merged[-2][0] + 1):
-            _, last, n = merged.pop()
-            merged[-1] = [merged[-1][0], last, merged[-1][2] + n]
-    return [(s, e, s - int(shift_of[s]), e - int(shift_of[e])) for s, e, _ in merged if e - s + 1 >= width]
+    cuts = np.flatnonzero((np.diff(same) > 1) | (np.diff(shift_of[same]) != 0))
+    starts, ends = same[np.r_[0, cuts + 1]], same[np.r_[cuts, len(same) - 1]]
+    merged: list[tuple[int, int, int, int, int]] = []
+    for run in zip(*(x.tolist() for x in (starts, ends, starts - shift_of[starts], ends - shift_of[ends], ends - starts + 1)), strict=True):
+        merged.append(run)
+        back = 2
+        while back <= min(3, len(merged)):  # a phrase from elsewhere may lie between two parts of a passage
+            (s, _, t, u, n), (_, e, v, w, m) = merged[-back], merged[-1]
+            low, high = min(t, v), max(u, w)
+            if n + m >= share * max(e - s + 1, high - low + 1):
+                merged[-back:] = [(s, e, low, high, n + m)]
+                back = 2
+            else:
+                back += 1
+    return [run[:4] for run in merged if run[1] - run[0] + 1 >= width]
 
 
 def _compared(width: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "first_word", "last_word", "source_doc_id", "source_first_word", "source_last_word"]
+        last, a = None, np.zeros(0, np.uint64)
         for part in slices(batches, "text"):
             rows = []
-            for doc, text, shifts, source, other in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "shifts", "source", "source_text")), strict=True):
-                a, b = shingles(text.lower().split()), shingles(other.lower().split())
-                rows += [(doc, s, e + SHINGLE - 1, source, t, u + SHINGLE - 1) for s, e, t, u in matched_spans(a, b, shifts, width, similarity)]
+            for doc, text, source, other in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "source", "source_text")), strict=True):
+                if text != last:
+                    last, a = text, shingles(text.lower().split())
+                b = a if other == text else shingles(other.lower().split())
+                rows += [(doc, s, e + SHINGLE - 1, source, t, u + SHINGLE - 1) for s, e, t, u in matched_spans(a, b, width, similarity)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)
 
@@ -180,18 +251,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     """
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    # Dealt by key once: the choice of sources and the join with them read the same shuffle.
+    # Dealt by key and sorted once: the closer groups lie within the wider ones.
     windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA).where("key IS NOT NULL AND doc_id IS NOT NULL").repartition("key")
-    size, at = F.shiftright("spot", 32), F.col("spot").bitwiseAND(F.lit((1 << 32) - 1))
-    sources = windows.groupBy("key").agg(F.min(F.struct(size.alias("size"), "doc_id", at.alias("at"))).alias("source"))
+    groups = ["key", "third", "fourth"]
+    for n in (1,):
+        windows = windows.withColumn(f"source{n}", F.min(F.struct("size", "doc_id")).over(Window.partitionBy(*groups[:n])))
     pairs = (
-        windows.join(sources, "key").where("doc_id <> source.doc_id")
-        .groupBy("doc_id", F.col("source.doc_id").alias("source"))
-        .agg(F.collect_set(at - F.col("source.at")).alias("shifts"))
+        windows.select("doc_id", F.explode(F.array_distinct(F.array(*[f"source{n}.doc_id" for n in (1,)]))).alias("source"))
+        .where("doc_id <> source").distinct()
     )
     # The shorter text of each pair travels to the longer one; both joins read the same shuffled texts.
     with_source = pairs.join(texts.alias("s"), F.col("source") == F.col("s.doc_id")).select(
-        pairs["doc_id"], "source", "shifts", F.col("s.text").alias("source_text")
+        pairs["doc_id"], "source", F.col("s.text").alias("source_text")
     )
     return with_source.join(texts, "doc_id").mapInArrow(
         _compared(width, similarity),

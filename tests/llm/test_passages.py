@@ -51,6 +51,26 @@ def test_edited_shorter_version_does_not_hide_equal_texts(spark):
     assert [doc for doc, _ in rows if doc % 3 == 2 and len(covered[doc]) < 61] == []
 
 
+def test_inserted_and_deleted_words_keep_a_passage(spark):
+    rows = []
+    for i in range(40):
+        words = prose(300 + i, 55).split()
+        edited = [*words[:27], "added", *words[27:]] if i % 2 else [*words[:27], *words[28:]]
+        rows += [(2 * i, f"{prose(400 + i, 40)} {' '.join(words)} {prose(500 + i, 50)}"), (2 * i + 1, f"{prose(600 + i, 60)} {' '.join(edited)} {prose(700 + i, 70)}")]
+    found = p.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.doc_id == r.source_doc_id + 1 for r in found)
+    assert len({r.doc_id for r in found}) >= 39
+
+
+def test_alignment_follows_the_text_and_not_its_phrases():
+    line, start, end = (prose(i, n).encode().split() for i, n in ((60, 30), (61, 20), (62, 20)))
+    a = p.shingles([*start, *line, *end])
+    b = p.shingles([*line, *prose(63, 40).encode().split(), *start, *line, *end])
+    assert p.matched_spans(a, b, 46, 0.8) == [(0, 65, 70, 135)]
+    same = p.shingles([b"a", b"b", b"c"] * 5000)
+    assert p.matched_spans(same, same, 46, 0.8) == [(0, len(same) - 1, 0, len(same) - 1)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert p.repeated_passages(docs).count() == 0
