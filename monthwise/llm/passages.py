@@ -5,7 +5,9 @@ the same shingle form a compact window: the node of that shingle in the Cartesia
 everything from there to half a minimum length away. For edited passages, a key holds the smallest hashes of a
 stretch under two functions, wherever in it they lie, so that replaced, inserted and deleted words leave most keys alone.
 
-A key's documents are compared with the shortest of them. Documents are aligned on all the shingles that they share.
+A key's documents are compared with the shortest of them. As that one may share no more than a common phrase,
+they are also compared with the shortest of those that agree under a third function, and under a fourth.
+Documents are aligned on all the shingles that they share.
 """
 
 from __future__ import annotations
@@ -246,18 +248,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     ``last_word`` (from 0, both included), ``source_doc_id``, ``source_first_word`` and ``source_last_word``. A source is
     shorter than the document, or as long with a smaller id, so one copy of every passage is never named in
     ``doc_id``; a passage can have several sources. Rows without an id or a text, short texts and passages that only
-    repeat within one document give no rows. A document of a large group is compared with the
-    sources of its keys only, never with all others.
+    repeat within one document give no rows. A document of a large group is compared with up to three
+    sources for each of its keys, never with all others.
     """
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # Dealt by key and sorted once: the closer groups lie within the wider ones.
     windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA).where("key IS NOT NULL AND doc_id IS NOT NULL").repartition("key")
     groups = ["key", "third", "fourth"]
-    for n in (1,):
+    for n in (3, 2, 1):
         windows = windows.withColumn(f"source{n}", F.min(F.struct("size", "doc_id")).over(Window.partitionBy(*groups[:n])))
     pairs = (
-        windows.select("doc_id", F.explode(F.array_distinct(F.array(*[f"source{n}.doc_id" for n in (1,)]))).alias("source"))
+        windows.select("doc_id", F.explode(F.array_distinct(F.array(*[f"source{n}.doc_id" for n in (1, 2, 3)]))).alias("source"))
         .where("doc_id <> source").distinct()
     )
     # The shorter text of each pair travels to the longer one; both joins read the same shuffled texts.

@@ -62,6 +62,19 @@ def test_inserted_and_deleted_words_keep_a_passage(spark):
     assert len({r.doc_id for r in found}) >= 39
 
 
+def test_shorter_edited_versions_hide_few_passages(spark):
+    def edited(words, places, mark):
+        return " ".join(f"{mark}{i}" if i in places else word for i, word in enumerate(words))
+
+    rows = []
+    for i in range(0, 1000, 10):
+        words = prose(70_000 + i, 60).split()
+        rows += [(i + k, edited(words, {8 + 2 * k, 26 + 3 * k, 44 + 2 * k}, f"v{k}")) for k in range(4)]
+        rows += [(i + 8, f"{' '.join(words)} {prose(80_000 + i, 30)}"), (i + 9, f"{prose(90_000 + i, 45)} {edited(words, {30}, 'x')}")]
+    found = {(r.doc_id, r.source_doc_id) for r in p.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum((i + 9, i + 8) in found for i in range(0, 1000, 10)) >= 70
+
+
 def test_alignment_follows_the_text_and_not_its_phrases():
     line, start, end = (prose(i, n).encode().split() for i, n in ((60, 30), (61, 20), (62, 20)))
     a = p.shingles([*start, *line, *end])
