@@ -28,7 +28,7 @@ CANDIDATES = 60
 ALPHA = 1.2
 BEAM = 12
 SLACK = 0.05
-AUDITED = 200
+AUDITED = 1000
 LEAST_RECALL = 0.98
 
 
@@ -77,6 +77,16 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA
     return graph
 
 
+def all_pairs(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, other row) with a cosine of at least ``least`` by comparing every two rows."""
+    found = []
+    for at in range(0, len(vectors), 1000):
+        q, v = np.nonzero(vectors[at : at + 1000] @ vectors.T >= least)
+        found.append((q + at, v))
+    q, v = (np.concatenate(x) for x in zip(*found, strict=True))
+    return q[q != v], v[q != v]
+
+
 def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, found row) with a cosine of at least ``least``, for every row.
 
@@ -162,7 +172,7 @@ def _dealt(members: DataFrame, middle: np.ndarray, margin: float) -> DataFrame:
     return rows.join(blocks, "cluster").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     ).select(
-        "node", "n", "v", "clusters", "cluster", F.col("own").alias("block"),
+        "node", "n", "v", "clusters", "cluster", "blocks", F.col("own").alias("block"),
         F.concat_ws(".", "cluster", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
     )
 
@@ -185,48 +195,65 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.T
             yield part.column("node").to_numpy(), part, _units(part.column("v")), str(cells[start])
 
 
+def _graph(node: np.ndarray, lists: list[list[int] | None]) -> np.ndarray:
+    """Neighbour lists as rows of the cell; neighbours outside it are left out."""
+    order = np.argsort(node)
+    far = np.full((len(node), max(1, max(len(x or ()) for x in lists))), np.iinfo(np.int64).min)
+    for i, x in enumerate(lists):
+        far[i, : len(x or ())] = x or ()
+    at = np.searchsorted(node[order], far).clip(max=len(node) - 1)
+    graph = np.where(node[order][at] == far, order[at], -1)
+    return graph[:, (graph >= 0).any(axis=0)] if (graph >= 0).any() else graph[:, :1]
+
+
 def _searched(least: float, beam: int):
-    """Per vector, the number of linked vectors first met in the cell, and links that keep groups connected."""
+    """Links of each cell's vectors, and links that keep groups connected. No beam: every two vectors are compared.
+
+    Linked vectors that no other cell can find are counted: ``near`` of them, ``links`` with their copies. The others are
+    listed in ``again`` with their ``copies``, to be counted once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, rows, vectors, cell in _cells(batches):
-            order = np.argsort(node)
-            lists = rows.column("near").to_pylist()
-            width = max(1, max(len(x or ()) for x in lists))
-            far = np.full((len(node), width), np.iinfo(np.int64).min)
-            for i, x in enumerate(lists):
-                far[i, : len(x or ())] = x or ()
-            at = np.searchsorted(node[order], far).clip(max=len(node) - 1)
-            graph = np.where(node[order][at] == far, order[at], -1)
-            graph = graph[:, (graph >= 0).any(axis=0)] if (graph >= 0).any() else graph[:, :1]
-            q, v = range_search(vectors, graph, least, beam)
-            cluster, first, second = map(int, cell.split("."))
-            block = rows.column("block").to_numpy()
-            if first != second:
-                keep = block[q] != block[v]
-                q, v = q[keep], v[keep]
-            own = rows.column("clusters").to_pylist()
-            smaller = [{c for c in x if c < cluster} for x in own]
-            if any(smaller):
-                sets = {}
-                code = np.array([sets.setdefault(frozenset(x), len(sets)) for x in smaller])
-                named = list(sets)
-                apart = np.array([[x.isdisjoint(y) for y in named] for x in named])
-                keep = apart[code[q], code[v]]
-                q, v = q[keep], v[keep]
-            weight = np.bincount(q, rows.column("n").to_numpy()[v], len(node)).astype(np.int64)
-            linked = np.unique(q)
+            q, v = range_search(vectors, _graph(node, rows.column("near").to_pylist()), least, beam) if beam else all_pairs(vectors, least)
             tree = _forest(q, v, len(node))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[node[linked], node[tree[:, 0]]]), pa.array(np.r_[weight[linked], np.zeros(len(tree), np.int64)]), pa.array(np.r_[node[linked], node[tree[:, 1]]])],
-                ["node", "links", "other"],
-            )
+            cluster = int(cell.split(".")[0])
+            block, n = rows.column("block").to_numpy(), rows.column("n").to_numpy()
+            sets: dict[frozenset[int], int] = {}
+            code = np.array([sets.setdefault(frozenset(x) - {cluster}, len(sets)) for x in rows.column("clusters").to_pylist()])
+            met = np.array([[not x.isdisjoint(y) for y in sets] for x in sets])
+            several = met[code[q], code[v]] | ((block[q] == block[v]) & (rows.column("blocks").to_numpy()[q] > 1))
+            once = np.bincount(q[~several], minlength=len(node))
+            weight = np.bincount(q[~several], n[v[~several]], len(node)).astype(np.int64)
+            q, v = q[several], v[several]
+            v = v[np.argsort(q, kind="stable")]
+            ends = np.cumsum(np.r_[0, np.bincount(q, minlength=len(node)), np.zeros(len(tree), np.int64)]).astype(np.int32)
+            none = np.zeros(len(tree), np.int64)
+            columns = [np.r_[node, node[tree[:, 0]]], np.r_[node, node[tree[:, 1]]], np.r_[once, none], np.r_[weight, none]]
+            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (node[v], n[v])]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], ["node", "other", "near", "links", "again", "copies"])
 
     return run
 
 
-def _forest(q: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
-    """For every linked row, a link to the smallest row it can reach."""
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct linked vectors of each vector, and their number with copies, from its rows of all cells."""
+    for table in whole_groups(batches, "node"):
+        node, row = np.unique(table.column("node").to_numpy(), return_inverse=True)
+        again = table.column("again").combine_chunks()
+        owner = np.repeat(row, again.value_lengths().to_numpy())
+        other, copies = again.flatten().to_numpy(), table.column("copies").combine_chunks().flatten().to_numpy()
+        order = np.lexsort((other, owner))
+        owner, other, copies = owner[order], other[order], copies[order]
+        new = np.r_[True, (owner[1:] != owner[:-1]) | (other[1:] != other[:-1])][: len(owner)]
+        near = np.bincount(row, table.column("near").to_numpy(), len(node)) + np.bincount(owner[new], minlength=len(node))
+        links = np.bincount(row, table.column("links").to_numpy(), len(node)) + np.bincount(owner[new], copies[new], len(node))
+        some = near > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[some].astype(np.int64)) for x in (node, near, links)], ["node", "near", "links"])
+
+
+def _labels(q: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
+    """The smallest row that each row can reach over links."""
     label = np.arange(n)
     while True:
         moved = label.copy()
@@ -234,33 +261,50 @@ def _forest(q: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
         np.minimum.at(moved, v, label[q])
         moved = moved[moved]
         if (moved == label).all():
-            rows = np.flatnonzero(label != np.arange(n))
-            return np.stack([rows, label[rows]], axis=1)
+            return label
         label = moved
 
 
-def _found(members: DataFrame, middle: np.ndarray, least: float, effort: int) -> DataFrame:
-    dealt = cut_lineage(_dealt(members, middle, MARGIN * effort))
-    in_cells = dealt.select("node", "v", "cell", "n").repartition("cell").sortWithinPartitions("cell")
-    near = in_cells.mapInArrow(_adjacency, "node bigint, near bigint").groupBy("node").agg(F.collect_set("near").alias("near"))
-    rows = dealt.join(near, "node", "left").repartition("cell").sortWithinPartitions("cell")
-    return cut_lineage(rows.mapInArrow(_searched(least, BEAM * effort), "node bigint, links bigint, other bigint"))
-
-
-def _exact_links(members: DataFrame, audited: pa.Table, least: float) -> np.ndarray:
-    """Linked vectors of each audited vector by comparison with all rows."""
+def _forest(q: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
+    """For every linked row, a link to the smallest row it can reach."""
+    label = _labels(q, v, n)
+    rows = np.flatnonzero(label != np.arange(n))
+    return np.stack([rows, label[rows]], axis=1)
+
+
+def _found(members: DataFrame, middle: np.ndarray, least: float, effort: int) -> tuple[DataFrame, DataFrame]:
+    """Links that connect the groups, and the totals of each linked vector. Effort 0 compares every two vectors."""
+    dealt = cut_lineage(_dealt(members, middle if effort else middle[:1], MARGIN * effort))
+    rows = dealt
+    if effort:
+        in_cells = dealt.select("node", "v", "cell", "n").repartition("cell").sortWithinPartitions("cell")
+        near = in_cells.mapInArrow(_adjacency, "node bigint, near bigint").groupBy("node").agg(F.collect_set("near").alias("near"))
+        rows = dealt.join(near, "node", "left")
+    found = cut_lineage(rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        _searched(least, BEAM * effort), "node bigint, other bigint, near bigint, links bigint, again array<bigint>, copies array<bigint>"
+    ))
+    counted = found.where("node = other").drop("other").repartition("node").sortWithinPartitions("node")
+    return found.select("node", "other"), cut_lineage(counted.mapInArrow(_totals, "node bigint, near bigint, links bigint"))
+
+
+def _recall(members: DataFrame, by_hash: DataFrame, links: DataFrame, least: float) -> float:
+    """Mean share of its linked vectors that was found for a vector, over samples of all and of linked vectors."""
+    linked = by_hash.join(links.select("node"), "node", "left_semi").orderBy(F.xxhash64("node"), "node").limit(AUDITED)
+    sample = by_hash.limit(AUDITED).unionByName(linked).dropDuplicates(["node"]).join(links.select("node", "near"), "node", "left")
+    audited = sample.select("v", F.coalesce("near", F.lit(0)).alias("near")).toArrow()
     queries = _units(audited.column("v"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(queries), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
-                total += ((queries @ _units(part.column("v")).T) >= least) @ part.column("n").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["i", "links"])
+                total += ((queries @ _units(batch.slice(at, 4096).column("v")).T) >= least).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["i", "near"])
 
-    sums = members.select("v", "n").mapInArrow(run, "i bigint, links bigint").groupBy("i").agg(F.sum("links").alias("links"))
-    return sums.toArrow().sort_by("i").column("links").to_numpy() - audited.column("n").to_numpy()
+    sums = members.select("v").mapInArrow(run, "i bigint, near bigint").groupBy("i").agg(F.sum("near").alias("near"))
+    exact = sums.toArrow().sort_by("i").column("near").to_numpy() - 1
+    some = exact > 0
+    return float(np.minimum(audited.column("near").to_numpy()[some] / exact[some], 1).mean()) if some.any() else 1.0
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -271,8 +315,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     searched for once and count with all their copies. Vectors that are NULL, empty, zero, or hold NULL, NaN or infinite
     numbers have no links, nor do rows with a NULL id. All vectors need the same length, else the job fails.
 
-    A hash-picked sample of vectors is compared with all rows. While less than ``LEAST_RECALL`` of its links
-    were found, the search is repeated with more overlap and a wider beam, at most twice.
+    Hash-picked samples of all and of linked vectors are compared with all rows. While less than ``LEAST_RECALL``
+    of a vector's links were found on average, the search is repeated with more overlap and a wider beam; after two
+    repeats every two vectors are compared.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<float>").alias("v"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
@@ -285,18 +330,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     by_hash = members.orderBy(F.xxhash64("node"), "node")
     if count:
         middle = centres(_units(by_hash.select("v").limit(min(20 * k, 2 * CLUSTERS)).toArrow().column("v")), k)
-        audited = by_hash.limit(AUDITED).toArrow()
-        exact = _exact_links(members, audited, least)
-        for effort in (1, 2, 4):
-            found = _found(members, middle, least, effort)
-            links = found.groupBy("node").agg(F.sum("links").alias("links"))
-            ids = audited.column("node").to_pylist()
-            got = dict(links.where(F.col("node").isin(ids)).toArrow().select(["node", "links"]).to_pandas().itertuples(index=False))
-            if sum(min(got.get(i, 0), e) for i, e in zip(ids, exact.tolist(), strict=True)) >= LEAST_RECALL * exact.sum() - (exact.sum() < 1):
+        for effort in (1, 2, 4, 0):
+            found, links = _found(members, middle, least, effort)
+            if not effort or _recall(members, by_hash, links, least) >= LEAST_RECALL:
                 break
     else:
-        found = members.select("node", F.col("n").alias("links"), F.col("node").alias("other"))
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        found = members.select("node", F.col("node").alias("other"))
+        links = members.select("node", F.col("n").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     known = (
         members.join(links, "node", "left").join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from monthwise.llm import embedding_graph as g
 
@@ -34,6 +35,24 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_exhaustive_search_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(g, "LEAST_RECALL", 2)
+    monkeypatch.setattr(g, "BLOCK", 60)
+    rng = np.random.default_rng(4)
+    vectors = (np.repeat(rng.normal(size=(20, 16)), 10, axis=0) + rng.normal(size=(200, 16)) * 0.2).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in g.near_duplicates(spark.createDataFrame(rows, VECTOR)).collect()}
+    links, group = by_hand(vectors.astype(np.float64))
+    assert [found[i] for i in range(200)] == list(zip(links.tolist(), group.tolist(), strict=True))
+
+
+def test_pairs_in_several_clusters_are_kept():
+    columns = {"node": [3, 5], "n": [1, 4], "v": [[1.0, 0.0], [1.0, 0.1]], "clusters": [[0, 1], [0, 1]], "cluster": [1, 1]}
+    columns |= {"blocks": [1, 1], "block": [0, 0], "cell": ["1.0.0"] * 2, "near": [[5], [3]]}
+    found = pa.Table.from_batches(g._searched(0.95, g.BEAM)(iter([pa.RecordBatch.from_pydict(columns)]))).to_pylist()
+    assert (5, 3) in {(r["node"], r["other"]) for r in found}
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [0.0, 0.0], 0), (4, None, 0), (5, [nan, 1.0], 0), (6, [inf, 1.0], 0), (7, [None, 1.0], 0), (8, [], 0), (9, [0.0, 1.0], None), (None, [1.0, 0.0], 0), (1, [1.0, 0.0], 0)]
