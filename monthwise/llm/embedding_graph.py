@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by range search on robust-pruned neighbour graphs.
 
 Vectors are dealt to overlapping clusters. Each cluster gets a neighbour graph that keeps, of the nearest
-vectors, those not better reached through a kept one; a vector's lists from all its clusters are united.
-Every vector is then searched for from each cluster's medoid, and the search widens as long as it finds
-vectors near enough. Links are checked in double precision, and a sample is held against brute force.
+vectors, those not better reached through a kept one, and bridges between parts that would lie apart; a
+vector's lists from all its clusters are united. Every vector is then searched for from itself and from each
+cluster's medoid, and the search widens as long as it finds vectors near enough. Links are checked in double
+precision, and samples are held against brute force.
 """
 
 from __future__ import annotations
@@ -77,6 +78,23 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA
     return graph
 
 
+def bridged(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges from ``a`` to ``b`` and, until all vectors hang together, each part's nearest way out."""
+    label = _labels(a, b, len(vectors))
+    if not label.any():
+        return a, b
+    low = vectors.astype(np.float32)
+    sims = low @ low.T
+    while label.any():
+        sims[label[:, None] == label] = -2
+        best = sims.argmax(axis=1)
+        order = np.lexsort((-sims[np.arange(len(best)), best], label))
+        out = order[np.unique(label[order], return_index=True)[1]]
+        a, b = np.r_[a, out], np.r_[b, best[out]]
+        label = _labels(a, b, len(vectors))
+    return a, b
+
+
 def all_pairs(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, other row) with a cosine of at least ``least`` by comparing every two rows."""
     found = []
@@ -90,21 +108,23 @@ def all_pairs(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray
 def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, found row) with a cosine of at least ``least``, for every row.
 
-    A beam of the best rows walks from the medoid towards each row; then every found row within ``SLACK``
+    A beam of the best rows starts at each row itself and at the medoid; then every found row within ``SLACK``
     of the limit is expanded in turn until nothing near enough is new.
     """
     n = len(vectors)
     low = vectors.astype(np.float32)
     medoid = int((vectors @ vectors.sum(axis=0)).argmax())
     seen = np.zeros((n, n), bool)
-    seen[:, medoid] = True
+    every = np.arange(n)
+    seen[:, medoid] = seen[every, every] = True
     ids, sims = np.full((n, beam), medoid), np.full((n, beam), -9.0, np.float32)
     sims[:, 0] = low @ low[medoid]
+    ids[:, 1], sims[:, 1] = every, 1
     fresh = np.zeros((n, beam), bool)
-    fresh[:, 0] = True
-    hits = [(np.flatnonzero(sims[:, 0] >= least - SLACK), medoid)]
-    found_q, found_v = [hits[0][0]], [np.full(len(hits[0][0]), medoid)]
-    active = np.arange(n)
+    fresh[:, :2] = True
+    near_medoid = np.flatnonzero((sims[:, 0] >= least - SLACK) & (every != medoid))
+    found_q, found_v = [every, near_medoid], [every, np.full(len(near_medoid), medoid)]
+    active = every
     while len(active):
         best = np.where(fresh[active], sims[active], -9).argmax(axis=1)
         fresh[active, best] = False
@@ -182,7 +202,7 @@ def _adjacency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for node, _, vectors, _ in _cells(batches):
         graph = pruned_graph(vectors)
         a, c = np.nonzero(graph >= 0)
-        b = graph[a, c]
+        a, b = bridged(vectors, a, graph[a, c])
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[node[a], node[b]]), pa.array(np.r_[node[b], node[a]])], ["node", "near"])
 
 

@@ -35,6 +35,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_large_groups_of_distinct_vectors_keep_their_links(spark):
+    rng = np.random.default_rng(3)
+    vectors = (np.repeat(rng.normal(size=(5, 32)), 90, axis=0) + rng.normal(size=(450, 32)) * 0.05).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in g.near_duplicates(spark.createDataFrame(rows, VECTOR)).collect()}
+    links, group = by_hand(vectors.astype(np.float64))
+    assert [found[i] for i in range(450)] == list(zip(links.tolist(), group.tolist(), strict=True))
+
+
 def test_exhaustive_search_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(g, "LEAST_RECALL", 2)
     monkeypatch.setattr(g, "BLOCK", 60)
