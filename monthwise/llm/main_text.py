@@ -31,6 +31,7 @@ CHROME = set(
     " replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CLOSED_BY_BLOCK = {"p"}
+MENU_LINES = 3
 SIGMA = 1.0
 
 
@@ -137,12 +138,33 @@ def threshold(values: list[float]) -> float:
     return border
 
 
+def without_menus(lines: list[Line], content: list[bool], region: int) -> list[Line]:
+    """The lines of ``region`` without runs of links that lie beside the content.
+
+    Links stay where their own container has content too, and single ones also between two lines of content.
+    """
+    filled = {c for line, good in zip(lines, content, strict=True) if good for c in line.inside[line.inside.index(region) + 1 :]}
+    places = [i for i, good in enumerate(content) if good]
+    kept, run = [], []
+    for i, line in enumerate([*lines, None]):
+        if line and 2 * line.linked > len(line.text) and (line.inside[-1] == region or line.inside[-1] not in filled):
+            run.append(line)
+            continue
+        if run and len(run) < MENU_LINES and places and places[0] < i - len(run) and i <= places[-1]:
+            kept += run
+        run = []
+        if line:
+            kept.append(line)
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """Article text of a page: one line per block, white space inside a block turned into one space.
 
     Lines with much text per tag, after smoothing, vote for the element that holds the article; an
     ``article`` or ``main`` element wins over others that hold the same text. All its lines are kept, short
-    ones too. Outside such an element, lines that are mostly links are left out.
+    ones too. Without such an element, it is the smallest one around all lines with much text, and menus in it are
+    left out.
     """
     parser = Blocks()
     parser.feed(html or "")
@@ -162,8 +184,11 @@ def main_text(html: str | None) -> str:
     best = max(marked, key=lambda c: (votes[c], -c), default=0)
     if 2 * votes[best] >= votes[0] and best:
         return "\n".join(line.text for line in lines if best in line.inside)
-    best = max(c for c in votes if 3 * votes[c] >= 2 * votes[0])
-    return "\n".join(line.text for line in lines if best in line.inside and 2 * line.linked <= len(line.text))
+    content = [ratio >= border and 2 * line.linked <= len(line.text) for line, ratio in zip(lines, ratios, strict=True)]
+    common = set.intersection(*(set(line.inside) for line, good in zip(lines, content, strict=True) if good)) if any(content) else {0}
+    region = max(common)
+    found = [(line, good) for line, good in zip(lines, content, strict=True) if region in line.inside]
+    return "\n".join(line.text for line in without_menus([x[0] for x in found], [x[1] for x in found], region))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,13 @@ def test_page_without_article_element():
     assert main_text(page) == "\n".join(["Head", BODY[0], BODY[1]])
 
 
+def test_article_split_over_sibling_elements():
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>item {i}</a></li>" for i in range(12)) + "</ul>"
+    first = "".join(f"<p>{text}</p>" for text in BODY[:3])
+    page = f"<body>{menu}<div><h2>Head</h2>{first}</div>{menu}<div><p>{BODY[3]}</p><p><a href=/x>A linked line of the article</a></p></div>{menu}</body>"
+    assert main_text(page) == "\n".join(["Head", *BODY, "A linked line of the article"])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain words", "<p", "<![foo[x]]><p>a", "<nav>open " + BODY[0], "&#0;&bogus;<p>&nbsp;b  c", "<b>" * 3000 + "deep", "<p>" + prose(1, 50_000)]
     table = spark.createDataFrame([(i, None, page, "x") for i, page in enumerate(pages)], "page_id bigint, url string, html string, text string")
