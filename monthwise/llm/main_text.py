@@ -21,7 +21,7 @@ BLOCKS = set(
     " h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
 UNREAD = set(
-    "head script style noscript template svg math iframe object canvas audio video nav footer aside form button select"
+    "head script style noscript template svg math iframe object canvas audio video nav footer aside button select"
     " textarea dialog menu".split()
 )
 CONTAINERS = set("article body div main section table td".split())
@@ -46,12 +46,17 @@ class Line:
 
 
 class Blocks(HTMLParser):
-    """Collects the lines of a page outside menus, notices, forms and the like, while it is parsed."""
+    """Collects the lines of a page outside menus, scripts and the like, while it is parsed.
+
+    ``aside`` holds the forms and the elements named like notices, comments or sidebars. Their lines are collected too, as
+    such a name may also stand on an element around the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.names: dict[int, str] = {0: "page"}
+        self.aside: set[int] = set()
         self.open: list[tuple[str, bool, int]] = []
         self.parts: list[str] = []
         self.tags = self.linked = self.unread = self.links = 0
@@ -78,13 +83,17 @@ class Blocks(HTMLParser):
                 self.parts.append(" ")
             return
         own = tag in UNREAD or tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
-        if not own and tag not in ("html", "body", "article", "main"):
+        aside = tag == "form"
+        if not own and not aside and tag not in ("html", "body", "article", "main"):
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-            own = bool(named) and not CHROME.isdisjoint(re.split(r"[^a-z0-9]+", named))
+            chrome = bool(named) and not CHROME.isdisjoint(re.split(r"[^a-z0-9]+", named))
+            own, aside = chrome and tag not in BLOCKS, chrome and tag in BLOCKS
         container = 0
-        if tag in CONTAINERS:
+        if tag in CONTAINERS or aside:
             container = len(self.names)
             self.names[container] = tag
+            if aside:
+                self.aside.add(container)
             self.inside += (container,)
         self.open.append((tag, own, container))
         self.unread += own
@@ -138,6 +147,21 @@ def threshold(values: list[float]) -> float:
     return border
 
 
+def around_article(page: Blocks) -> set[int]:
+    """The elements of ``page.aside`` that hold an article instead of standing beside it.
+
+    Half of their text lies in one ``article`` or ``main`` element, or they hold nine tenths of the page's text.
+    """
+    size: Counter[int] = Counter()
+    marked: dict[int, set[int]] = {c: set() for c in page.aside}
+    for line in page.lines:
+        for place, container in enumerate(line.inside):
+            size[container] += len(line.text)
+            if container in page.aside:
+                marked[container].update(c for c in line.inside[place + 1 :] if page.names[c] in ("article", "main"))
+    return {c for c in page.aside if 10 * size[c] >= 9 * size[0] or any(2 * size[m] >= size[c] for m in marked[c])}
+
+
 def without_menus(lines: list[Line], content: list[bool], region: int) -> list[Line]:
     """The lines of ``region`` without runs of links that lie beside the content.
 
@@ -170,7 +194,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    beside = parser.aside - around_article(parser) if parser.aside else set()
+    lines = [line for line in parser.lines if beside.isdisjoint(line.inside)]
     if not lines:
         return ""
     ratios = smoothed([len(line.text) / max(1, line.tags) for line in lines])
@@ -183,7 +208,8 @@ def main_text(html: str | None) -> str:
     marked = [c for c in votes if parser.names[c] in ("article", "main")]
     best = max(marked, key=lambda c: (votes[c], -c), default=0)
     if 2 * votes[best] >= votes[0] and best:
-        return "\n".join(line.text for line in lines if best in line.inside)
+        inside = [line for line in lines if best in line.inside]
+        return "\n".join(line.text for line in inside if parser.aside.isdisjoint(line.inside[line.inside.index(best) :]))
     content = [ratio >= border and 2 * line.linked <= len(line.text) for line, ratio in zip(lines, ratios, strict=True)]
     common = set.intersection(*(set(line.inside) for line, good in zip(lines, content, strict=True) if good)) if any(content) else {0}
     region = max(common)

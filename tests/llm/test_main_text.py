@@ -27,6 +27,17 @@ def test_article_split_over_sibling_elements():
     assert main_text(page) == "\n".join(["Head", *BODY, "A linked line of the article"])
 
 
+def test_wrappers_named_like_a_sidebar_keep_the_article():
+    article = f"<article><h1>Head</h1><p>{BODY[0]}</p><div class=related><p>{BODY[1]}</p></div></article>"
+    for start, end in (("<div class='layout right-sidebar'>", "</div>"), ("<form id=page>", "</form>"), ("<form><div id=social>", "</div></form>")):
+        assert main_text(f"<body>{start}{article}<div class=comments><p>{BODY[2]}</p></div>{end}</body>") == f"Head\n{BODY[0]}"
+    assert main_text(f"<body><form><div><p>{BODY[0]}</p><p>{BODY[1]}</p></div></form></body>") == f"{BODY[0]}\n{BODY[1]}"
+
+
+def test_named_phrases_inside_a_line_are_left_out():
+    assert main_text(f"<body><article><p>{BODY[0]} <span class=share>Share</span></p></article></body>") == BODY[0]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain words", "<p", "<![foo[x]]><p>a", "<nav>open " + BODY[0], "&#0;&bogus;<p>&nbsp;b  c", "<b>" * 3000 + "deep", "<p>" + prose(1, 50_000)]
     table = spark.createDataFrame([(i, None, page, "x") for i, page in enumerate(pages)], "page_id bigint, url string, html string, text string")
