@@ -19,6 +19,8 @@ TEMPERATURE = 0.9
 TOLERANCE = 1e-3
 ROUNDS = 40
 SWEEPS = 5
+#: Share of the sampled tokens that cells with too few documents may lack, so that rare cells do not shrink all others.
+SHORTFALL = 0.01
 #: Up to this many cells are sent to every task; more are joined by a shuffle.
 BROADCAST_CELLS = 10_000
 #: What tells the topics of web prose apart, first match first; everything else is "prose".
@@ -93,16 +95,31 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     return state.drop(*[f"{name}_share" for name in DIMENSIONS])
 
 
+def _sampled_tokens(weighted: DataFrame) -> DataFrame:
+    """The most tokens, as ``sampled``, of which all cells together lack at most ``SHORTFALL``.
+
+    The k cells that are shortest of their target lack weight - tokens / sampled. Cells equally short within one per cent
+    are taken together, so that one task orders a bounded number of rows.
+    """
+    short = F.round(F.log(F.col("weight") / F.col("tokens")) * 100)
+    steps = weighted.where("weight > 0").groupBy(short.alias("short")).agg(F.sum("weight").alias("weight"), F.sum("tokens").alias("tokens"))
+    upto = Window.orderBy(F.desc("short")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = steps.select(F.sum("weight").over(upto).alias("weight"), F.sum("tokens").over(upto).alias("tokens"))
+    return sums.where(F.col("weight") > SHORTFALL).agg(F.min(F.col("tokens") / (F.col("weight") - SHORTFALL)).alias("sampled"))
+
+
 def rates(rows: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """Sampling probability of each cell of ``rows`` (:func:`described`).
 
-    Probabilities are in proportion to weight per token, and 1 in the cell that is shortest of its target, so that
-    the expected tokens have the target shares and as many documents as possible stay.
+    Probabilities are in proportion to weight per token, so that the expected tokens have the target shares, and at most
+    1. As many documents as possible stay while the cells that are too small for their target lack no more than
+    ``SHORTFALL`` of all sampled tokens; ``shortfall`` is the number of tokens that a cell lacks.
     """
     weighted = rake(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), targets)
-    most = weighted.agg(F.max(F.col("weight") / F.col("tokens")).alias("most"))
-    return weighted.join(F.broadcast(most)).select(
-        *[F.col(name).alias(f"cell_{name}") for name in DIMENSIONS], "weight", (F.col("weight") / F.col("tokens") / F.col("most")).alias("probability")
+    wanted = F.col("weight") * F.col("sampled")
+    return weighted.join(F.broadcast(_sampled_tokens(weighted))).select(
+        *[F.col(name).alias(f"cell_{name}") for name in DIMENSIONS], "weight",
+        F.least(wanted / F.col("tokens"), F.lit(1.0)).alias("probability"), F.greatest(wanted - F.col("tokens"), F.lit(0.0)).alias("shortfall"),
     )
 
 

@@ -25,6 +25,15 @@ def test_sample_follows_the_probabilities(spark):
     assert sum(r.source == "a" for r in kept) / len(kept) == pytest.approx(0.5, abs=0.03)
 
 
+def test_a_stray_document_does_not_shrink_the_others(spark):
+    docs = [(i, "w " * 30, "en", "a" if i % 3 else "b", 1) for i in range(3000)]
+    alone, beside = (
+        {r.cell_source: r for r in m.rates(m.described(spark.createDataFrame(rows, DOCUMENT))).collect()} for rows in (docs, [*docs, (3000, "w", "en", None, 1)])
+    )
+    assert [beside[x].probability for x in "ab"] == pytest.approx([alone[x].probability for x in "ab"], rel=0.02)
+    assert beside[None].probability == 1 and 0 < sum(r.shortfall for r in beside.values()) < 0.011 * 90_000
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = m.mixture(docs)
