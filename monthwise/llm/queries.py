@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bpe, embedding_graph, licences, main_text, mixing, passages, quality_rules, simhash, toxicity, warc
+from monthwise.llm import bpe, embedding_graph, licences, main_text, mixing, passages, phrases, quality_rules, simhash, token_files, toxicity, warc
 from monthwise.session import cut_lineage, work_path
 
 
@@ -79,9 +79,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.severity(docs, toxicity.fit(docs, _table(spark, data_dir, "labels")))
 
 
-def tokenizer_spec(folder: str | None = None) -> str:
-    """Text of the tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+def tokenizer_spec(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Text of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def token_digests(docs: DataFrame, spec: str) -> DataFrame:
@@ -95,3 +95,17 @@ def token_digests(docs: DataFrame, spec: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests."""
     return token_digests(_table(spark, data_dir, "documents"), tokenizer_spec())
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the training sequences, as read back from their files."""
+    folder = work_path(spark, "sequences", uuid.uuid4().hex)
+    files = token_files.write_sequences(_table(spark, data_dir, "documents"), tokenizer_spec(name="byte_bpe_50k.json"), folder)
+    return token_files.read_documents(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, of phrases found 100 times or more."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
