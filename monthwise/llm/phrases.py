@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together more often than their parts would by chance.
 
 Phrases are counted as stripes. A stripe belongs to a prefix and counts its next words; the stripe of the empty prefix
-counts single words. Tasks fill stripes from blocks of text and merge them cell by cell, so that the stripe of a
-frequent prefix is spread over many tasks. A longer phrase is only counted where both phrases that are one word shorter are
+counts single words. Tasks fill stripes from blocks of text, and equal prefixes are merged word by word; the stripe of a
+very frequent prefix is spread over many tasks. A longer phrase is only counted where both phrases that are one word shorter are
 frequent, which a bit table of fixed size tells. The merged stripes then hold all that scores need: the counts
 of phrases and of their parts, and the longer phrases around each.
 """
@@ -27,11 +27,11 @@ from monthwise.session import cut_lineage
 BLOCK_BYTES = 8 << 20
 TABLE_BITS = 26
 PARTS = 64
+HOT = 1000
 SPACE, BREAK = 0x20, 0x0A
 #: Lower-cases ASCII letters and leaves one byte each for white space and for what ends a piece of text.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CELLS = "lang string, prefix string, next string, n bigint, mark bigint"
 
 
 @dataclass
@@ -62,57 +62,106 @@ def blocks(texts: list[bytes | None], langs: np.ndarray) -> Iterator[Words]:
         start = end
 
 
-def marks(words: Words, size: int, lang_hashes: np.ndarray) -> np.ndarray:
-    """The place in the bit table of every ``size`` words in a row."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(x) for x in words.names.to_pylist()], np.uint64)[words.ids]
-    n = max(0, len(hashes) - size + 1)
-    found = lang_hashes[words.langs[:n]]
-    for i in range(size):
-        found = ((found ^ (found >> np.uint64(29))) * MIX) ^ hashes[i : i + n]
+def hashes(words: pa.Array) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in words.to_pylist()], np.uint64)
+
+
+def marks(langs: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """The places of phrases in the bit table, from the hashes of their languages and of their first, second ... words."""
+    found = langs
+    for word in words:
+        found = ((found ^ (found >> np.uint64(29))) * MIX) ^ word
     return (((found ^ (found >> np.uint64(32))) * MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def _cells(size: int, frequent: bytes | None):
-    """Counts stripes of prefixes of ``size - 1`` words; ``frequent`` is the bit table of shorter phrases."""
+def _joined(values: pa.Array, groups: np.ndarray, separator: str) -> pa.Array:
+    """The strings of each group in one; groups are runs that begin at the given places."""
+    offsets = pa.array(np.append(groups, len(values)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), separator)
+
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    return np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
+
+
+def _packed(sizes: range, shorter: int, frequent: bytes | None, hot: np.ndarray, groups: int):
+    """Counts phrases of ``sizes`` words in blocks of text and packs them into stripes.
+
+    ``frequent`` is the bit table of phrases of ``shorter`` words; only phrases made of these are counted. A row holds the stripes
+    of one group and language, one a line: the prefix, its next words and their counts. A prefix belongs to one group, unless
+    its first ``shorter`` words are ``hot``: then its next words are dealt over all.
+    """
+
+    def stripes_of(words: Words, size: int, known: np.ndarray | None, hashed: np.ndarray, langs: pa.DictionaryArray, lang_hashes: np.ndarray):
+        at = np.arange(len(words.ids) - size + 1)
+        if known is not None and len(at):
+            inside = words.pieces[: len(at)] == words.pieces[size - 1 :]
+            for i in range(size - shorter + 1):
+                inside &= known[i : i + len(at)]
+            at = np.flatnonzero(inside)
+        if not len(at):
+            return
+        codes = words.langs[at].astype(np.int64)
+        for i in range(size):
+            prefixes = codes
+            codes, distinct = pd.factorize(codes * len(words.names) + words.ids[at + i])
+        counts, place, prefix = np.bincount(codes), np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64)
+        place[codes], prefix[codes] = at, prefixes
+        word = lambda i: hashed[words.ids[place + i]]
+        lang = lang_hashes[words.langs[place]]
+        mark = marks(lang, [word(i) for i in range(size - 1)])
+        spread = np.isin(marks(lang, [word(i) for i in range(shorter)]), hot) if size > 1 else True
+        group = ((mark.astype(np.uint64) ^ np.where(spread, word(size - 1), 0)) * MIX >> np.uint64(32)) % np.uint64(groups)
+        order = np.lexsort((prefix, words.langs[place], group))
+        place, prefix, group, counts = place[order], prefix[order], group[order], counts[order]
+        lang = words.langs[place]
+        spell = lambda where: words.names.take(pa.array(words.ids[where])).cast(pa.large_string()).cast(pa.string())
+        lines = _runs(group, lang, prefix)
+        first = pc.binary_join_element_wise(*[spell(place[lines] + i) for i in range(size - 1)], " ") if size > 1 else pa.array([""] * len(lines))
+        packed = pc.binary_join_element_wise(first, _joined(spell(place + size - 1), lines, " "), _joined(pa.array(counts).cast(pa.string()), lines, " "), "\t")
+        rows = _runs(group[lines], lang[lines])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(group[lines][rows].astype(np.int32)), langs.dictionary.take(pa.array(lang[lines][rows])), _joined(packed, rows, "\n")], PACKED_NAMES
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(frequent, np.uint8) if frequent else None
         for part in slices(batches, "text", BLOCK_BYTES):
             langs = part.column("lang").dictionary_encode()
-            lang_hashes = np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
+            lang_hashes = hashes(langs.dictionary.cast(pa.binary()))
             for words in blocks(part.column("text").to_pylist(), langs.indices.to_numpy()):
-                at = np.arange(len(words.ids) - size + 1)
-                if table is not None and len(at):
-                    mark = marks(words, size - 1, lang_hashes)
+                hashed, known = hashes(words.names), None
+                if table is not None:
+                    n = max(0, len(words.ids) - shorter + 1)
+                    mark = marks(lang_hashes[words.langs[:n]], [hashed[words.ids[i : i + n]] for i in range(shorter)])
                     known = (table[mark >> 3] >> (mark & 7)) & 1 == 1
-                    at = np.flatnonzero(known[:-1] & known[1:] & (words.pieces[: len(at)] == words.pieces[size - 1 :]))
-                if not len(at):
-                    continue
-                codes = words.langs[at].astype(np.int64)
-                for i in range(size):
-                    codes, distinct = pd.factorize(codes * len(words.names) + words.ids[at + i])
-                place = np.empty(len(distinct), np.int64)
-                place[codes] = at
-                spelled = [words.names.take(pa.array(words.ids[place + i])).cast(pa.large_string()).cast(pa.string()) for i in range(size)]
-                prefix = pc.binary_join_element_wise(*spelled[:-1], " ") if size > 1 else pa.nulls(len(place), pa.string())
-                lang = langs.dictionary.take(pa.array(words.langs[place]))
-                counts, mark = np.bincount(codes), marks(words, size, lang_hashes)[place]
-                yield pa.RecordBatch.from_arrays([lang, prefix, spelled[-1], pa.array(counts), pa.array(mark)], CELL_NAMES)
-                if size == 1:
-                    total = np.bincount(words.langs, minlength=len(langs.dictionary))
-                    none = pa.nulls(len(total), pa.string())
-                    yield pa.RecordBatch.from_arrays([langs.dictionary, none, none, pa.array(total), pa.nulls(len(total), pa.int64())], CELL_NAMES)
+                for size in sizes:
+                    yield from stripes_of(words, size, known, hashed, langs, lang_hashes)
+                if 1 in sizes:  # the empty phrase counts all words
+                    total = [f"\t\t{n}" for n in np.bincount(words.langs, minlength=len(langs.dictionary))]
+                    group = (lang_hashes % np.uint64(groups)).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(group), langs.dictionary, pa.array(total, pa.string())], PACKED_NAMES)
 
     return run
 
 
-CELL_NAMES = [part.split(" ")[0] for part in CELLS.split(", ")]
+PACKED_NAMES = ["part", "lang", "stripes"]
 
 
-def _bit_table(cells: DataFrame) -> bytes:
-    """The bit table of the phrases in ``cells``: 8 MB, however many they are."""
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place in the bit table of every phrase; all of a batch's phrases are equally long."""
+    for batch in batches:
+        if batch.num_rows:
+            words = pc.split_pattern(batch.column("phrase"), " ")
+            columns = hashes(words.flatten()).reshape(batch.num_rows, -1).T
+            yield pa.RecordBatch.from_arrays([pa.array(marks(hashes(batch.column("lang").cast(pa.binary())), list(columns))), batch.column("f")], ["mark", "f"])
+
+
+def _bit_table(marked: DataFrame) -> bytes:
+    """The bit table of the phrases with these marks: 8 MB, however many they are."""
     place = F.col("mark") + 1
-    parts = cells.where("mark IS NOT NULL").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    parts = marked.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     table = bytearray(1 << (TABLE_BITS - 3))
     for row in parts.toLocalIterator():
         start = (row["part"] - 1) * len(row["bits"])
@@ -124,18 +173,35 @@ def stripes(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """Merged stripes of all prefixes of fewer than ``longest`` words.
 
     Returns ``lang``, ``prefix``, ``next``, ``size`` (words of the phrase that both form) and its count ``f``, for phrases found
-    ``least`` times or more. The row with neither prefix nor next word counts all words of the language.
+    ``least`` times or more. The row with neither prefix nor next word counts all words of the language. Phrases of one, two
+    and three words take a scan each, all longer ones together another.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text"))
-    found, frequent = [], None
-    for size in range(1, longest + 1):
+    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found, frequent, hot = [], None, np.zeros(0, np.int64)
+    for sizes in (range(1, 2), range(2, 3), range(3, 4), range(4, longest + 1)):
+        if sizes.start > longest:
+            break
+        lines = texts.mapInArrow(_packed(sizes, sizes.start - 1, frequent, hot, groups), "part int, lang string, stripes string").repartition("part")
+        striped = lines.select("part", "lang", F.explode(F.split("stripes", "\n")).alias("s")).select("part", "lang", F.split("s", "\t").alias("s"))
+        pairs = F.arrays_zip(F.split(F.col("s")[1], " ").alias("next"), F.split(F.col("s")[2], " ").alias("n"))
+        counted = (
+            striped.select("part", "lang", F.col("s")[0].alias("prefix"), F.inline(pairs).alias("next", "n"))
+            .groupBy("part", "lang", "prefix", "next").agg(F.sum(F.col("n").cast("bigint")).alias("f")).where((F.col("f") >= least) | (F.col("next") == ""))
+        )
+        phrase = F.ltrim(F.concat_ws(" ", "prefix", "next"))
         cells = cut_lineage(
-            texts.mapInArrow(_cells(size, frequent), CELLS).groupBy("lang", "prefix", "next")
-            .agg(F.sum("n").alias("f"), F.min("mark").alias("mark")).where((F.col("f") >= least) | F.col("next").isNull())
+            counted.select("lang", F.nullif("prefix", F.lit("")).alias("prefix"), F.nullif("next", F.lit("")).alias("next"), phrase.alias("phrase"), "f")
+            .withColumn("size", F.when(F.col("next").isNotNull(), F.size(F.split("phrase", " "))).otherwise(0))
         )
-        found.append(cells.select("lang", "prefix", "next", F.lit(size).alias("size"), "f"))
-        if size < longest:
-            frequent = _bit_table(cells)
+        found.append(cells.select("lang", "prefix", "next", "size", "f"))
+        if sizes.start == 1:
+            total = cells.where("next IS NULL").agg(F.sum("f")).first()[0] or 0
+        if sizes.stop <= longest and sizes.start < 4:
+            marked = cells.where("next IS NOT NULL").select("lang", "phrase", "f").mapInArrow(_marked, "mark bigint, f bigint")
+            frequent = _bit_table(marked)
+            # No more than HOT phrases of a length can each begin at one in HOT words.
+            hot = np.array([r["mark"] for r in marked.where(F.col("f") * HOT > total).collect()], np.int64)
     return reduce(DataFrame.unionByName, found)
 
 

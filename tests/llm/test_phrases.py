@@ -55,7 +55,7 @@ def test_equals_plain_counting(spark, monkeypatch):
 
 
 def test_a_full_bit_table_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "_bit_table", lambda cells: b"\xff" * (1 << (phrases.TABLE_BITS - 3)))
+    monkeypatch.setattr(phrases, "_bit_table", lambda marked: b"\xff" * (1 << (phrases.TABLE_BITS - 3)))
     rows = made_up_rows(100, 4)
     got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), 5, 4, 100).collect()
     assert sorted(map(tuple, got)) == brute_force(rows, 5, 4, 100)
