@@ -3,9 +3,11 @@
 Order in a pipeline matters: missing labels are filled first, rare labels merged next, and only then
 are label means and counts taken, so a rare or unseen category shares the merged group's encoding.
 
-Fitting unpivots all columns into (column_name, value) and aggregates once per stage. Only small tables
-reach the driver: after rare-label grouping a column keeps at most 1/min_share labels (or ``min_levels``
-when it has that few), and label means and counts are fitted on grouped columns.
+Fitting unpivots all columns into (column_name, value) and counts rows and labels of every value once
+(:func:`value_counts`). Rare labels, label means and counts all follow from this one table, which sums up over parts
+of the data; :class:`CategoryEncoding` fits the three encoders from it. Only small tables reach the driver: after rare-label
+grouping a column keeps at most 1/min_share labels (or ``min_levels`` when it has that few), and label means and counts
+are fitted on grouped columns.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from monthwise.session import cut_lineage
+
 MISSING = "Missing"
 RARE = "-999"
 
@@ -42,6 +46,40 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], extra: dict[str, Column]
     return df.select(F.explode(pairs).alias("_cv"), *carried).select("_cv.column_name", "_cv.value", *extra)
 
 
+def value_counts(df: DataFrame, cols: Sequence[str], label: str | None = None) -> DataFrame:
+    """(column_name, value, rows, labelled, label_sum) for every value, in one pass.
+
+    ``labelled`` counts the rows with a label. Tables of several parts of the data can be added up.
+    """
+    y = F.col(label) if label else F.lit(None).cast("int")
+    return unpivot_values(df, cols, {"_y": y}).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_y").alias("labelled"), F.sum("_y").alias("label_sum")
+    )
+
+
+def grouped_labels(counts: DataFrame, min_share: float = 0.1, min_levels: int = 2, other: str = RARE) -> DataFrame:
+    """The ``value_counts`` with the ``share`` of each value, whether it is ``kept``, and its ``grouped_value``."""
+    per_column = counts.groupBy("column_name").agg(F.sum("rows").alias("_total"), F.count(F.lit(1)).alias("_levels"))
+    share = F.col("rows") / F.col("_total")
+    kept = F.coalesce(F.when(F.col("_levels") > min_levels, F.col("share") >= min_share), F.lit(True))
+    table = counts.join(per_column, on="column_name").withColumn("share", share).withColumn("kept", kept)
+    return table.withColumn("grouped_value", F.when(F.col("kept"), F.col("value")).otherwise(F.lit(other))).drop("_total", "_levels")
+
+
+def grouped_encodings(labels: DataFrame) -> DataFrame:
+    """(column_name, grouped_value, rows, mean_target) from ``grouped_labels``."""
+    return labels.groupBy("column_name", "grouped_value").agg(
+        F.sum("rows").alias("rows"), F.try_divide(F.sum("label_sum"), F.sum("labelled")).cast("double").alias("mean_target")
+    )
+
+
+def _by_column(rows: list, key: str, value: str) -> dict[str, dict]:
+    table: dict[str, dict] = {}
+    for row in rows:
+        table.setdefault(row["column_name"], {})[row[key]] = row[value]
+    return table
+
+
 def _lookup_column(col: str, table: dict, default=None) -> Column:
     """``table[col]`` as a literal map lookup, ``default`` when absent."""
     if table:
@@ -87,26 +125,18 @@ class RareLabelGrouper(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
 
     def fit_table(self, dataset: DataFrame) -> DataFrame:
         """(column_name, value, rows, share, kept, grouped_value) for every value seen in training."""
-        counts = unpivot_values(dataset, self.getInputCols()).groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        per_column = counts.groupBy("column_name").agg(
-            F.sum("rows").alias("_total"), F.count(F.lit(1)).alias("_levels")
-        )
-        table = counts.join(per_column, on="column_name")
-        share = F.col("rows") / F.col("_total")
-        kept = F.when(F.col("_levels") > self.getOrDefault(self.minLevels), share >= self.getOrDefault(self.minShare))
-        table = table.withColumn("share", share).withColumn("kept", F.coalesce(kept, F.lit(True)))
-        grouped = F.when(F.col("kept"), F.col("value")).otherwise(F.lit(self.getOrDefault(self.other)))
-        return table.select("column_name", "value", "rows", "share", "kept", grouped.alias("grouped_value"))
+        counts = value_counts(dataset, self.getInputCols())
+        settings = (self.getOrDefault(p) for p in (self.minShare, self.minLevels, self.other))
+        return grouped_labels(counts, *settings).select("column_name", "value", "rows", "share", "kept", "grouped_value")
 
     def _fit(self, dataset: DataFrame) -> "RareLabelGrouperModel":
-        rows = self.fit_table(dataset).where("kept").select("column_name", "value").collect()
-        kept = {c: [] for c in self.getInputCols()}
-        for r in rows:
-            kept[r["column_name"]].append(r["value"])
+        return self.model_of(self.fit_table(dataset))
+
+    def model_of(self, table: DataFrame) -> "RareLabelGrouperModel":
+        """The model that keeps the labels marked in ``table``."""
+        kept = _by_column(table.where("kept").select("column_name", "value").collect(), "value", "value")
         model = RareLabelGrouperModel(inputCols=self.getInputCols(), other=self.getOrDefault(self.other))
-        return model._set(keptLabels={c: sorted(v, key=lambda x: (x is None, x or "")) for c, v in kept.items()})
+        return model._set(keptLabels={c: sorted(kept.get(c, {}), key=lambda x: (x is None, x or "")) for c in self.getInputCols()})
 
 
 class RareLabelGrouperModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -164,18 +194,14 @@ class LabelMeanEncoder(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadab
 
     def fit_table(self, dataset: DataFrame) -> DataFrame:
         """(column_name, grouped_value, rows, mean_target) over the training rows."""
-        long = unpivot_values(dataset, self.getInputCols(), {"_y": F.col(self.getLabelCol())})
-        return long.groupBy("column_name", F.col("value").alias("grouped_value")).agg(
-            F.count(F.lit(1)).alias("rows"), F.avg("_y").alias("mean_target")
-        )
+        return grouped_encodings(value_counts(dataset, self.getInputCols(), self.getLabelCol()).withColumnRenamed("value", "grouped_value"))
 
     def _fit(self, dataset: DataFrame) -> "LookupModel":
-        rows = self.fit_table(dataset).collect()
-        table = {c: {} for c in self.getInputCols()}
-        for r in rows:
-            table[r["column_name"]][r["grouped_value"]] = r["mean_target"]
+        return self.model_of(self.fit_table(dataset).collect())
+
+    def model_of(self, rows: list) -> "LookupModel":
         return LookupModel(
-            inputCols=self.getInputCols(), outputCols=self.getInputCols(), lookup=table,
+            inputCols=self.getInputCols(), outputCols=self.getInputCols(), lookup=_by_column(rows, "grouped_value", "mean_target"),
             unseenAs=self.getOrDefault(self.unseenAs),
         )
 
@@ -190,19 +216,47 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
 
     def fit_table(self, dataset: DataFrame) -> DataFrame:
         """(column_name, grouped_value, count) over the training rows."""
-        return unpivot_values(dataset, self.getInputCols()).groupBy(
-            "column_name", F.col("value").alias("grouped_value")
-        ).agg(F.count(F.lit(1)).alias("count"))
+        counts = value_counts(dataset, self.getInputCols())
+        return counts.select("column_name", F.col("value").alias("grouped_value"), F.col("rows").alias("count"))
 
     def _fit(self, dataset: DataFrame) -> "LookupModel":
-        rows = self.fit_table(dataset).collect()
-        table = {c: {} for c in self.getInputCols()}
-        for r in rows:
-            table[r["column_name"]][r["grouped_value"]] = r["count"]
         outputs = self.getOutputCols() if self.isSet(self.outputCols) else self.getInputCols()
+        table = _by_column(self.fit_table(dataset).collect(), "grouped_value", "count")
         return LookupModel(inputCols=self.getInputCols(), outputCols=outputs, lookup=table, default=0, valueType="long")
 
 
+class CategoryEncoding(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the whole chain of category encoders from one pass over the training rows.
+
+    The fitted model fills missing labels, merges rare ones, and replaces each column by its label mean and
+    ``<column>_count`` by its training count, as the single encoders do one after the other.
+    """
+
+    minShare = Param(Params._dummy(), "minShare", "smallest share kept", TypeConverters.toFloat)
+    minLevels = Param(Params._dummy(), "minLevels", "columns with at most this many labels keep all", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, labelCol="target", minShare=0.1, minLevels=2):
+        super().__init__()
+        self._setDefault(labelCol="target", minShare=0.1, minLevels=2)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        cols, share, levels = self.getInputCols(), self.getOrDefault(self.minShare), self.getOrDefault(self.minLevels)
+        fill = CategoryFill(inputCols=cols)
+        labels = grouped_labels(cut_lineage(value_counts(fill.transform(dataset), cols, self.getLabelCol())), share, levels)
+        encodings = grouped_encodings(labels).collect()
+        copied = {f"{c}_count": table for c, table in _by_column(encodings, "grouped_value", "rows").items()}
+        counts = [f"{c}_count" for c in cols]
+        return PipelineModel([
+            fill,
+            RareLabelGrouper(inputCols=cols, minShare=share, minLevels=levels).model_of(labels),
+            CopyColumns(inputCols=cols, suffix="_count"),
+            LabelMeanEncoder(inputCols=cols, labelCol=self.getLabelCol()).model_of(encodings),
+            LookupModel(inputCols=counts, outputCols=counts, lookup=copied, default=0, valueType="long"),
+        ])
+
+
 class LookupModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Applies a fitted per-column lookup table as a literal map, so scoring needs no join."""
 

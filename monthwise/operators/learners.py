@@ -22,15 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.boosting import MAX_ROWS, BoostedTrees
-from monthwise.operators.encoders import (
-    MISSING,
-    BelowMinimumFill,
-    CategoryFill,
-    CopyColumns,
-    FrequencyEncoder,
-    LabelMeanEncoder,
-    RareLabelGrouper,
-)
+from monthwise.operators.encoders import MISSING, BelowMinimumFill, CategoryEncoding
 
 
 @dataclass(frozen=True)
@@ -71,7 +63,6 @@ FINAL_PRESET = BoostedPreset(
     name="boosted_trees_final", max_iter=976, step_size=0.04124640777998017, max_depth=3, min_instances_per_node=557,
     max_bins=1103, seed=12345, l1=44.82058359639354, l2=56.82345490694187,
 )
-PRESETS = {"cv": CV_PRESET, "final": FINAL_PRESET}
 
 
 def encoded_inputs(categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
@@ -80,17 +71,8 @@ def encoded_inputs(categorical: Sequence[str], numeric: Sequence[str]) -> list[s
 
 
 def encoding_stages(categorical: Sequence[str], numeric: Sequence[str], label: str = "target") -> list:
-    """Missing fill -> rare-label grouping -> copies -> label means -> counts -> numeric fill."""
-    categorical = list(categorical)
-    counts = [f"{c}_count" for c in categorical]
-    return [
-        CategoryFill(inputCols=categorical),
-        RareLabelGrouper(inputCols=categorical),
-        CopyColumns(inputCols=categorical, suffix="_count"),
-        LabelMeanEncoder(inputCols=categorical, labelCol=label),
-        FrequencyEncoder(inputCols=counts, outputCols=counts),
-        BelowMinimumFill(inputCols=encoded_inputs(categorical, numeric)),
-    ]
+    """Encoders of the categories (missing fill, rare-label grouping, label means and counts), then the numeric fill."""
+    return [CategoryEncoding(inputCols=list(categorical), labelCol=label), BelowMinimumFill(inputCols=encoded_inputs(categorical, numeric))]
 
 
 def boosted_pipeline(categorical: Sequence[str], numeric: Sequence[str], preset: BoostedPreset, label: str = "target") -> Pipeline:
@@ -146,13 +128,13 @@ def out_of_fold(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], f
     return out
 
 
-def ensemble_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], row_id: str) -> DataFrame:
-    """``keep`` and the mean ``score`` of all models for each row; ``row_id`` tells equal rows apart.
+def ensemble_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the mean ``score`` of all models for each row; repeated rows stay apart.
 
-    ``rows`` should be materialised, so that every model scores the same rows.
+    All models score a row in one pass: each gets the row as it was, whatever the others did to its columns.
     """
-    parts = [model.transform(rows).select(row_id, *keep, "score") for model in models]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy(row_id, *keep).agg(F.avg("score").alias("score")).drop(row_id)
+    scores = [f"_score{i}" for i in range(len(models))]
+    out = rows.select(F.struct(*rows.columns).alias("_unscored"))
+    for i, model in enumerate(models):
+        out = model.transform(out.select("_unscored.*", *out.columns)).select(*out.columns, F.col("score").alias(scores[i]))
+    return out.select("_unscored.*", *scores).select(*keep, (sum(map(F.col, scores), F.lit(0.0)) / len(models)).alias("score"))

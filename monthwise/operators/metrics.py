@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.session import cut_lineage
+
 
 def _splits(df: DataFrame, col: str, buckets: int, rel_error: float) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
@@ -51,6 +53,12 @@ def _auc_from_counts(counts: DataFrame, by: Sequence[str], order_col: str) -> Da
     return totals.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 
+def _label_counts(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    """Positive and negative rows per group and score; rows without a score or label are left out."""
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    return rows.groupBy(*by, score).agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+
+
 def roc_auc(
     df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = 512, rel_error: float = 1e-3
 ) -> DataFrame:
@@ -58,11 +66,7 @@ def roc_auc(
 
     Rows with a NULL score or label are ignored. ``buckets`` only sets how the work is split.
     """
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    counts = rows.groupBy(*by, score).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-    )
-    return _auc_from_counts(_bucketed(counts, score, buckets, rel_error), by, score)
+    return _auc_from_counts(_bucketed(_label_counts(df, score, label, by), score, buckets, rel_error), by, score)
 
 
 def binned_roc_auc(
@@ -82,9 +86,19 @@ def binned_roc_auc(
 
 
 def fold_summary(df: DataFrame, score: str, label: str, fold: str, buckets: int = 512) -> DataFrame:
-    """One row: pooled out-of-fold AUC, and mean and population standard deviation of fold AUCs."""
-    pooled = roc_auc(df, score, label, (), buckets).select(F.lit(1).alias("_k"), F.col("auc").alias("oof_auc"))
-    folds = roc_auc(df, score, label, [fold], buckets).agg(
-        F.lit(1).alias("_k"), F.avg("auc").alias("mean_fold_auc"), F.stddev_pop("auc").alias("std_fold_auc")
+    """One row: pooled out-of-fold AUC, and mean and population standard deviation of fold AUCs.
+
+    The rows are read once: labels are counted per fold and score, and all AUCs come from this stored table. Rows
+    without a fold only count in the pooled AUC.
+    """
+    counts = cut_lineage(_label_counts(df, score, label, [fold])).withColumnRenamed(fold, "_fold")
+    every = counts.groupingSets([["_fold", score], [score]], "_fold", score).agg(
+        F.grouping("_fold").alias("_pooled"), F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")
+    )
+    known = every.where("_pooled = 1 OR _fold IS NOT NULL").withColumn("_fold", F.coalesce(F.col("_fold").cast("string"), F.lit("")))
+    aucs = _auc_from_counts(_bucketed(known, score, buckets, 1e-3), ["_pooled", "_fold"], score)
+    fold_auc = F.when(F.col("_pooled") == 0, F.col("auc"))
+    return aucs.agg(
+        F.max(F.when(F.col("_pooled") == 1, F.col("auc"))).alias("oof_auc"),
+        F.avg(fold_auc).alias("mean_fold_auc"), F.stddev_pop(fold_auc).alias("std_fold_auc"),
     )
-    return pooled.join(folds, on="_k").drop("_k")

@@ -9,6 +9,7 @@ Shapes that matter at scale:
   chain of left joins and reuses that partitioning.
 * Rows with a NULL account match nothing. Instead of sending them all to the single partition that
   hashes NULL, they join on a substitute key that cannot match and spreads them by line.
+* Accounts that hold a large share of all rows are measured first and dealt over many join partitions.
 * Lags read the *exact* previous calendar month: the per-key monthly aggregate (at most one row per
   key and month) is windowed with a range frame over a month index, so a gap gives NULL rather than
   an older month, and no raw row is ever held in one window partition.
@@ -25,6 +26,9 @@ from monthwise.functions import month_index, split_tokens, token_count
 from monthwise.operators.rows import handset_features, tenure_features, traffic_features
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD
 
+#: Share of all rows from which a key counts as hot.
+HOT_SHARE = 0.01
+
 
 def align_period(df: DataFrame, source: str = "periodo", target: str = PERIOD) -> DataFrame:
     """Rename a table's month column to the common name; a no-op when it is already aligned."""
@@ -59,50 +63,71 @@ def roaming_month_summary(roaming: DataFrame, keys: Sequence[str] = (LINE, "peri
     )
 
 
+def frequent_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Every key that holds at least ``share`` of the rows, and perhaps a few others: 1 / ``share`` keys at most.
+
+    One pass with a mergeable sketch; nothing is shuffled by key.
+    """
+    return list(df.where(F.col(key).isNotNull()).freqItems([key], share).first()[0] or [])
+
+
 def left_join_spread_nulls(
-    left: DataFrame, right: DataFrame, key: str, other_keys: Sequence[str], spread_by: str
+    left: DataFrame, right: DataFrame, key: str, other_keys: Sequence[str], spread_by: str, hot: Sequence = ()
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``[key, *other_keys]``, where ``key`` may be NULL on the left.
 
     A NULL ``key`` matches nothing, as in SQL. Such rows join on ``spread_by`` (of the same type as
     ``key``) flagged as a substitute, which no right row carries, so the shuffle spreads them evenly.
+    Left rows of a ``hot`` key are dealt over many parts by ``spread_by``, and its few right rows are copied to each part.
     """
     jk, jn = "__join_key", "__join_key_is_substitute"
     lhs = left.withColumns({jk: F.coalesce(F.col(key), F.col(spread_by)), jn: F.col(key).isNull()})
     rhs = right.withColumnRenamed(key, jk).withColumn(jn, F.lit(False))
-    return lhs.join(rhs, on=[jk, jn, *other_keys], how="left").drop(jk, jn)
+    if not hot:
+        return lhs.join(rhs, on=[jk, jn, *other_keys], how="left").drop(jk, jn)
+    part, parts = "__join_part", 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lhs = lhs.withColumn(part, F.when(F.col(key).isin(*hot), F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")).otherwise(0))
+    copies = F.when(F.col(jk).isin(*hot), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return lhs.join(rhs.withColumn(part, F.explode(copies)), on=[jk, jn, part, *other_keys], how="left").drop(jk, jn, part)
 
 
-def enriched_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def enriched_rows(tables: Mapping[str, DataFrame], hot: Sequence | None = None) -> DataFrame:
     """Every subscriber row with labels, addenda, profile, roaming, handset, traffic and bundle data.
 
     No join removes duplicates: a subscriber row yields the product of its match counts in each
     table, and at least one row. Missing matches give NULL, never 0. All columns of the joined
-    tables pass through, so extra columns reach the feature table. ``tables`` may hold the raw
-    tables or the kept rows of the ingest (months already named ``numperiodo``).
+    tables pass through, so extra columns reach the feature table; one whose name an earlier table has
+    already used becomes ``<table>_<name>``. ``tables`` may hold the raw
+    tables or the kept rows of the ingest (months already named ``numperiodo``). ``hot`` lists the accounts
+    that hold many rows; they are measured when it is not given.
 
     The account-keyed bundle join runs first, so the line-keyed joins leave the result partitioned
     by (line, month); line aggregates over it then need no further shuffle of the rows.
     """
     keys = [LINE, PERIOD]
     t = {name: align_period(df) for name, df in tables.items()}
-    spine = left_join_spread_nulls(
-        tenure_features(t["suscriptora"]), t["convergente"], ACCOUNT, [PERIOD], spread_by=LINE
-    )
-    sides = (
-        t["target_mes"],
-        t["adenda"],
-        profile_token_summary(t["perfil_digital"], keys=(LINE, PERIOD)),
-        roaming_month_summary(t["roaming"], keys=(LINE, PERIOD)),
-        handset_features(t["terminales"]),
-        traffic_features(t["trafico"]),
-    )
-    out = spine
-    for side in sides:
-        out = out.join(side, on=keys, how="left")
+    hot = frequent_keys(t["suscriptora"], ACCOUNT) if hot is None else hot
+    out = tenure_features(t["suscriptora"])
+    out = left_join_spread_nulls(out, _told_apart(t["convergente"], "convergente", out, [ACCOUNT, PERIOD]), ACCOUNT, [PERIOD], LINE, hot)
+    sides = {
+        "target_mes": t["target_mes"],
+        "adenda": t["adenda"],
+        "perfil_digital": profile_token_summary(t["perfil_digital"], keys=(LINE, PERIOD)),
+        "roaming": roaming_month_summary(t["roaming"], keys=(LINE, PERIOD)),
+        "terminales": handset_features(t["terminales"]),
+        "trafico": traffic_features(t["trafico"]),
+    }
+    for name, side in sides.items():
+        out = out.join(_told_apart(side, name, out, keys), on=keys, how="left")
     return out
 
 
+def _told_apart(side: DataFrame, name: str, joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``side`` with its table's name before the columns that ``joined`` has as well."""
+    taken = {c.lower() for c in joined.columns} - set(keys)
+    return side.withColumnsRenamed({c: f"{name}_{c}" for c in side.columns if c.lower() in taken})
+
+
 ENRICHMENT_COLUMNS = [
     LINE,
     PERIOD,

@@ -8,15 +8,18 @@ family.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from monthwise.functions import delta
 from monthwise.operators.panel import (
     ENRICHMENT_COLUMNS,
+    align_period,
     enriched_rows,
+    frequent_keys,
     group_month_aggregate,
     left_join_spread_nulls,
     pivot_measures,
@@ -85,7 +88,6 @@ DELTAS = {
 
 # Dropped before the feature table is written: start dates are replaced by tenures.
 DROPPED_COLUMNS = ["fecingresocliente", "fecactivacioncontrato", "numperiodo_data"]
-DATE_CATEGORIES = ["lanzamiento", "fec_fin_adenda"]
 
 
 def _aggregates(spec: Mapping[str, tuple[str, str | None]]):
@@ -150,14 +152,14 @@ def line_two_month_label(enriched: DataFrame) -> DataFrame:
     return line_monthly(enriched).select(LINE, PERIOD, "telefone_ultimo_evento_60d")
 
 
-def with_group_features(enriched: DataFrame) -> DataFrame:
-    """Enriched rows with all account and line roll-ups, lags and month-on-month deltas."""
+def with_group_features(enriched: DataFrame, hot: Sequence = ()) -> DataFrame:
+    """Enriched rows with all account and line roll-ups, lags and month-on-month deltas; ``hot`` accounts hold many rows."""
     accounts = account_monthly(enriched)
     accounts = accounts.drop(*_internal(accounts))
     lines = line_monthly(enriched)
     lines = lines.drop(*_internal(lines))
     out = enriched.join(lines, on=[LINE, PERIOD], how="left")
-    out = left_join_spread_nulls(out, accounts, ACCOUNT, [PERIOD], spread_by=LINE)
+    out = left_join_spread_nulls(out, accounts, ACCOUNT, [PERIOD], LINE, hot)
     return out.withColumns({name: delta(cur, prev) for name, (cur, prev) in DELTAS.items()})
 
 
@@ -184,19 +186,34 @@ def ordered(df: DataFrame) -> DataFrame:
     return df.select(*known, *[c for c in df.columns if c not in known])
 
 
-def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True) -> DataFrame:
+def months_read(months: Sequence[int]) -> list[int]:
+    """``months`` and those before them that their lags look back to."""
+    index = {year * 12 + month - 1 - back for year, month in (divmod(m, 100) for m in months) for back in range(max(LINE_PREVIOUS) + 1)}
+    return [i // 12 * 100 + i % 12 + 1 for i in sorted(index)]
+
+
+def feature_table(tables: Mapping[str, DataFrame], materialize: bool = True, months: Sequence[int] | None = None) -> DataFrame:
     """The feature table: one row per enriched subscriber row with every derived feature.
 
     The enriched rows feed three branches (the rows themselves, line and account aggregates), so by
     default they are checkpointed once rather than recomputed per branch. Start dates and the month
     end are dropped (tenures replace them) and the remaining dates become ISO text, so they are read
     as categories when training and when scoring alike.
+
+    With ``months`` only their rows are built, equal to those of the whole table, and only these months and the two before
+    each are read.
     """
-    enriched = enriched_rows(tables)
+    if months is not None:
+        wanted = months_read(months)
+        tables = {name: align_period(df).where(F.col(PERIOD).isin(*wanted)) for name, df in tables.items()}
+    hot = frequent_keys(tables["suscriptora"], ACCOUNT)
+    enriched = enriched_rows(tables, hot)
     if materialize:
         enriched = cut_lineage(enriched)
-    out = with_group_features(enriched).drop(*DROPPED_COLUMNS)
-    return ordered(with_iso_dates(out, DATE_CATEGORIES))
+    out = with_group_features(enriched, hot).drop(*DROPPED_COLUMNS)
+    if months is not None:
+        out = out.where(F.col(PERIOD).isin(*months))
+    return ordered(with_iso_dates(out, [f.name for f in out.schema.fields if isinstance(f.dataType, DateType)]))
 
 
 def subscriber_enrichment(tables: Mapping[str, DataFrame]) -> DataFrame:

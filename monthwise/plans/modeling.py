@@ -40,6 +40,8 @@ LABEL = "target"
 KEYS = [LINE, ACCOUNT, PERIOD]
 TRAIN_MONTHS = [202111, 202112, 202201, 202202, 202203]
 SCORE_MONTH = 202204
+#: The subpackage for text corpora, which no panel job uses.
+CORPUS = "llm"
 FOLDS = 5
 FOLD_SEED = 199
 CATEGORICAL = [
@@ -50,10 +52,12 @@ ROW_COLUMNS = [*KEYS, LABEL, *CATEGORICAL, "cargo_fijo", "vchpenalidad"]
 
 
 def _source_digest() -> str:
-    """Digest of the library's source files."""
+    """Digest of the source files that panel models depend on."""
     root = os.path.dirname(monthwise.__file__)
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
+        if os.path.relpath(folder, root).split(os.sep)[0] == CORPUS:
+            continue
         for name in sorted(files):
             if name.endswith((".py", ".sql")):
                 with open(os.path.join(folder, name), "rb") as handle:
@@ -128,36 +132,26 @@ def category_missing_fill(features: DataFrame) -> DataFrame:
     return filled(features).select(LINE, PERIOD, *CATEGORICAL)
 
 
-def rare_label_table(train: DataFrame) -> DataFrame:
-    return enc.RareLabelGrouper(inputCols=CATEGORICAL).fit_table(filled(train))
+def category_table(train: DataFrame) -> DataFrame:
+    """Counts and label sums of every category of the training rows, with the group that it falls into."""
+    return enc.grouped_labels(cut_lineage(enc.value_counts(filled(train), CATEGORICAL, LABEL)))
 
 
-def _grouped(train: DataFrame) -> DataFrame:
-    rows = filled(train)
-    return enc.RareLabelGrouper(inputCols=CATEGORICAL).fit(rows).transform(rows)
+def rare_label_table(train: DataFrame) -> DataFrame:
+    return category_table(train).select("column_name", "value", "rows", "share", "kept", "grouped_value")
 
 
 def label_mean_table(train: DataFrame) -> DataFrame:
-    return enc.LabelMeanEncoder(inputCols=CATEGORICAL, labelCol=LABEL).fit_table(_grouped(train))
+    return enc.grouped_encodings(category_table(train))
 
 
 def frequency_table(train: DataFrame) -> DataFrame:
-    return enc.FrequencyEncoder(inputCols=CATEGORICAL).fit_table(_grouped(train))
+    return enc.grouped_encodings(category_table(train)).select("column_name", "grouped_value", F.col("rows").alias("count"))
 
 
 def encoding_chain(train: DataFrame, apply_to: DataFrame):
-    """Fit fill -> rare grouping -> copies -> means -> counts on ``train`` and apply to ``apply_to``."""
-    from pyspark.ml import Pipeline
-
-    counts = [f"{c}_count" for c in CATEGORICAL]
-    stages = [
-        enc.CategoryFill(inputCols=CATEGORICAL),
-        enc.RareLabelGrouper(inputCols=CATEGORICAL),
-        enc.CopyColumns(inputCols=CATEGORICAL, suffix="_count"),
-        enc.LabelMeanEncoder(inputCols=CATEGORICAL, labelCol=LABEL),
-        enc.FrequencyEncoder(inputCols=counts, outputCols=counts),
-    ]
-    model = Pipeline(stages=stages).fit(train)
+    """Fit the category encoders on ``train`` and apply them to ``apply_to``."""
+    model = enc.CategoryEncoding(inputCols=CATEGORICAL, labelCol=LABEL).fit(train)
     out = model.transform(apply_to).select(LINE, PERIOD, *[x for c in CATEGORICAL for x in (c, f"{c}_count")])
     return model, out
 
@@ -186,15 +180,11 @@ def penalty_score(labels: DataFrame, adenda: DataFrame) -> DataFrame:
 # --- boosted-tree cross-validation and the final model --------------------------------------------
 
 
-def _with_row_id(rows: DataFrame) -> DataFrame:
-    """Materialise rows with a stable id, so every model scores exactly the same rows."""
-    return cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
-
-
 def folded_training_rows(features: DataFrame) -> DataFrame:
     """Training rows with a stratified fold (k=5, seed 199), materialised once for every fold fit."""
     train = training_rows(features)
-    return _with_row_id(stratified_folds(train, LABEL, k=FOLDS, seed=FOLD_SEED, keys=ROW_COLUMNS))
+    folds = stratified_folds(train, LABEL, k=FOLDS, seed=FOLD_SEED, keys=ROW_COLUMNS)
+    return cut_lineage(folds.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def _boosted(features: DataFrame, preset: BoostedPreset):
@@ -226,8 +216,8 @@ def cross_validation_run(
 
         base = reuse_or_write(spark, _store(spark, data_dir, "cv", preset.key()), build)
         models = [load_model(f"{base}/fold={i}") for i in range(FOLDS)]
-    test = _with_row_id(month_rows(features, SCORE_MONTH).drop(LABEL))
-    return {"oof": cut_lineage(out_of_fold(rows, models, ["_row", LINE, PERIOD, LABEL])), "test": ensemble_scores(test, models, [LINE], "_row")}
+    test = ensemble_scores(month_rows(features, SCORE_MONTH).drop(LABEL), models, [LINE])
+    return {"oof": cut_lineage(out_of_fold(rows, models, ["_row", LINE, PERIOD, LABEL])), "test": test}
 
 
 def cv_metrics(oof: DataFrame, model_name: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.sources.schemas import ACCOUNT, LINE, PERIOD, PERIOD_COLUMNS
@@ -35,26 +34,22 @@ def ingest(
 
     Quarantined rows are written to ``quarantine_dir/<table>`` with a ``table_name`` column. Kept rows
     are returned lazily for the feature build, or written to ``kept_dir/<table>`` when it is given.
-    Both folders must not exist yet.
+    Both folders must not exist yet. Rows are counted while the quarantine is written.
     Returns (kept tables, report with rows_read, rows_kept and rows_quarantined per table).
     """
     tables = load_tables(spark, manifest)
     kept, reports = {}, []
     for name, df in tables.items():
         flagged = split_rows(name, df)
-        bad = flagged.where(~F.col("_usable")).drop("_usable").withColumn("table_name", F.lit(name))
+        seen = Observation(f"{name} rows")
+        counted = flagged.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if("_usable").alias("rows_kept"))
+        bad = counted.where(~F.col("_usable")).drop("_usable").withColumn("table_name", F.lit(name))
         bad.write.parquet(f"{quarantine_dir.rstrip('/')}/{name}")
         good = flagged.where(F.col("_usable")).drop("_usable")
         if kept_dir:
             good.write.parquet(f"{kept_dir.rstrip('/')}/{name}")
             good = spark.read.parquet(f"{kept_dir.rstrip('/')}/{name}")
         kept[name] = good
-        reports.append(
-            flagged.agg(
-                F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if("_usable").alias("rows_kept"),
-                F.count_if(~F.col("_usable")).alias("rows_quarantined"),
-            )
-        )
-    return kept, reduce(DataFrame.unionByName, reports)
+        rows, usable = seen.get["rows_read"], seen.get["rows_kept"]
+        reports.append((name, rows, usable, rows - usable))
+    return kept, spark.createDataFrame(reports, "table_name string, rows_read bigint, rows_kept bigint, rows_quarantined bigint")

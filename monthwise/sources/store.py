@@ -45,6 +45,13 @@ def newest_complete(spark: SparkSession, key: str) -> str | None:
     return f"{key.rstrip('/')}/{names[-1]}"
 
 
+def newest_parts(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """The newest complete attempt of every ``<folder>/<name>=<value>``, by value."""
+    fs, pattern = _fs(spark, f"{folder.rstrip('/')}/{name}=*/attempt-*/{MARKER}")
+    attempts = sorted((status.getPath().getParent() for status in fs.globStatus(pattern) or []), key=lambda path: path.getName())
+    return {path.getParent().getName().partition("=")[2]: path.toString() for path in attempts}
+
+
 def new_attempt(key: str) -> str:
     return f"{key.rstrip('/')}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

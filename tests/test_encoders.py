@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from monthwise.operators import encoders as enc
 
@@ -80,3 +81,22 @@ def test_below_minimum_fill(spark):
     assert table["y"]["training_min"] is None and table["y"]["fill_value"] == 0.0 and table["y"]["null_rows"] == 3
     out = fill.fit(df).transform(df).collect()
     assert all(r["x"] is not None and r["y"] == 0.0 for r in out)
+
+
+def test_one_pass_equals_the_single_encoders(spark, fitted, tmp_path):
+    model = enc.CategoryEncoding(inputCols=["plan", "flag"], labelCol="label").fit(training_rows(spark))
+    path = str(tmp_path / "encoding")
+    model.write().save(path)
+    unseen = spark.createDataFrame([(99, "z", None, 0)], "id int, plan string, flag string, label int")
+    rows = training_rows(spark).unionByName(unseen)
+    expected = sorted(map(tuple, fitted.transform(rows).collect()))
+    assert sorted(map(tuple, model.transform(rows).collect())) == expected
+    assert sorted(map(tuple, PipelineModel.load(path).transform(rows).collect())) == expected
+
+
+def test_counts_of_parts_add_up(spark):
+    rows = training_rows(spark)
+    counts = lambda df: enc.value_counts(df, ["plan", "flag"], "label")
+    parts = counts(rows.where("id % 3 = 0")).unionByName(counts(rows.where("id % 3 > 0")))
+    summed = parts.groupBy("column_name", "value").agg(*[F.sum(c).alias(c) for c in ("rows", "labelled", "label_sum")])
+    assert sorted(map(repr, summed.collect())) == sorted(map(repr, counts(rows).collect()))

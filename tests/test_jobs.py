@@ -27,6 +27,14 @@ def test_features_round_trip_and_month_scoring(spark, sf0001, tmp_path):
     scores = jobs.score_month(spark, out, model_path, 202204, str(tmp_path / "scores"))
     assert scores.count() == written.where(F.col("numperiodo") == 202204).count()
     assert os.path.isdir(str(tmp_path / "scores" / "numperiodo=202204"))
+    earlier = jobs.score_month(spark, out, model_path, 202203, str(tmp_path / "scores"))
+    jobs.score_new_month(spark, folder_manifest(sf0001), model_path, 202204, str(tmp_path / "scores"))
+    current = jobs.current_scores(spark, str(tmp_path / "scores"))
+    assert {r["numperiodo"]: r["count"] for r in current.groupBy("numperiodo").count().collect()} == {202203: earlier.count(), 202204: scores.count()}
+    again = current.where("numperiodo = 202204").drop("numperiodo")
+    rounded = lambda df: sorted((r[0], round(r[1], 9)) for r in df.collect())
+    assert rounded(again) == rounded(scores)
+    assert jobs.current_scores(spark, str(tmp_path / "none")).count() == 0
     plan = written.where(F.col("numperiodo") == 202204)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(numperiodo" in plan
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.operators import panel
 from monthwise.plans import features, queries
@@ -57,3 +58,31 @@ def test_null_accounts_do_not_share_one_partition(spark):
     got = sorted(map(tuple, left_join_spread_nulls(left, right, "acc", ["m"], "line").select(*cols).collect()), key=repr)
     plain = sorted(map(tuple, left.join(right, ["acc", "m"], "left").select(*cols).collect()), key=repr)
     assert got == plain and sum(1 for r in got if r[3] is None) == 20
+
+
+def test_a_hot_account_is_dealt_over_all_tasks(spark, no_broadcast):
+    rows = spark.range(20_000).selectExpr("CAST(id AS STRING) AS line", "IF(id % 2 = 0, 'hot', CONCAT('A', id % 999)) AS acc", "1 AS m")
+    accounts = spark.range(999).selectExpr("CONCAT('A', id) AS acc", "1 AS m", "id AS v").union(spark.sql("SELECT 'hot', 1, -1L"))
+    hot = panel.frequent_keys(rows, "acc")
+    assert "hot" in hot and len(hot) <= 100
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = panel.left_join_spread_nulls(rows, accounts, "acc", ["m"], "line", hot)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plain = rows.join(accounts, ["acc", "m"], "left")
+        assert joined.select("line", "v").exceptAll(plain.select("line", "v")).count() == 0 and joined.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
+
+
+def test_all_models_score_in_one_scan(spark, tmp_path):
+    from monthwise.operators.encoders import LookupModel
+    from monthwise.operators.learners import ensemble_scores
+
+    spark.sql("SELECT 'L1' AS line, 'a' AS plan").write.parquet(str(tmp_path / "rows"))
+    models = [LookupModel(inputCols=["plan"], outputCols=["score"], lookup={"plan": {"a": x}}) for x in (0.25, 0.75)]
+    scores = ensemble_scores(spark.read.parquet(str(tmp_path / "rows")), models, ["line"])
+    plan = physical(scores)
+    assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
+    assert scores.collect() == [("L1", 0.5)]

@@ -121,7 +121,7 @@ def test_ensemble_is_the_mean_of_all_models(spark):
             return dataset.withColumn("score", dataset["x"] * self.factor).withColumn("x", dataset["x"] * 0)
 
     df = spark.createDataFrame([(1, "L1", 0.2), (2, "L1", 0.2), (3, "L2", 0.4)], "id int, line string, x double")
-    got = ensemble_scores(df, [Scaled(1.0), Scaled(2.0), Scaled(3.0)], ["line"], "id").collect()
+    got = ensemble_scores(df, [Scaled(1.0), Scaled(2.0), Scaled(3.0)], ["line"]).collect()
     assert sorted((r["line"], round(r["score"], 9)) for r in got) == [("L1", 0.4), ("L1", 0.4), ("L2", 0.8)]
 
 
