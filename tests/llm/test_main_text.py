@@ -1,3 +1,5 @@
+import time
+
 from monthwise.llm.main_text import extracted, main_text
 from tests.llm.rows import prose
 
@@ -38,6 +40,36 @@ def test_named_phrases_inside_a_line_are_left_out():
     assert main_text(f"<body><article><p>{BODY[0]} <span class=share>Share</span></p></article></body>") == BODY[0]
 
 
+def test_equal_parts_all_stay():
+    for start, end in (("<div>", "</div>"), ("<article>", "</article>"), ("<section>", "</section>")):
+        for texts in (BODY[:2], BODY[:3], [BODY[0], BODY[1][:120]]):
+            page = "<body><ul><li><a href=/>Home</a></ul>" + "".join(f"{start}<p>{text}</p>{end}" for text in texts) + "</body>"
+            assert main_text(page).removeprefix("Home\n") == "\n".join(texts)
+
+
+def test_teasers_beside_an_article_are_left_out():
+    teasers = "".join(f"<article><a href=/{i}>Read more {i}</a></article>" for i in range(5))
+    assert main_text(f"<body><article><p>{BODY[0]}</p><p>{BODY[1]}</p></article>{teasers}</body>") == f"{BODY[0]}\n{BODY[1]}"
+
+
+def test_paragraphs_under_a_doubtful_name_stay():
+    page = "<body><article><p>{}</p><div class='{}'><p>{}</p></div></article></body>"
+    for name, left in (("social-history", True), ("notice-of-motion", True), ("social", False), ("cookie-notice", False), ("user-comments", False)):
+        assert main_text(page.format(BODY[0], name, BODY[1])) == (f"{BODY[0]}\n{BODY[1]}" if left else BODY[0])
+    assert main_text(page.format(BODY[0], "social-bar", "Follow us")) == BODY[0]
+
+
+def test_elements_without_end_tags_take_linear_time():
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<table>" + "<tr><td>some words<td>and more" * n).count("\n") == 2 * n - 1
+        main_text("<a " * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(20_000) < 20 * max(seconds(2000), 0.05)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain words", "<p", "<![foo[x]]><p>a", "<nav>open " + BODY[0], "&#0;&bogus;<p>&nbsp;b  c", "<b>" * 3000 + "deep", "<p>" + prose(1, 50_000)]
     table = spark.createDataFrame([(i, None, page, "x") for i, page in enumerate(pages)], "page_id bigint, url string, html string, text string")
