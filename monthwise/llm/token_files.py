@@ -11,6 +11,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthwise.llm.batches import slices
+from monthwise.llm.bpe import byte_letters
 from monthwise.llm.files import storage
 from monthwise.session import cut_lineage
 
@@ -36,10 +38,13 @@ class WordCache:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
     Takes byte-level files. They never join what stands before a space to what follows it, so a text can be cut
-    at every space that ends a word.
+    at every space that ends a word. New words are cut once more, before signs that follow a Latin letter or digit and
+    after line ends, where such files begin a new token as well. A part of letters only goes straight to the library's model.
     """
 
     CUT = re.compile(r"(?<=\S)(?= )")
+    INNER = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-&(-/:-@\[-`}~\n])|(?<=\S\n)(?=\S)")
+    LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
     def __init__(self, spec: str):
         rule = json.loads(spec)["pre_tokenizer"]
@@ -49,18 +54,50 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if len(self.INNER.split(token.content)) > 1 or " " in token.content or token.lstrip or token.rstrip or token.single_word:
+                raise ValueError(f"the special token {token.content!r} depends on the text around it")
         self.cached: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes | None] = {}  # by the word after a space; None where white space follows it
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as ``dtype``; a missing text has none."""
-        parts = [self.CUT.split(text or "") for text in texts]
-        if len(self.cached) > CACHED_WORDS:
-            self.cached.clear()
-        new = list(set().union(*parts) - self.cached.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cached[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.cached.__getitem__, part)) for part in parts]
+        parts = [(text or "").split(" ") for text in texts]
+        words = set().union(*parts)
+        if len(self.spaced) + len(self.cached) > CACHED_WORDS:  # words that are still in use stay
+            self.spaced, self.cached = {word: self.spaced[word] for word in words & self.spaced.keys()}, {}
+        new = {word for word in words if word not in self.spaced}
+        uneven = {word for word in new if not word or word[-1].isspace()}
+        self.spaced.update(dict.fromkeys(uneven))
+        cut = {word: self.INNER.split(f" {word}") for word in new - uneven}
+        self._learn(set().union(*cut.values()))
+        inner_ids, ids = self.cached.__getitem__, self.spaced.__getitem__
+        self.spaced.update({word: b"".join(map(inner_ids, inner)) for word, inner in cut.items()})
+        found = []
+        for text, (first, *rest) in zip(texts, parts, strict=True):
+            after = list(map(ids, rest))
+            found.append(self._exact(text) if None in after else self._exact(first) + b"".join(after))
+        return found
+
+    def _exact(self, text: str) -> bytes:
+        """Token ids of a text with white space before a space, where tokens do not begin at every space, or of any other."""
+        inner = [part for word in self.CUT.split(text) for part in self.INNER.split(word)]
+        self._learn(set(inner))
+        return b"".join(map(self.cached.__getitem__, inner))
+
+    def _learn(self, words: set[str]) -> None:
+        packed = lambda ids: array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+        words = {word for word in words if word not in self.cached}
+        plain = set(filter(self.LETTERS.fullmatch, words))
+        for word in plain:
+            self.cached[word] = packed([token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
+        others = list(words - plain)
+        if not others:
+            return
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.cached[word] = packed(found.ids)
 
 
 @lru_cache(maxsize=1)

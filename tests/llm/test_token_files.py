@@ -25,6 +25,8 @@ def test_cached_words_equal_whole_texts(spec):
     draw, library, cache = random.Random(1), Tokenizer.from_str(spec), token_files.WordCache(spec)
     texts = ["".join(draw.choices(ODD, k=draw.randint(0, 40))) for _ in range(5000)]
     texts += ["a<|endoftext|> b <|endoftext|>", "I'll we've  don't   ", "", "   ", "a \n  b\n\n c", None, prose(5, 2000)]
+    signs = [*"!#$&()*,-./:;<>?@[]^_`{|}~\n\r\t '", "'s", "'re", "'S", "\n\n", "...\n"]
+    texts += ["".join(draw.choice([draw.choice(signs), draw.choice(["Hello", "it", "é", "ÀB", "12", "don", "ss", "×", "ª", "z"])]) for _ in range(30)) for _ in range(5000)]
     for text, ids in zip(texts, cache.encode(texts), strict=True):
         assert np.frombuffer(ids, cache.dtype).tolist() == encoded(library, text)[:-1]
 
