@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import slices
@@ -89,7 +90,7 @@ def _packed(sizes: range, shorter: int, frequent: bytes | None, hot: np.ndarray,
     """Counts phrases of ``sizes`` words in blocks of text and packs them into stripes.
 
     ``frequent`` is the bit table of phrases of ``shorter`` words; only phrases made of these are counted. A row holds the stripes
-    of one group and language, one a line: the prefix, its next words and their counts. A prefix belongs to one group, unless
+    of one group, one a line: the language, the prefix, its next words and their counts. A prefix belongs to one group, unless
     its first ``shorter`` words are ``hot``: then its next words are dealt over all.
     """
 
@@ -118,12 +119,11 @@ def _packed(sizes: range, shorter: int, frequent: bytes | None, hot: np.ndarray,
         lang = words.langs[place]
         spell = lambda where: words.names.take(pa.array(words.ids[where])).cast(pa.large_string()).cast(pa.string())
         lines = _runs(group, lang, prefix)
+        names = pa.array([quote(x, safe="") for x in langs.dictionary.to_pylist()], pa.string()).take(pa.array(lang[lines]))
         first = pc.binary_join_element_wise(*[spell(place[lines] + i) for i in range(size - 1)], " ") if size > 1 else pa.array([""] * len(lines))
-        packed = pc.binary_join_element_wise(first, _joined(spell(place + size - 1), lines, " "), _joined(pa.array(counts).cast(pa.string()), lines, " "), "\t")
-        rows = _runs(group[lines], lang[lines])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(group[lines][rows].astype(np.int32)), langs.dictionary.take(pa.array(lang[lines][rows])), _joined(packed, rows, "\n")], PACKED_NAMES
-        )
+        packed = pc.binary_join_element_wise(names, first, _joined(spell(place + size - 1), lines, " "), _joined(pa.array(counts).cast(pa.string()), lines, " "), "\t")
+        rows = _runs(group[lines])
+        yield pa.RecordBatch.from_arrays([pa.array(group[lines][rows].astype(np.int32)), _joined(packed, rows, "\n")], PACKED_NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(frequent, np.uint8) if frequent else None
@@ -139,14 +139,23 @@ def _packed(sizes: range, shorter: int, frequent: bytes | None, hot: np.ndarray,
                 for size in sizes:
                     yield from stripes_of(words, size, known, hashed, langs, lang_hashes)
                 if 1 in sizes:  # the empty phrase counts all words
-                    total = [f"\t\t{n}" for n in np.bincount(words.langs, minlength=len(langs.dictionary))]
+                    sizes_of = zip(langs.dictionary.to_pylist(), np.bincount(words.langs, minlength=len(langs.dictionary)).tolist(), strict=True)
                     group = (lang_hashes % np.uint64(groups)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(group), langs.dictionary, pa.array(total, pa.string())], PACKED_NAMES)
+                    yield pa.RecordBatch.from_arrays([pa.array(group), pa.array([f"{quote(x, safe='')}\t\t\t{n}" for x, n in sizes_of], pa.string())], PACKED_NAMES)
 
     return run
 
 
-PACKED_NAMES = ["part", "lang", "stripes"]
+PACKED_NAMES = ["part", "stripes"]
+
+
+def _cells(stripes: str) -> Column:
+    """Language, prefix, next word and count of every cell of packed stripes."""
+    lines = F.transform(F.split(stripes, "\n"), lambda line: F.split(line, "\t"))
+    cells = lambda s: F.zip_with(
+        F.split(s[2], " "), F.split(s[3], " "), lambda word, n: F.struct(s[0].alias("lang"), s[1].alias("prefix"), word.alias("next"), n.alias("n"))
+    )
+    return F.flatten(F.transform(lines, cells))
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,21 +186,19 @@ def stripes(docs: DataFrame, least: int, longest: int) -> DataFrame:
     and three words take a scan each, all longer ones together another.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text"))
-    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found, frequent, hot = [], None, np.zeros(0, np.int64)
     for sizes in (range(1, 2), range(2, 3), range(3, 4), range(4, longest + 1)):
         if sizes.start > longest:
             break
-        lines = texts.mapInArrow(_packed(sizes, sizes.start - 1, frequent, hot, groups), "part int, lang string, stripes string").repartition("part")
-        striped = lines.select("part", "lang", F.explode(F.split("stripes", "\n")).alias("s")).select("part", "lang", F.split("s", "\t").alias("s"))
-        pairs = F.arrays_zip(F.split(F.col("s")[1], " ").alias("next"), F.split(F.col("s")[2], " ").alias("n"))
+        striped = texts.mapInArrow(_packed(sizes, sizes.start - 1, frequent, hot, groups), "part int, stripes string").repartitionById(groups, "part")
         counted = (
-            striped.select("part", "lang", F.col("s")[0].alias("prefix"), F.inline(pairs).alias("next", "n"))
+            striped.select("part", F.inline(_cells("stripes")))
             .groupBy("part", "lang", "prefix", "next").agg(F.sum(F.col("n").cast("bigint")).alias("f")).where((F.col("f") >= least) | (F.col("next") == ""))
         )
         phrase = F.ltrim(F.concat_ws(" ", "prefix", "next"))
         cells = cut_lineage(
-            counted.select("lang", F.nullif("prefix", F.lit("")).alias("prefix"), F.nullif("next", F.lit("")).alias("next"), phrase.alias("phrase"), "f")
+            counted.select(F.url_decode("lang").alias("lang"), F.nullif("prefix", F.lit("")).alias("prefix"), F.nullif("next", F.lit("")).alias("next"), phrase.alias("phrase"), "f")
             .withColumn("size", F.when(F.col("next").isNotNull(), F.size(F.split("phrase", " "))).otherwise(0))
         )
         found.append(cells.select("lang", "prefix", "next", "size", "f"))
