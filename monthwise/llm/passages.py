@@ -30,10 +30,11 @@ SHINGLE = 5
 MIN_WORDS = 50
 HASHES = 4
 SIMILARITY = 0.8
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 NONE = np.iinfo(np.int64).min
 MIX = np.uint64(0x9E3779B97F4A7C15)
-WINDOW_SCHEMA = "key bigint, third bigint, fourth bigint, doc_id bigint, size int"
+LOW = np.uint64(0xFFFFFFFF)
+WINDOW_SCHEMA = "key bigint, closer bigint, doc_id bigint, size int"
 
 
 class WordHashes(dict):
@@ -158,8 +159,10 @@ def _windows(width: int, hashes: int):
                 found.append((key + np.uint64(j + 1), *rest))
             for key, at, third, fourth in found:
                 doc = np.searchsorted(starts, at, side="right") - 1
-                columns = [*(pa.array(x.view(np.int64)) for x in (key, third, fourth)), pa.array(ids[doc]), pa.array(lengths[doc])]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "third", "fourth", "doc_id", "size"])
+                closer = ((third * MIX) & ~LOW) | ((fourth * MIX) >> np.uint64(32))
+                columns = [*(pa.array(x.view(np.int64)) for x in (key, closer)), pa.array(ids[doc]), pa.array(lengths[doc])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "closer", "doc_id", "size"])
+        HASHED.clear()  # a reused worker would keep them through later jobs
 
     return run
 
@@ -236,6 +239,7 @@ def _compared(width: int, similarity: float):
                 rows += [(doc, s, e + SHINGLE - 1, source, t, u + SHINGLE - 1) for s, e, t, u in matched_spans(a, b, width, similarity)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)
+        HASHED.clear()
 
     return run
 
@@ -253,9 +257,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     """
     width = min_words - SHINGLE + 1
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    # Dealt by key and sorted once: the closer groups lie within the wider ones.
+    # Dealt by key and sorted once: the closer groups lie within the wider ones. ``closer`` holds half of the bits of the
+    # third and of the fourth hash.
     windows = texts.mapInArrow(_windows(width, hashes), WINDOW_SCHEMA).where("key IS NOT NULL AND doc_id IS NOT NULL").repartition("key")
-    groups = ["key", "third", "fourth"]
+    windows = windows.withColumn("third", F.shiftright("closer", 32))
+    groups = ["key", "third", "closer"]
     for n in (3, 2, 1):
         windows = windows.withColumn(f"source{n}", F.min(F.struct("size", "doc_id")).over(Window.partitionBy(*groups[:n])))
     pairs = (
