@@ -8,19 +8,25 @@ among the tokens that end there; words that share a prefix share its states.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import batched
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from monthwise.llm.batches import slices
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+TRIE_WORDS = 20_000
+#: Texts that become Python words at once.
+SLICE_BYTES = 1 << 20
 
 
 def byte_letters() -> dict[int, str]:
@@ -30,6 +36,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+#: Characters outside scripts that have been complete for long. Versions of Unicode may differ on whether they are letters.
+RECENT = re.compile(
+    "[^\x00-\u0377\u037a-\u037f\u0384-\u038a\u038c\u038e-\u03a1\u03a3-\u052f\u1e00-\u1eff\u2010-\u2027\u2030-\u205e\u20a0-\u20bf"
+    "\u3041-\u3096\u30a1-\u30ff\u4e00-\u9ffc\uac00-\ud7a3\U0001f300-\U0001f5ff]"
+)
+
+
 class WordCodec:
     """Encodes and decodes texts with the vocabulary, merges and word rules of a tokenizer file.
 
@@ -50,12 +63,13 @@ class WordCodec:
         for token in self.vocab:  # how long tokens get that end in the same two letters
             body, end = (token[: -len(self.end)], self.end) if self.end and token.endswith(self.end) else (token, "")
             self.reach[body[-2:] + end] = max(len(body), self.reach.get(body[-2:] + end, 1))
+        self.rules = {name: data[name] for name in ("normalizer", "pre_tokenizer")}
         self.pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\t-\r\x85\p{Z}"))
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.letters = byte_letters()
         self.cached: dict[str, bytes] = {}
         self.own, self.edge = lru_cache(maxsize=None)(self._own), lru_cache(maxsize=None)(self._edge)
-        self.follows = lru_cache(maxsize=500_000)(self._follows)
+        self.follows = lru_cache(maxsize=200_000)(self._follows)
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain merging, lowest rank first, for the few symbols of one or two tokens."""
@@ -112,7 +126,14 @@ class WordCodec:
         raise ValueError(f"the vocabulary lacks the letter {path[-1]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of distinct words, spelled in byte letters, by one depth-first walk over their trie."""
+        """Ids of distinct words, spelled in byte letters; sorted, so that words of one prefix share a trie."""
+        found: dict[str, bytes] = {}
+        for part in batched(sorted(words), TRIE_WORDS):
+            found |= self._walk(part)
+        return found
+
+    def _walk(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of a bounded number of words by one depth-first walk over their trie."""
         trie: dict = {}
         for word in words:
             node = trie
@@ -146,7 +167,15 @@ class WordCodec:
             at -= len(token)
         return array("I", ids[::-1]).tobytes()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library with the file's rules for normalizing and parting texts, but no model."""
+        return Tokenizer.from_str(json.dumps({"version": "1.0", "added_tokens": [], "model": {"type": "WordLevel", "vocab": {"": 0}, "unk_token": ""}, **self.rules}))
+
     def _words(self, text: str) -> list[str]:
+        if not text.isascii() and RECENT.search(text):
+            text = self.library.normalizer.normalize_str(text)
+            return [text[start:end] for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return self.pattern.findall(text)
 
@@ -156,9 +185,10 @@ class WordCodec:
         for text in texts:
             pieces = self.split_special.split(text or "") if self.split_special else [text or ""]
             parts.append([piece if i % 2 else self._words(piece) for i, piece in enumerate(pieces)])
-        if len(self.cached) > CACHED_WORDS:
-            self.cached.clear()
-        new = {word for text in parts for piece in text if isinstance(piece, list) for word in piece} - self.cached.keys()
+        words = set().union(*(piece for text in parts for piece in text if isinstance(piece, list)))
+        if len(self.cached) > CACHED_WORDS:  # words that are still in use stay
+            self.cached = {word: self.cached[word] for word in words & self.cached.keys()}
+        new = {word for word in words if word not in self.cached}
         letters = {word: word.encode().decode("latin-1").translate(self.letters) for word in new}
         ids = self.encode_words(letters.values())
         self.cached |= {word: ids[spelled] for word, spelled in letters.items()}
@@ -179,20 +209,24 @@ def codec(spec: str) -> WordCodec:
     return WordCodec(spec)
 
 
-def encoded(docs: DataFrame, spec: str) -> DataFrame:
+def encoded(docs: DataFrame, spec: str, decode: bool = False) -> DataFrame:
     """Token ids of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns ``doc_id`` and ``ids``, the ids as little-endian unsigned 32-bit integers. Empty and NULL texts
     have no ids; repeated rows and NULL ids stay. Strings of special tokens in a text become their ids.
+    With ``decode``, ``decoded`` is the text of these ids, made in the same step.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             ids = codec(spec).encode(part.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(map(codec(spec).decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, ids binary"
+        run, "doc_id bigint, ids binary" + ", decoded string" * decode
     )
 
 
@@ -200,7 +234,7 @@ def decoded(ids: DataFrame, spec: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the text of each row's ids; NULL ids decode to an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "ids"):
+        for part in slices(batches, "ids", SLICE_BYTES):
             texts = [codec(spec).decode(x or b"") for x in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 

@@ -86,7 +86,7 @@ def tokenizer_spec(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 def token_digests(docs: DataFrame, spec: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every row of ``docs``."""
-    return bpe.decoded(bpe.encoded(docs, spec), spec).select(
+    return bpe.encoded(docs, spec, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -1,5 +1,6 @@
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -28,10 +29,26 @@ def test_equals_the_tokenizers_library(library):
         assert codec.decode(ids) == library.decode(expected.ids, skip_special_tokens=False)
 
 
+def test_characters_of_newer_unicode_versions(library):
+    unknown = [chr(i) for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"][::97]
+    texts = [f"aB{char}C d{char}{char} e" for char in unknown]
+    codec = bpe.WordCodec(tokenizer_spec())
+    for ids, expected in zip(codec.encode(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.ids
+
+
+def test_bounded_tries_change_nothing(monkeypatch):
+    words = [f"{a}{b}ing" for a in "abcdefgh" for b in ("st", "re", "oun", "x")]
+    whole = bpe.WordCodec(tokenizer_spec()).encode_words(words)
+    monkeypatch.setattr(bpe, "TRIE_WORDS", 3)
+    assert bpe.WordCodec(tokenizer_spec()).encode_words(words) == whole
+
+
 def test_documents_with_odd_rows(spark, library):
     docs, spec = odd_documents(spark), tokenizer_spec()
     rows = bpe.decoded(bpe.encoded(docs, spec), spec).collect()
     assert len(rows) == docs.count()
+    assert sorted(map(str, rows)) == sorted(map(str, bpe.encoded(docs, spec, decode=True).collect()))
     expected = [library.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()]
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in rows) == sorted(expected)
     assert bpe.encoded(docs.limit(0), spec).count() == 0
