@@ -30,7 +30,8 @@ from monthwise.session import cut_lineage
 LENGTH = 2048
 BATCH = 256
 SLICE_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SPACE = ord(" ")
 ENDED = pa.list_(pa.struct([("doc_id", pa.int64()), ("end", pa.int32())]))
 
 
@@ -56,6 +57,7 @@ class WordCache:
         self.tokenizer.no_padding()
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         for token in self.tokenizer.get_added_tokens_decoder().values():
             if len(self.INNER.split(token.content)) > 1 or " " in token.content or token.lstrip or token.rstrip or token.single_word:
                 raise ValueError(f"the special token {token.content!r} depends on the text around it")
@@ -67,14 +69,20 @@ class WordCache:
         parts = [(text or "").split(" ") for text in texts]
         words = set().union(*parts)
         if len(self.spaced) + len(self.cached) > CACHED_WORDS:  # words that are still in use stay
-            self.spaced, self.cached = {word: self.spaced[word] for word in words & self.spaced.keys()}, {}
-        new = {word for word in words if word not in self.spaced}
-        uneven = {word for word in new if not word or word[-1].isspace()}
-        self.spaced.update(dict.fromkeys(uneven))
-        cut = {word: self.INNER.split(f" {word}") for word in new - uneven}
+            self.spaced, self.cached = {word: self.spaced[word] for word in words if word in self.spaced}, {}
+        cut = {}
+        for word in words:
+            if word in self.spaced:
+                continue
+            if self.LETTERS.fullmatch(word):
+                self.spaced[word] = self._modelled(f" {word}")
+            elif not word or word[-1].isspace():
+                self.spaced[word] = None
+            else:
+                cut[word] = self.INNER.split(f" {word}")
         self._learn(set().union(*cut.values()))
-        inner_ids, ids = self.cached.__getitem__, self.spaced.__getitem__
-        self.spaced.update({word: b"".join(map(inner_ids, inner)) for word, inner in cut.items()})
+        self.spaced.update({word: b"".join(map(self.cached.__getitem__, inner)) for word, inner in cut.items()})
+        ids = self.spaced.__getitem__
         found = []
         for text, (first, *rest) in zip(texts, parts, strict=True):
             after = list(map(ids, rest))
@@ -87,17 +95,22 @@ class WordCache:
         self._learn(set(inner))
         return b"".join(map(self.cached.__getitem__, inner))
 
-    def _learn(self, words: set[str]) -> None:
-        packed = lambda ids: array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
-        words = {word for word in words if word not in self.cached}
-        plain = set(filter(self.LETTERS.fullmatch, words))
-        for word in plain:
-            self.cached[word] = packed([token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
-        others = list(words - plain)
-        if not others:
-            return
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.cached[word] = packed(found.ids)
+    def _modelled(self, word: str) -> bytes:
+        """Ids of letters and perhaps a space before them, which are one word to the library."""
+        spelled = word.replace(" ", self.letters[SPACE]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array(self.code, [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
+    def _learn(self, parts: set[str]) -> None:
+        others = []
+        for part in parts:
+            if part not in self.cached:
+                if self.LETTERS.fullmatch(part):
+                    self.cached[part] = self._modelled(part)
+                else:
+                    others.append(part)
+        if others:
+            for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+                self.cached[part] = array(self.code, found.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
