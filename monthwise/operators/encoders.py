@@ -12,6 +12,7 @@ are fitted on grouped columns.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -38,6 +39,11 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
+def number(col: str) -> Column:
+    """The column as a double, NaN as NULL."""
+    return F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
+
+
 def unpivot_values(df: DataFrame, cols: Sequence[str], extra: dict[str, Column] | None = None) -> DataFrame:
     """(column_name, value, *extra) for every row and listed column, values as text."""
     extra = extra or {}
@@ -300,7 +306,7 @@ class BelowMinimumFill(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
     def fit_table(self, dataset: DataFrame) -> DataFrame:
         """(column_name, training_min, null_rows, fill_value), one row per input column, in one pass."""
         cols = self.getInputCols()
-        numbers = dataset.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(f"_{i}") for i, c in enumerate(cols)])
+        numbers = dataset.select(*[number(c).alias(f"_{i}") for i, c in enumerate(cols)])
         sums = [f(f"_{i}").alias(f"{name}{i}") for i in range(len(cols)) for name, f in (("min", F.min), ("n", F.count))]
         wide = numbers.agg(F.count(F.lit(1)).alias("rows"), *sums)
         long = wide.select(F.inline(F.array(*[
@@ -332,3 +338,46 @@ class BelowMinimumFillModel(Model, HasInputCols, DefaultParamsReadable, DefaultP
             missing = value.isNull() | F.isnan(value)
             out[c] = F.when(missing, F.lit(fills.get(c, 0.0))).otherwise(value)
         return dataset.withColumns(out)
+
+
+class Standardiser(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Takes each numeric input's training mean from it and divides by the population standard deviation.
+
+    Missing values become 0, as does every value of an input with fewer than two different or with infinite training values.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "StandardiserModel":
+        cols = self.getInputCols()
+        numbers = dataset.select(*[number(c).alias(f"_{i}") for i, c in enumerate(cols)])
+        found = numbers.agg(*[
+            F.struct(F.avg(f"_{i}").alias("mean"), F.stddev_pop(f"_{i}").alias("spread"), (F.min(f"_{i}") < F.max(f"_{i}")).alias("varied")).alias(f"_{i}")
+            for i in range(len(cols))
+        ]).first()
+        scales = {c: [s["mean"], s["spread"]] for c, s in zip(cols, found, strict=True) if s["varied"] and 0 < s["spread"] < math.inf}
+        return StandardiserModel(inputCols=cols, scales=scales)
+
+
+class StandardiserModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    scales = Param(Params._dummy(), "scales", "column -> training mean and standard deviation", TypeConverters.identity)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, scales=None):
+        super().__init__()
+        self._setDefault(scales={})
+        self._set(**self._input_kwargs)
+
+    def varied(self) -> list[str]:
+        """The inputs that keep different values."""
+        return [c for c in self.getInputCols() if c in self.getOrDefault(self.scales)]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scales, out = self.getOrDefault(self.scales), {}
+        for c in self.getInputCols():
+            mean, spread = scales.get(c, (0.0, 1.0))
+            out[c] = F.coalesce((number(c) - F.lit(mean)) / F.lit(spread), F.lit(0.0)) if c in scales else F.lit(0.0)
+        return dataset.withColumns(out)

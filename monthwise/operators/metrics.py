@@ -31,7 +31,7 @@ def _bucketed(df: DataFrame, col: str, buckets: int, rel_error: float) -> DataFr
     return out
 
 
-def _auc_from_counts(counts: DataFrame, by: Sequence[str], order_col: str) -> DataFrame:
+def auc_from_counts(counts: DataFrame, by: Sequence[str], order_col: str) -> DataFrame:
     """``counts`` has by-columns, ``_bucket``, ``order_col``, ``_pos`` and ``_neg`` (one row per distinct
     order value within a bucket). Returns by-columns, n_pos, n_neg and auc."""
     by = list(by)
@@ -66,7 +66,7 @@ def roc_auc(
 
     Rows with a NULL score or label are ignored. ``buckets`` only sets how the work is split.
     """
-    return _auc_from_counts(_bucketed(_label_counts(df, score, label, by), score, buckets, rel_error), by, score)
+    return auc_from_counts(_bucketed(_label_counts(df, score, label, by), score, buckets, rel_error), by, score)
 
 
 def binned_roc_auc(
@@ -82,7 +82,7 @@ def binned_roc_auc(
     counts = bucketed.groupBy(*by, "_bucket").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     ).withColumn("_order", F.col("_bucket"))
-    return _auc_from_counts(counts, by, "_order")
+    return auc_from_counts(counts, by, "_order")
 
 
 def fold_summary(df: DataFrame, score: str, label: str, fold: str, buckets: int = 512) -> DataFrame:
@@ -96,7 +96,7 @@ def fold_summary(df: DataFrame, score: str, label: str, fold: str, buckets: int
         F.grouping("_fold").alias("_pooled"), F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")
     )
     known = every.where("_pooled = 1 OR _fold IS NOT NULL").withColumn("_fold", F.coalesce(F.col("_fold").cast("string"), F.lit("")))
-    aucs = _auc_from_counts(_bucketed(known, score, buckets, 1e-3), ["_pooled", "_fold"], score)
+    aucs = auc_from_counts(_bucketed(known, score, buckets, 1e-3), ["_pooled", "_fold"], score)
     fold_auc = F.when(F.col("_pooled") == 0, F.col("auc"))
     return aucs.agg(
         F.max(F.when(F.col("_pooled") == 1, F.col("auc"))).alias("oof_auc"),

@@ -28,6 +28,7 @@ from monthwise.operators.learners import (
     fold_models,
     out_of_fold,
 )
+from monthwise.operators.linear import linear_pipeline
 from monthwise.operators.metrics import fold_summary, roc_auc
 from monthwise.plans import features as feat
 from monthwise.session import cut_lineage, work_path
@@ -239,6 +240,13 @@ def final_model(spark: SparkSession, data_dir: str, preset: BoostedPreset = FINA
     return load_model(path), path
 
 
+def linear_model(spark: SparkSession, data_dir: str):
+    """The logistic model of all labelled months with its encoders and scaling: fitted and saved at first use, then loaded."""
+    features = feature_store(spark, data_dir)
+    build = lambda attempt: save_model(linear_pipeline(*model_columns(features), LABEL).fit(training_rows(features)), f"{attempt}/model")
+    return load_model(reuse_or_write(spark, _store(spark, data_dir, "models", "linear"), build) + "/model")
+
+
 def score_rows(model, rows: DataFrame) -> DataFrame:
     """Positive-class probability per row as ``target``, with the line id; the label is dropped first."""
     src = rows.drop(LABEL) if LABEL in rows.columns else rows

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.operators import metrics, panel, quality, rows
+from monthwise.operators import metrics, panel, quality, rows, screening
 from monthwise.operators.folds import stratified_folds
 from monthwise.operators.learners import (
     CV_PRESET,
@@ -22,6 +22,7 @@ from monthwise.operators.learners import (
     fold_models,
     out_of_fold,
 )
+from monthwise.operators.linear import explained_scores
 from monthwise.operators.quantiles import split_candidates
 from monthwise.plans import features
 from monthwise.plans import modeling as ml
@@ -244,6 +245,28 @@ def feature_matrix_null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.null_fill_table(ml.training_rows(ml.feature_store(spark, data_dir)))
 
 
+# --- model inputs, and a linear model that explains its scores ------------------------------------
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: missing shares of the training rows and of the month to score, and how far their values differ."""
+    table = ml.feature_store(spark, data_dir)
+    categorical, numeric = ml.model_columns(table)
+    return screening.input_drift(ml.training_rows(table), ml.month_rows(table, ml.SCORE_MONTH), numeric, categorical)
+
+
+def input_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric model input: training rows with a value, its AUC alone, and the other input that it repeats most."""
+    table = ml.feature_store(spark, data_dir)
+    return screening.input_screening(ml.training_rows(table), ml.model_columns(table)[1], ml.LABEL)
+
+
+def explained_month_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month to score by a logistic model of all labelled rows, with the three inputs that raise each score most."""
+    rows = ml.month_rows(ml.feature_store(spark, data_dir), ml.SCORE_MONTH).drop(ml.LABEL)
+    return explained_scores(ml.linear_model(spark, data_dir), rows, [LINE])
+
+
 # --- boosted trees ---------------------------------------------------------------------------------
 
 
