@@ -86,3 +86,13 @@ def test_all_models_score_in_one_scan(spark, tmp_path):
     plan = physical(scores)
     assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
     assert scores.collect() == [("L1", 0.5)]
+
+
+def test_wide_joins_get_more_partitions_with_more_rows(spark, sf0001, no_broadcast, monkeypatch):
+    tables = raw_tables(spark, sf0001)
+    usual = features.feature_table(tables)
+    monkeypatch.setattr(panel, "TASK_ROWS", 20)
+    table = features.feature_table(tables)
+    assert table.rdd.getNumPartitions() == -(-tables["suscriptora"].count() // 20) > usual.rdd.getNumPartitions()
+    exact = ["nro_telefono_hash", "numperiodo", "nro_documento_hash", "target", "plan_tarifa", "nro_contratos_atual", "nro_contratos_30d"]
+    assert sorted(map(str, table.select(exact).collect())) == sorted(map(str, usual.select(exact).collect()))
