@@ -91,3 +91,19 @@ def test_large_training_sets_are_sampled_within_labels(spark):
     settings = {"trees": 2, "rate": 0.1, "depth": 1, "leaf_rows": 5, "bins": 50, "feature_share": 1.0, "l1": 0.0, "l2": 0.0, "seed": 1}
     model = boosting.BoostedTrees(inputCols=["x"], settings=settings, maxRows=400).fit(rows)
     assert model.training_rows() == 400
+
+
+def test_few_rows_are_sorted_to_pick_a_training_set(spark, monkeypatch):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id * 1.0 AS x", "IF(id % 4 = 0, 1, 0) AS target")
+    settings = {"trees": 2, "rate": 0.1, "depth": 1, "leaf_rows": 5, "bins": 500, "feature_share": 1.0, "l1": 0.0, "l2": 0.0, "seed": 1}
+    wanted = []
+    for y, n in ((0, 300), (1, 100)):
+        wanted += rows.where(F.col("target") == y).orderBy(F.xxhash64(F.array("x"))).limit(n).collect()
+    sorted_rows = []
+    frame = type(rows)
+    limit = frame.limit
+    monkeypatch.setattr(frame, "limit", lambda self, n: sorted_rows.append(self.count()) or limit(self, n))
+    model = boosting.BoostedTrees(inputCols=["x"], settings=settings, maxRows=400).fit(rows)
+    assert sum(sorted_rows) < 500  # of 40,000
+    fitted = boosting.train(np.array([[r["x"]] for r in wanted]), np.array([r["target"] for r in wanted]), settings)
+    assert model.trees() == fitted["trees"]
