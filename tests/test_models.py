@@ -107,3 +107,22 @@ def test_few_rows_are_sorted_to_pick_a_training_set(spark, monkeypatch):
     assert sum(sorted_rows) < 500  # of 40,000
     fitted = boosting.train(np.array([[r["x"]] for r in wanted]), np.array([r["target"] for r in wanted]), settings)
     assert model.trees() == fitted["trees"]
+
+
+@pytest.mark.parametrize("depth", [1, 3, 5])
+def test_scores_follow_each_tree_from_its_root(depth):
+    rng = np.random.default_rng(5)
+    rows = np.round(rng.normal(size=(5000, 6)), 2)
+    labels = (rows[:, 0] * rows[:, 1] + rows[:, 2] > 0.3).astype(int)
+    settings = {"trees": 4, "rate": 0.3, "depth": depth, "leaf_rows": 10, "bins": 200, "feature_share": 1.0, "l1": 0.0, "l2": 1.0, "seed": 1}
+    fitted = boosting.train(rows, labels, settings)
+
+    def leaf(nodes, row):
+        at = 0
+        while nodes[at][0] >= 0:
+            at = nodes[at][3] if row[nodes[at][0]] > nodes[at][1] else nodes[at][2]
+        return nodes[at][1]
+
+    some = np.r_[0:50, 4090:4110]
+    raw = [fitted["start"] + sum(leaf(nodes, row) for nodes in fitted["trees"]) for row in rows[some]]
+    assert boosting.scores(fitted, rows)[some] == pytest.approx(1 / (1 + np.exp(-np.array(raw))))
