@@ -94,7 +94,7 @@ def test_large_training_sets_are_sampled_within_labels(spark):
 
 
 def test_few_rows_are_sorted_to_pick_a_training_set(spark, monkeypatch):
-    rows = spark.range(0, 40_000, 1, 8).selectExpr("id * 1.0 AS x", "IF(id % 4 = 0, 1, 0) AS target")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("CAST(id AS double) AS x", "IF(id % 4 = 0, 1, 0) AS target")
     settings = {"trees": 2, "rate": 0.1, "depth": 1, "leaf_rows": 5, "bins": 500, "feature_share": 1.0, "l1": 0.0, "l2": 0.0, "seed": 1}
     wanted = []
     for y, n in ((0, 300), (1, 100)):
