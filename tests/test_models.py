@@ -109,6 +109,28 @@ def test_few_rows_are_sorted_to_pick_a_training_set(spark, monkeypatch):
     assert model.trees() == fitted["trees"]
 
 
+def test_a_training_set_is_picked_in_one_pass_over_the_inputs(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    labels = spark.range(0, 8000, 1, 4).selectExpr("id", "IF(id % 4 = 0, 1, 0) AS y")
+    rows = labels.selectExpr("y", "array(CAST(id AS double)) AS x").mapInArrow(counted, "y int, x array<double>")
+    picked = boosting.lowest_hashes(rows, {0: 6000, 1: 2000}, {0: 300, 1: 100})
+    assert sorted(r["y"] for r in picked.collect()) == [0] * 300 + [1] * 100
+    assert read.value == 8000
+
+
+def test_copies_count_when_a_training_set_is_picked(spark):
+    rows = spark.range(3000).selectExpr("CAST(id % 2 AS int) AS y", "array(CAST(id % 6 AS double)) AS x")
+    picked = boosting.lowest_hashes(rows, {0: 1500, 1: 1500}, {0: 700, 1: 20})
+    wanted = [r for y, n in ((0, 700), (1, 20)) for r in rows.where(F.col("y") == y).orderBy(F.xxhash64("x")).limit(n).collect()]
+    assert sorted(picked.collect()) == sorted(wanted)
+
+
 @pytest.mark.parametrize("depth", [1, 3, 5])
 def test_scores_follow_each_tree_from_its_root(depth):
     rng = np.random.default_rng(5)
