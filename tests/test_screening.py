@@ -67,6 +67,21 @@ def test_screening_equals_plain_aucs_and_correlations(spark, folder):
             assert row["correlation"] is None and row["closest_input"] is None
 
 
+def test_values_are_shuffled_once_as_lists(spark, monkeypatch):
+    monkeypatch.setattr(screening, "PART_ROWS", 1000)
+    rows = spark.range(0, 6000, 1, 2).selectExpr(
+        "CAST(pmod(xxhash64(id), 5000) AS double) AS x", "IF(id % 3 = 0, NULL, id % 7) AS z", "CAST(NULL AS double) AS none", "IF(pmod(xxhash64(id, 1), 4) = 0, 1, 0) AS target",
+    )
+    assert screening._counted_parts(rows, ["x", "z", "none"], "target").count() <= 2 * 12  # for 6000 rows
+    table, found = rows.toPandas(), {r["column_name"]: r for r in screening.input_screening(rows, ["x", "z", "none"], "target").collect()}
+    assert found["none"]["auc"] is None and found["none"]["filled_rows"] == 0
+    for name in "xz":
+        known = table[table[name].notna()]
+        a, b = (known[name][known["target"] == y].to_numpy(float) for y in (1, 0))
+        assert found[name]["filled_rows"] == len(known)
+        assert found[name]["auc"] == pytest.approx(((a[:, None] > b).mean() + (a[:, None] == b).mean() / 2), abs=1e-12)
+
+
 def test_drift_of_empty_and_missing_values(spark):
     rows = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (2.0, "A")], "x double, t string")
     found = {r["column_name"]: tuple(r)[1:] for r in screening.input_drift(rows, rows.where("x = 1"), ["x"], ["t"]).collect()}
