@@ -30,4 +30,5 @@ def test_command_line_lists_every_job():
     jobs = named_jobs()
     assert {"feature_table_build", "model_cross_validation", "streaming_spine_upsert"} <= set(jobs)
     assert {"training_run_for_months", "month_scoring_any_month", "out_of_time_lift", "model_input_importance"} <= set(jobs)
-    assert len(jobs) == 54
+    assert {"input_drift_report", "input_screening_report", "explained_month_scores"} <= set(jobs)
+    assert len(jobs) == 57
