@@ -28,6 +28,7 @@ DEGREE = 20
 CANDIDATES = 60
 ALPHA = 1.2
 BEAM = 12
+SEARCHED = 256
 SLACK = 0.05
 AUDITED = 1000
 LEAST_RECALL = 0.98
@@ -44,7 +45,7 @@ def centres(sample: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
     """Spherical k-means on a sample of unit vectors."""
     found = sample[:k].copy()
     for _ in range(rounds):
-        nearest = (sample @ found.T).argmax(axis=1)
+        nearest = np.concatenate([(sample[at : at + 1024] @ found.T).argmax(axis=1) for at in range(0, len(sample), 1024)])
         sums = np.zeros_like(found)
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -58,12 +59,13 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA
     A candidate is left out when a kept neighbour is ``alpha`` times nearer to it than the vector itself is.
     """
     n = len(vectors)
-    sims = (vectors @ vectors.T).astype(np.float32)
+    low = vectors.astype(np.float32)
+    sims = low @ low.T
     np.fill_diagonal(sims, -2)
     k = min(CANDIDATES, n - 1)
     if k < 1:
         return np.full((n, 1), -1)
-    near = np.argpartition(-sims, k - 1, axis=1)[:, :k]
+    near = np.concatenate([np.argpartition(-sims[at : at + 256], k - 1, axis=1)[:, :k] for at in range(0, n, 256)])
     near = np.take_along_axis(near, np.argsort(-np.take_along_axis(sims, near, 1), axis=1, kind="stable"), 1)
     away = 1 - np.take_along_axis(sims, near, 1)
     alive, graph = np.ones((n, k), bool), np.full((n, min(degree, k)), -1)
@@ -105,70 +107,103 @@ def all_pairs(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray
     return q[q != v], v[q != v]
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+def _around(graph: tuple[np.ndarray, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours of ``rows``, each after its place in ``rows``."""
+    starts, near = graph
+    sizes = starts[rows + 1] - starts[rows]
+    skipped = starts[rows] - np.cumsum(sizes) + sizes
+    return np.repeat(np.arange(len(rows)), sizes), near[np.arange(sizes.sum()) + np.repeat(skipped, sizes)]
+
+
+def range_search(
+    vectors: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least: float, beam: int = BEAM
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, found row) with a cosine of at least ``least``, for every row.
 
-    A beam of the best rows starts at each row itself and at the medoid; then every found row within ``SLACK``
-    of the limit is expanded in turn until nothing near enough is new.
+    ``graph`` holds where the neighbours of each row start, and all neighbours. A beam of the best rows starts at each
+    row itself and at the medoid; then every found row within ``SLACK`` of the limit is expanded in turn until nothing
+    near enough is new.
     """
-    n = len(vectors)
-    low = vectors.astype(np.float32)
-    medoid = int((vectors @ vectors.sum(axis=0)).argmax())
-    seen = np.zeros((n, n), bool)
-    every = np.arange(n)
-    seen[:, medoid] = seen[every, every] = True
-    ids, sims = np.full((n, beam), medoid), np.full((n, beam), -9.0, np.float32)
-    sims[:, 0] = low @ low[medoid]
-    ids[:, 1], sims[:, 1] = every, 1
-    fresh = np.zeros((n, beam), bool)
+    medoid, low = int((vectors @ vectors.sum(axis=0)).argmax()), vectors.astype(np.float32)
+    found = []
+    for at in range(0, len(vectors), SEARCHED):
+        rows = np.arange(at, min(at + SEARCHED, len(vectors)))
+        q, v = _reached(low, graph, rows, medoid, least - SLACK, beam)
+        q = rows[q]
+        keep = (_cosines(vectors, q, v) >= least) & (q != v)
+        found.append((q[keep], v[keep]))
+    q, v = (np.concatenate(x) for x in zip(*found, strict=True))
+    return q, v
+
+
+def _cosines(units: np.ndarray, q: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Cosine of each pair of rows."""
+    found = np.empty(len(q), units.dtype)
+    for at in range(0, len(q), 1 << 14):
+        part = slice(at, at + (1 << 14))
+        found[part] = np.einsum("ij,ij->i", units[q[part]], units[v[part]])
+    return found
+
+
+def _reached(
+    low: np.ndarray, graph: tuple[np.ndarray, np.ndarray], rows: np.ndarray, medoid: int, limit: float, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (place in ``rows``, found row) with a cosine of about ``limit`` or more."""
+    m, n = len(rows), len(low)
+    every = np.arange(m)
+    seen = np.zeros((m, n), bool)
+    seen[:, medoid] = seen[every, rows] = True
+    ids, sims = np.full((m, beam), medoid), np.full((m, beam), -9.0, np.float32)
+    sims[:, 0] = low[rows] @ low[medoid]
+    ids[:, 1], sims[:, 1] = rows, 1
+    fresh = np.zeros((m, beam), bool)
     fresh[:, :2] = True
-    near_medoid = np.flatnonzero((sims[:, 0] >= least - SLACK) & (every != medoid))
-    found_q, found_v = [every, near_medoid], [every, np.full(len(near_medoid), medoid)]
+    near_medoid = np.flatnonzero((sims[:, 0] >= limit) & (rows != medoid))
+    found_q, found_v = [every, near_medoid], [rows, np.full(len(near_medoid), medoid)]
     active = every
     while len(active):
         best = np.where(fresh[active], sims[active], -9).argmax(axis=1)
         fresh[active, best] = False
-        near = graph[ids[active, best]]
-        new = (near >= 0) & ~seen[active[:, None], near]
-        q, c = np.nonzero(new)
-        q, v = active[q], near[q, c]
+        row, v = _around(graph, ids[active, best])
+        new = np.flatnonzero(~seen[active[row], v])
+        row, v = row[new], v[new]
+        q = active[row]
         seen[q, v] = True
-        value = np.full(near.shape, -9, np.float32)
-        value[new] = np.einsum("ij,ij->i", low[q], low[v])
-        good = value[new] >= least - SLACK
+        value = _cosines(low, rows[q], v)
+        good = value >= limit
         found_q.append(q[good])
         found_v.append(v[good])
-        all_sims = np.concatenate([sims[active], value], axis=1)
+        better = np.flatnonzero(value > sims[active].min(axis=1)[row])
+        better = better[np.lexsort((-value[better], row[better]))]
+        place = np.arange(len(better)) - np.searchsorted(row[better], row[better])
+        better, place = better[place < beam], place[place < beam]
+        moved, at = np.unique(q[better], return_inverse=True)
+        more_ids, more_sims = np.zeros((len(moved), beam), np.int64), np.full((len(moved), beam), -9, np.float32)
+        more_ids[at, place], more_sims[at, place] = v[better], value[better]
+        all_sims = np.concatenate([sims[moved], more_sims], axis=1)
         order = np.argpartition(-all_sims, beam - 1, axis=1)[:, :beam]
-        ids[active] = np.take_along_axis(np.concatenate([ids[active], near], axis=1), order, 1)
-        sims[active] = np.take_along_axis(all_sims, order, 1)
-        fresh[active] = np.take_along_axis(np.concatenate([fresh[active], new], axis=1), order, 1)
+        ids[moved] = np.take_along_axis(np.concatenate([ids[moved], more_ids], axis=1), order, 1)
+        sims[moved] = np.take_along_axis(all_sims, order, 1)
+        fresh[moved] = np.take_along_axis(np.concatenate([fresh[moved], more_sims > -9], axis=1), order, 1)
         active = active[fresh[active].any(axis=1)]
     front_q, front_v = np.concatenate(found_q), np.concatenate(found_v)
     out = [(front_q, front_v)]
     while len(front_q):
         next_q, next_v = [], []
         for at in range(0, len(front_q), 1 << 15):
-            near = graph[front_v[at : at + (1 << 15)]]
-            q = np.repeat(front_q[at : at + (1 << 15)], near.shape[1])
-            v = near.ravel()
-            keep = v >= 0
-            q, v = q[keep], v[keep]
+            row, v = _around(graph, front_v[at : at + (1 << 15)])
+            q = front_q[at : at + (1 << 15)][row]
             keep = ~seen[q, v]
             code = np.unique(q[keep] * n + v[keep])
             q, v = code // n, code % n
             seen[q, v] = True
-            keep = np.einsum("ij,ij->i", low[q], low[v]) >= least - SLACK
+            keep = _cosines(low, rows[q], v) >= limit
             next_q.append(q[keep])
             next_v.append(v[keep])
         front_q, front_v = np.concatenate(next_q), np.concatenate(next_v)
         out.append((front_q, front_v))
     q, v = (np.concatenate(x) for x in zip(*out, strict=True))
-    keep = np.zeros(len(q), bool)
-    for at in range(0, len(q), 1 << 16):
-        part = slice(at, at + (1 << 16))
-        keep[part] = (np.einsum("ij,ij->i", vectors[q[part]], vectors[v[part]]) >= least) & (q[part] != v[part])
-    return q[keep], v[keep]
+    return q, v
 
 
 def _dealt(members: DataFrame, middle: np.ndarray, margin: float) -> DataFrame:
@@ -215,15 +250,33 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.T
             yield part.column("node").to_numpy(), part, _units(part.column("v")), str(cells[start])
 
 
-def _graph(node: np.ndarray, lists: list[list[int] | None]) -> np.ndarray:
-    """Neighbour lists as rows of the cell; neighbours outside it are left out."""
+def _graph(node: np.ndarray, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbour lists as rows of the cell, as ``range_search`` takes them; neighbours outside the cell are left out."""
     order = np.argsort(node)
-    far = np.full((len(node), max(1, max(len(x or ()) for x in lists))), np.iinfo(np.int64).min)
-    for i, x in enumerate(lists):
-        far[i, : len(x or ())] = x or ()
-    at = np.searchsorted(node[order], far).clip(max=len(node) - 1)
-    graph = np.where(node[order][at] == far, order[at], -1)
-    return graph[:, (graph >= 0).any(axis=0)] if (graph >= 0).any() else graph[:, :1]
+    row, far = _owned(lists)
+    at = order[np.searchsorted(node[order], far).clip(max=len(node) - 1)]
+    inside = node[at] == far
+    return np.r_[0, np.cumsum(np.bincount(row[inside], minlength=len(node)))], at[inside]
+
+
+def _owned(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of the lists, each after the place of its list."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def _meet_elsewhere(clusters: pa.ListArray, cluster: int, q: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Whether the rows of each pair share a cluster besides ``cluster``."""
+    row, value = _owned(clusters)
+    row, value = row[value != cluster], value[value != cluster]
+    others, code = np.unique(value, return_inverse=True)
+    member = np.zeros((len(clusters), len(others)), bool)
+    member[row, code] = True
+    bits, met = np.packbits(member, axis=1), np.zeros(len(q), bool)
+    for at in range(0, len(q), 1 << 16):
+        part = slice(at, at + (1 << 16))
+        met[part] = (bits[q[part]] & bits[v[part]]).any(axis=1)
+    return met
 
 
 def _searched(least: float, beam: int):
@@ -235,14 +288,11 @@ def _searched(least: float, beam: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, rows, vectors, cell in _cells(batches):
-            q, v = range_search(vectors, _graph(node, rows.column("near").to_pylist()), least, beam) if beam else all_pairs(vectors, least)
+            q, v = range_search(vectors, _graph(node, rows.column("near").combine_chunks()), least, beam) if beam else all_pairs(vectors, least)
             tree = _forest(q, v, len(node))
             cluster = int(cell.split(".")[0])
             block, n = rows.column("block").to_numpy(), rows.column("n").to_numpy()
-            sets: dict[frozenset[int], int] = {}
-            code = np.array([sets.setdefault(frozenset(x) - {cluster}, len(sets)) for x in rows.column("clusters").to_pylist()])
-            met = np.array([[not x.isdisjoint(y) for y in sets] for x in sets])
-            several = met[code[q], code[v]] | ((block[q] == block[v]) & (rows.column("blocks").to_numpy()[q] > 1))
+            several = _meet_elsewhere(rows.column("clusters").combine_chunks(), cluster, q, v) | ((block[q] == block[v]) & (rows.column("blocks").to_numpy()[q] > 1))
             once = np.bincount(q[~several], minlength=len(node))
             weight = np.bincount(q[~several], n[v[~several]], len(node)).astype(np.int64)
             q, v = q[several], v[several]

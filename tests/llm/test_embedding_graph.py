@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,6 +64,22 @@ def test_pairs_in_several_clusters_are_kept():
     assert (5, 3) in {(r["node"], r["other"]) for r in found}
 
 
+def test_memory_of_a_cell_follows_its_links():
+    n = 1500
+    vectors = np.random.default_rng(5).normal(size=(n, 16)).astype(np.float32)
+    vectors[1::2] = vectors[::2] * 1.01 + 0.001
+    columns = {"node": range(n), "n": [1] * n, "v": vectors.tolist(), "clusters": [[0, i + 1, i // 4 + n] for i in range(n)], "cluster": [0] * n}
+    columns |= {"blocks": [1] * n, "block": [0] * n, "cell": ["0.0.0"] * n, "near": [[*range(1, n)], *([0, i ^ 1] if i > 1 else [0] for i in range(1, n))]}
+    cell = pa.RecordBatch.from_pydict({k: list(v) for k, v in columns.items()})
+    tracemalloc.start()
+    found = pa.Table.from_batches(g._searched(0.95, g.BEAM)(iter([cell]))).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    again = {r["node"]: r["again"] for r in found if r["node"] == r["other"]}
+    assert all(i ^ 1 in again[i] for i in range(n))
+    assert peak < 30 << 20, peak
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [0.0, 0.0], 0), (4, None, 0), (5, [nan, 1.0], 0), (6, [inf, 1.0], 0), (7, [None, 1.0], 0), (8, [], 0), (9, [0.0, 1.0], None), (None, [1.0, 0.0], 0), (1, [1.0, 0.0], 0)]
