@@ -7,6 +7,7 @@ among the tokens that end there; words that share a prefix share its states.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import unicodedata
@@ -205,10 +206,17 @@ class WordCodec:
 
 @lru_cache(maxsize=2)
 def codec(spec: str) -> WordCodec:
-    """One codec for each tokenizer file in a Python worker, with the words it has seen."""
+    """One codec for each tokenizer file in a task, with the words it has seen."""
     return WordCodec(spec)
 
 
+def _release() -> None:
+    """Give back the memory of codecs and batches; a reused worker would keep it through later jobs."""
+    codec.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def encoded(docs: DataFrame, spec: str, decode: bool = False) -> DataFrame:
     """Token ids of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -224,6 +232,7 @@ def encoded(docs: DataFrame, spec: str, decode: bool = False) -> DataFrame:
             if decode:
                 columns["decoded"] = pa.array(map(codec(spec).decode, ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
+        _release()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, ids binary" + ", decoded string" * decode
@@ -237,5 +246,6 @@ def decoded(ids: DataFrame, spec: str) -> DataFrame:
         for part in slices(batches, "ids", SLICE_BYTES):
             texts = [codec(spec).decode(x or b"") for x in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        _release()
 
     return ids.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, decoded string")

@@ -3,6 +3,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,3 +53,12 @@ def test_documents_with_odd_rows(spark, library):
     expected = [library.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()]
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in rows) == sorted(expected)
     assert bpe.encoded(docs.limit(0), spec).count() == 0
+
+
+def test_workers_forget_the_codec_after_a_job(spark):
+    def kept(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [bpe.codec.cache_info().currsize] * batch.num_rows})
+
+    bpe.encoded(odd_documents(spark).repartition(8), tokenizer_spec()).collect()
+    assert {r.n for r in spark.range(0, 64, 1, 8).mapInArrow(kept, "n bigint").collect()} == {0}
