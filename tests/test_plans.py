@@ -96,3 +96,16 @@ def test_wide_joins_get_more_partitions_with_more_rows(spark, sf0001, no_broadca
     assert table.rdd.getNumPartitions() == -(-tables["suscriptora"].count() // 20) > usual.rdd.getNumPartitions()
     exact = ["nro_telefono_hash", "numperiodo", "nro_documento_hash", "target", "plan_tarifa", "nro_contratos_atual", "nro_contratos_30d"]
     assert sorted(map(str, table.select(exact).collect())) == sorted(map(str, usual.select(exact).collect()))
+
+
+@pytest.mark.parametrize("rows", [0, 100, 1000])
+def test_many_rows_are_shuffled_once_for_all_joins_of_a_line(spark, sf0001, monkeypatch, no_broadcast, rows):
+    monkeypatch.setattr(panel, "TASK_ROWS", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    plan = physical(panel.enriched_rows(raw_tables(spark, sf0001), [], rows))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    dealt = re.findall(r"Exchange hashpartitioning\((nro_telefono_hash#\d+), numperiodo#\d+", plan)
+    spine = re.search(r"SortMergeJoin \[(nro_telefono_hash#\d+), numperiodo", plan).group(1)
+    assert dealt.count(spine) == 1
