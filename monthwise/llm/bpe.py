@@ -7,7 +7,6 @@ among the tokens that end there; words that share a prefix share its states.
 
 from __future__ import annotations
 
-import gc
 import json
 import re
 import unicodedata
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monthwise.llm.batches import slices
+from monthwise.llm.batches import release_memory, slices
 
 CACHED_WORDS = 400_000
 TRIE_WORDS = 20_000
@@ -213,8 +212,7 @@ def codec(spec: str) -> WordCodec:
 def _release() -> None:
     """Give back the memory of codecs and batches; a reused worker would keep it through later jobs."""
     codec.cache_clear()
-    gc.collect()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def encoded(docs: DataFrame, spec: str, decode: bool = False) -> DataFrame:

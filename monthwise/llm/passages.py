@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from monthwise.llm.batches import slices
+from monthwise.llm.batches import release_memory, slices
 from monthwise.session import cut_lineage
 
 SHINGLE = 5
@@ -50,6 +50,12 @@ class WordHashes(dict):
 HASHED = WordHashes()
 
 
+def _release() -> None:
+    """Give back the memory of hashed words and batches."""
+    HASHED.clear()
+    release_memory()
+
+
 def shingles(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash for every ``SHINGLE`` words in a row; empty for shorter texts."""
     if len(words) < SHINGLE:
@@ -162,7 +168,7 @@ def _windows(width: int, hashes: int):
                 closer = ((third * MIX) & ~LOW) | ((fourth * MIX) >> np.uint64(32))
                 columns = [*(pa.array(x.view(np.int64)) for x in (key, closer)), pa.array(ids[doc]), pa.array(lengths[doc])]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "closer", "doc_id", "size"])
-        HASHED.clear()  # a reused worker would keep them through later jobs
+        _release()
 
     return run
 
@@ -239,7 +245,7 @@ def _compared(width: int, similarity: float):
                 rows += [(doc, s, e + SHINGLE - 1, source, t, u + SHINGLE - 1) for s, e, t, u in matched_spans(a, b, width, similarity)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)
-        HASHED.clear()
+        _release()
 
     return run
 

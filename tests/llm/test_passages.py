@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from monthwise.llm import passages as p
@@ -95,3 +98,14 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("spans", "left"), [([(0, 0)], "b  c"), ([(1, 2)], "a "), ([(0, 1), (1, 2)], "")])
 def test_cutting(spans, left):
     assert p.without_spans("a b  c", spans) == left
+
+
+def test_windows_of_a_large_batch_take_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(0, 50_000, 2000))).encode() for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(500), pa.int64()), "text": pa.array(texts, pa.binary())})
+    tracemalloc.start()
+    found = sum(part.num_rows for part in p._windows(46, 4)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0 and peak < 80 << 20
