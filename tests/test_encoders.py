@@ -83,6 +83,11 @@ def test_below_minimum_fill(spark):
     assert all(r["x"] is not None and r["y"] == 0.0 for r in out)
 
 
+def test_fill_values_of_no_rows_are_zero(spark):
+    rows = spark.createDataFrame([], "x double, y int")
+    assert sorted(enc.BelowMinimumFill(inputCols=["x", "y"]).fit_table(rows).collect()) == [("x", None, 0, 0.0), ("y", None, 0, 0.0)]
+
+
 def test_one_pass_equals_the_single_encoders(spark, fitted, tmp_path):
     model = enc.CategoryEncoding(inputCols=["plan", "flag"], labelCol="label").fit(training_rows(spark))
     path = str(tmp_path / "encoding")

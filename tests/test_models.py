@@ -124,6 +124,19 @@ def test_a_training_set_is_picked_in_one_pass_over_the_inputs(spark):
     assert read.value == 8000
 
 
+def test_rows_with_many_copies_are_picked_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40_000).selectExpr("CAST(id % 8 AS int) AS y", "array(CAST(id % 400 AS double)) AS x").mapInArrow(seen, "y int, x array<double>")
+    picked = boosting.lowest_hashes(rows, dict.fromkeys(range(8), 5000), dict.fromkeys(range(8), 1250))
+    assert picked.count() == 10_000 and read.value == 40_000
+
+
 def test_copies_count_when_a_training_set_is_picked(spark):
     rows = spark.range(3000).selectExpr("CAST(id % 2 AS int) AS y", "array(CAST(id % 6 AS double)) AS x")
     picked = boosting.lowest_hashes(rows, {0: 1500, 1: 1500}, {0: 700, 1: 20})
